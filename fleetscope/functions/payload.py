@@ -71,10 +71,40 @@ def vehicle_id_text(raw: Column) -> Column:
     return F.when(raw.isNotNull() & ~structured, raw)
 
 
+def numeric_text_value(raw: Column) -> Column:
+    """The double of a JSON number or numeric string; null for any other text."""
+    return F.when(raw.rlike(NUMERIC_TEXT), raw.try_cast("double"))
+
+
+def usable_measure(value: Column, limit: float = MAGNITUDE_LIMIT) -> Column:
+    """The value when finite and below ``limit`` in magnitude, else null."""
+    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(limit)), value)
+
+
 def measure_value(raw: Column, limit: float = MAGNITUDE_LIMIT) -> Column:
     """A JSON number or numeric string that is finite and below ``limit``; else null."""
-    value = F.when(raw.rlike(NUMERIC_TEXT), raw.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(limit)), value)
+    return usable_measure(numeric_text_value(raw), limit)
+
+
+def truncated_epoch(raw: Column) -> Column:
+    """Timestamp text truncated toward zero to a whole number; null unless numeric."""
+    numeric = F.when(raw.rlike(NUMERIC_TEXT), F.trim(raw))
+    return F.coalesce(
+        numeric.try_cast("decimal(38,6)").try_cast("bigint"),
+        numeric.try_cast("double").try_cast("bigint"),
+    )
+
+
+def seconds_from_truncated(truncated: Column) -> Column:
+    """Above 10^12 a value is milliseconds and is floor-divided by 1000 once (10^12 stays)."""
+    # Decimal division by 1000 is exact, so floor() sees the true quotient.
+    millis_to_seconds = F.floor(truncated.cast("decimal(20,0)") / F.lit(1000)).cast("bigint")
+    return F.when(truncated > F.lit(MILLIS_THRESHOLD), millis_to_seconds).otherwise(truncated)
+
+
+def valid_epoch(seconds: Column) -> Column:
+    """Seconds within years 1 to 9999, the range of a timestamp; else null."""
+    return F.when(seconds.between(MIN_EPOCH_S, MAX_EPOCH_S), seconds)
 
 
 def epoch_from_text(raw: Column) -> Column:
@@ -83,16 +113,7 @@ def epoch_from_text(raw: Column) -> Column:
     Numbers and numeric strings are truncated toward zero; a result above
     10^12 is taken as milliseconds and floor-divided by 1000 once (exactly
     10^12 stays seconds). Anything else, or a result outside years 1 to 9999,
-    gives null.
+    gives null. Stage these steps as separate columns on large inputs, as
+    ``classify_envelopes`` does, so each is computed once.
     """
-    numeric = F.when(raw.rlike(NUMERIC_TEXT), F.trim(raw))
-    as_decimal = numeric.try_cast("decimal(38,6)")
-    as_double = numeric.try_cast("double")
-    truncated = F.coalesce(
-        as_decimal.try_cast("bigint"),
-        F.when(~F.isnan(as_double), as_double).try_cast("bigint"),
-    )
-    # Decimal division by 1000 is exact, so floor() sees the true quotient.
-    millis_to_seconds = F.floor(truncated.cast("decimal(20,0)") / F.lit(1000)).cast("bigint")
-    seconds = F.when(truncated > F.lit(MILLIS_THRESHOLD), millis_to_seconds).otherwise(truncated)
-    return F.when(seconds.between(MIN_EPOCH_S, MAX_EPOCH_S), seconds)
+    return valid_epoch(seconds_from_truncated(truncated_epoch(raw)))

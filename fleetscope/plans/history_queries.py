@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetscope.operators import buckets as B
 from fleetscope.operators import history as H
 from fleetscope.operators import leaderboards as L
 from fleetscope.operators import scoring as SC
@@ -100,3 +101,8 @@ def vehicle_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vehicle_health_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SC.vehicle_health_profile(_readings(spark, tables_dir))
+
+
+def history_bucket_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute fleet buckets over the historical export, as the live path keeps them."""
+    return B.metrics_from_state(B.bucket_state(_readings(spark, tables_dir))).drop("bucket_key")
