@@ -1,13 +1,22 @@
-"""Queries over the historical export, ``<tables_dir>/history_readings.parquet``."""
+"""Queries over the historical export, ``<tables_dir>/history_readings.parquet``.
+
+Jobs that store tables write them under a fresh folder of the session's work
+root (``spark.checkpoint.dir``).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import buckets as B
+from fleetscope.operators import events as E
 from fleetscope.operators import history as H
+from fleetscope.operators import ingest as I
 from fleetscope.operators import leaderboards as L
 from fleetscope.operators import scoring as SC
+from fleetscope.plans.history_job import maintain_serving_by_day, run_history_job, serving_view
+from fleetscope.session import new_work_dir
+from fleetscope.sources.envelopes import envelopes_path, read_envelopes
 from fleetscope.sources.history import history_path, read_history
 
 
@@ -106,3 +115,44 @@ def vehicle_health_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_bucket_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute fleet buckets over the historical export, as the live path keeps them."""
     return B.metrics_from_state(B.bucket_state(_readings(spark, tables_dir))).drop("bucket_key")
+
+
+def build_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.build_events(_readings(spark, tables_dir))
+
+
+def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the keyed JSON events to a fresh folder under the work root and return them."""
+    messages = E.publish_events(E.build_events(_readings(spark, tables_dir)))
+    out = new_work_dir(spark, "published-events")
+    E.write_events(messages, out)
+    return spark.read.schema("key string, value string").json(out)
+
+
+def history_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the history job into a fresh work folder; return the stored serving table."""
+    work = new_work_dir(spark, "history-job")
+    report = run_history_job(spark, _readings(spark, tables_dir), f"{work}/serving", f"{work}/vehicle_state")
+    return report.serving
+
+
+def top_historical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the serving table with the history job, then read it back for the dashboard view."""
+    work = new_work_dir(spark, "history-view")
+    run_history_job(spark, _readings(spark, tables_dir), f"{work}/serving", f"{work}/vehicle_state")
+    _serving, top = serving_view(spark, f"{work}/serving")
+    return top
+
+
+def serving_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maintain_serving_by_day(spark, _readings(spark, tables_dir), new_work_dir(spark, "serving-merge"))
+
+
+def unified_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stream = I.ingest_readings(read_envelopes(spark, envelopes_path(tables_dir)))
+    return E.unified_readings(_readings(spark, tables_dir), stream)
+
+
+def stream_vehicle_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving-table profile computed from the stream's valid readings."""
+    return H.vehicle_profile(I.ingest_readings(read_envelopes(spark, envelopes_path(tables_dir))))

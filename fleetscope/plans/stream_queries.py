@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import buckets as B
+from fleetscope.operators import history as H
 from fleetscope.operators import ingest as I
+from fleetscope.operators import serving as SV
+from fleetscope.sources.history import history_path, read_history
 from fleetscope.sources.envelopes import envelopes_path, read_envelopes
 
 
@@ -80,3 +83,10 @@ def approx_bucket_active_vehicles(spark: SparkSession, tables_dir: str) -> DataF
 
 def approx_window_active_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.approx_window_active_vehicles(readings(spark, tables_dir))
+
+
+def rolling_vs_historical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rolling window of the stream against the historical fleet means."""
+    rolling = B.rolling_metrics(B.bucket_state(readings(spark, tables_dir)))
+    fleet = H.fleet_summary(read_history(spark, history_path(tables_dir)))
+    return SV.rolling_vs_historical(rolling, fleet)
