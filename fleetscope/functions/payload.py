@@ -60,9 +60,12 @@ def payload_map(data: Column | str) -> Column:
 
 
 def missing_fields(payload: Column | str, required: tuple[str, ...] = REQUIRED_FIELDS) -> Column:
-    """The required members absent from the payload, in their fixed order."""
+    """The required members absent from the payload, in their fixed order.
+
+    Plain conditional elements, so the expression stays inside generated code.
+    """
     m = F.col(payload) if isinstance(payload, str) else payload
-    return F.filter(F.array(*[F.lit(k) for k in required]), lambda k: ~F.map_contains_key(m, k))
+    return F.array_compact(F.array(*[F.when(~F.map_contains_key(m, k), F.lit(k)) for k in required]))
 
 
 def vehicle_id_text(raw: Column) -> Column:

@@ -32,6 +32,13 @@ READING_COLUMNS = (
 REJECT_COLUMNS = ("seq", "partition_key", "data", "arrival_time", "reject_reason", "missing_fields")
 
 
+def _any_null(columns: tuple[str, ...]):
+    condition = F.col(columns[0]).isNull()
+    for column in columns[1:]:
+        condition = condition | F.col(column).isNull()
+    return condition
+
+
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     """Each envelope with its payload map (null when undecodable)."""
     return envelopes.select("seq", "partition_key", "arrival_time", P.payload_map("data").alias("payload"))
@@ -55,7 +62,7 @@ def coerce_fields(envelopes: DataFrame) -> DataFrame:
     """Complete payloads with their id as text and measures as numbers, or a reason."""
     decoded = decode_envelopes(envelopes).where(F.col("payload").isNotNull())
     complete = decoded.where(F.size(P.missing_fields("payload")) == 0).select("seq", *_typed())
-    bad_number = F.exists(F.array(*[F.col(c) for c in MEASURE_COLUMNS]), lambda v: v.isNull())
+    bad_number = _any_null(MEASURE_COLUMNS)
     reason = F.when(F.col("vehicle_id").isNull(), F.lit("bad_vehicle_id")).when(bad_number, F.lit("bad_number"))
     judged = complete.withColumn("reason", reason)
     keep = F.col("reason").isNull()
@@ -132,7 +139,7 @@ def classify_envelopes(envelopes: DataFrame) -> DataFrame:
         P.seconds_from_truncated(F.col("truncated_epoch")).alias("seconds"),
         *[P.usable_measure(F.col(c)).alias(c) for c in MEASURE_COLUMNS],
     ).withColumn("epoch_s", P.valid_epoch(F.col("seconds")))
-    bad_number = F.exists(F.array(*[F.col(c) for c in MEASURE_COLUMNS]), lambda v: v.isNull())
+    bad_number = _any_null(MEASURE_COLUMNS)
     reason = (
         F.when(F.col("malformed"), F.lit("malformed"))
         .when(F.size("missing_fields") > 0, F.lit("missing_fields"))

@@ -12,9 +12,22 @@ def envelopes_path(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/stream_envelopes.parquet"
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy parse at least one partition per core.
+
+    A small input read as one or two file splits would otherwise decode on one
+    or two cores. Large inputs already have many more splits than cores and
+    are left as they are, with no shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
-    """All delivered envelopes as a batch DataFrame."""
-    return spark.read.parquet(path).select(*ENVELOPE_COLUMNS)
+    """All delivered envelopes as a batch DataFrame, spread for decoding."""
+    return spread_for_parsing(spark.read.parquet(path).select(*ENVELOPE_COLUMNS))
 
 
 def read_envelope_stream(spark: SparkSession, path: str, fmt: str = "parquet",

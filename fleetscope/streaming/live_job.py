@@ -22,6 +22,8 @@ otherwise close every open minute) and repaired the same way.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +32,7 @@ from fleetscope.functions.cleaning import bucket_of
 from fleetscope.operators import buckets as B
 from fleetscope.operators import ingest as I
 from fleetscope.operators import live_tables as LT
+from fleetscope.sources.envelopes import spread_for_parsing
 from fleetscope.streaming.layout import LiveLayout
 from fleetscope.streaming.repair import repair_late_buckets
 from fleetscope.settings import (
@@ -49,22 +52,34 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition: str = "batc
 
 
 def rows_batch_writer(layout: LiveLayout, limits: Limits, windows: Windows, retention: Retention):
-    """The foreachBatch function of the rows query."""
+    """The foreachBatch function of the rows query.
+
+    The batch is judged once and cached; the reject table is written first,
+    which fills the cache, and the four reading tables are then written
+    concurrently, as independent Spark jobs over the cached batch.
+    Telemetry is stored as scored readings; readers keep the greatest seq per
+    vehicle and second.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = I.classify_envelopes(batch).persist()
+        classified = I.classify_envelopes(spread_for_parsing(batch)).persist()
         try:
-            readings = I.readings_of(classified)
             _write_batch(I.rejects_of(classified), layout.table("rejects"), batch_id)
-            _write_batch(LT.latest_per_second(LT.scored_telemetry(readings, limits, retention)),
-                         layout.table("telemetry"), batch_id)
-            _write_batch(LT.alert_rows(readings, limits), layout.table("alerts"), batch_id)
-            _write_batch(B.bucket_top_speeds(readings, windows, B.CANDIDATE_COLUMNS), layout.table("top_candidates"), batch_id)
+            readings = I.readings_of(classified)
             counts = readings.groupBy(
                 bucket_of("epoch_s", windows.bucket_seconds).alias("bucket_id"),
                 F.to_date(F.timestamp_seconds("ingest_s")).alias("ingest_date"),
             ).agg(F.count(F.lit(1)).alias("reading_count"))
-            _write_batch(counts, layout.table("bucket_counts"), batch_id)
+            outputs = [
+                (LT.scored_telemetry(readings, limits, retention), "telemetry"),
+                (LT.alert_rows(readings, limits), "alerts"),
+                (B.bucket_top_speeds(readings, windows, B.CANDIDATE_COLUMNS), "top_candidates"),
+                (counts, "bucket_counts"),
+            ]
+            with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+                futures = [pool.submit(_write_batch, df, layout.table(name), batch_id) for df, name in outputs]
+                for future in futures:
+                    future.result()
         finally:
             classified.unpersist()
 
