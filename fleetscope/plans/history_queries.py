@@ -7,6 +7,7 @@ root (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscope.operators import buckets as B
 from fleetscope.operators import events as E
@@ -60,12 +61,17 @@ def vehicle_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.vehicle_stats(_readings(spark, tables_dir))
 
 
-def vehicle_overspeed_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.vehicle_overspeed_count(_readings(spark, tables_dir))
+def overspeed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings above the limit; the raw pre-filter lets Parquet skip the rest."""
+    limit = H.DEFAULT_LIMITS.speed
+    readings = read_history(spark, history_path(tables_dir), prefilter=F.col("speed") > F.lit(limit))
+    return H.overspeed_readings(readings)
 
 
-def overspeed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.overspeed_readings(_readings(spark, tables_dir))
+def vehicle_overspeed_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    limit = H.DEFAULT_LIMITS.speed
+    readings = read_history(spark, history_path(tables_dir), prefilter=F.col("speed") > F.lit(limit))
+    return H.vehicle_overspeed_count(readings)
 
 
 def serving_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

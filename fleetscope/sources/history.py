@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.cleaning import epoch_seconds, finite_or_null
@@ -86,14 +86,20 @@ def clean_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def read_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_history(spark: SparkSession, path: str, fmt: str = "parquet", prefilter: Column | None = None) -> DataFrame:
     """Read the export (Parquet, or CSV with its original header) into cleaned readings.
 
     CSV is read as text and cast by name, which avoids the extra pass that
-    schema inference costs.
+    schema inference costs. ``prefilter`` is a condition on the raw Parquet
+    columns, applied before cleaning so that Parquet can skip data with it;
+    it must keep every row the caller's own filter on cleaned values keeps
+    (cleaning only turns garbage into null, so ``speed > 120`` on raw values
+    keeps every reading whose cleaned speed is above 120).
     """
     if fmt == "parquet":
         raw = spark.read.parquet(path)
+        if prefilter is not None:
+            raw = raw.where(prefilter)
         names = PARQUET_COLUMNS
     elif fmt == "csv":
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
