@@ -15,6 +15,7 @@ from fleetscope.operators import history as H
 from fleetscope.operators import ingest as I
 from fleetscope.operators import leaderboards as L
 from fleetscope.operators import scoring as SC
+from fleetscope.operators import vehicle_reports as VR
 from fleetscope.plans.history_job import maintain_serving_by_day, run_history_job, serving_view
 from fleetscope.session import new_work_dir
 from fleetscope.sources.envelopes import envelopes_path, read_envelopes
@@ -162,3 +163,11 @@ def unified_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_vehicle_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving-table profile computed from the stream's valid readings."""
     return H.vehicle_profile(I.ingest_readings(read_envelopes(spark, envelopes_path(tables_dir))))
+
+
+def idling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VR.idling_report(_readings(spark, tables_dir))
+
+
+def trip_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VR.trip_profile(_readings(spark, tables_dir))

@@ -182,3 +182,27 @@ SELECT v.request_id, v.vehicle_id, s.vehicle_id IS NOT NULL AS found,
        s.avg_speed, s.max_speed, s.avg_rpm, s.max_rpm
 FROM v LEFT JOIN s ON v.vehicle_id = s.vehicle_id
 """
+
+IDLING_REPORT_SQL = f"""
+WITH h AS ({HISTORY_SCAN_SQL}),
+v AS (
+  SELECT vehicle_id, count(*) AS reading_count,
+         count(*) FILTER (WHERE speed = 0) AS stationary_readings,
+         count(*) FILTER (WHERE speed = 0 AND rpm > 700) AS idle_readings
+  FROM h WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id
+)
+SELECT vehicle_id, reading_count, stationary_readings, idle_readings,
+       CASE WHEN stationary_readings > 0
+            THEN CAST((2 * idle_readings * 10000 + stationary_readings) // (2 * stationary_readings) AS DOUBLE) / 100
+       END AS idle_pct
+FROM v
+"""
+
+TRIP_PROFILE_SQL = f"""
+WITH h AS ({HISTORY_SCAN_SQL})
+SELECT vehicle_id, trip, count(*) AS reading_count, min(recorded_at) AS start_time, max(recorded_at) AS end_time,
+       (epoch_us(max(recorded_at)) - epoch_us(min(recorded_at))) // 1000000 AS duration_s,
+       {_mean('speed')} AS avg_speed, max(speed) AS max_speed,
+       count(*) FILTER (WHERE speed > 120) AS overspeed_events
+FROM h WHERE vehicle_id IS NOT NULL AND trip IS NOT NULL GROUP BY vehicle_id, trip
+"""

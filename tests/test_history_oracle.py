@@ -35,6 +35,8 @@ CASES = {
     "history_bucket_metrics": (hq.history_bucket_metrics, hsql.HISTORY_BUCKET_METRICS_SQL),
     "build_events": (hq.build_events, hsql.BUILD_EVENTS_SQL),
     "vehicle_lookup": (dq.vehicle_lookup, hsql.VEHICLE_LOOKUP_SQL),
+    "idling_report": (hq.idling_report, hsql.IDLING_REPORT_SQL),
+    "trip_profile": (hq.trip_profile, hsql.TRIP_PROFILE_SQL),
 }
 
 
