@@ -31,23 +31,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fleet
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local session
-    without one gets a fresh temporary folder of its own; a cluster session
-    without one is an error, since a machine-local folder would be lost with
-    its executor.
+    It is the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder set
+    on the context). Only a local session without one gets a fresh temporary
+    folder of its own; a cluster session without one is an error, since a
+    machine-local folder would be lost with its executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    if root:
+        return root.rstrip("/")
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="fleetscope-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetscope-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -3,15 +3,14 @@ import tempfile
 
 import pytest
 
-from fleetscope.session import CHECKPOINT_CONF, local_session
+from fleetscope.session import local_session, work_root
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app="fleetscope-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(CHECKPOINT_CONF, None):
-        session.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="fleetscope-tests-"))
+    work_root(session)
     yield session
 
 
