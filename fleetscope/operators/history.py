@@ -184,3 +184,22 @@ def vehicle_overspeed_count(readings: DataFrame, limits: Limits = DEFAULT_LIMITS
         .groupBy("vehicle_id")
         .agg(F.count(F.lit(1)).alias("overspeed_events"))
     )
+
+
+def vehicle_avg_speed(readings: DataFrame) -> DataFrame:
+    """Per non-null vehicle, the exact mean speed rounded half up to 2 places."""
+    vehicles = readings.where(F.col("vehicle_id").isNotNull())
+    return vehicles.groupBy("vehicle_id").agg(mean_half_up(exact_sum("speed"), F.count("speed")).alias("avg_speed"))
+
+
+def vehicle_max_rpm(readings: DataFrame) -> DataFrame:
+    """Per non-null vehicle, the highest rpm, unrounded."""
+    return readings.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(F.max("rpm").alias("max_rpm"))
+
+
+def vehicle_avg_load(readings: DataFrame) -> DataFrame:
+    """Per non-null vehicle, the exact mean engine load rounded half up to 2 places."""
+    vehicles = readings.where(F.col("vehicle_id").isNotNull())
+    return vehicles.groupBy("vehicle_id").agg(
+        mean_half_up(exact_sum("engine_load"), F.count("engine_load")).alias("avg_engine_load")
+    )

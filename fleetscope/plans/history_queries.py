@@ -171,3 +171,15 @@ def idling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return VR.trip_profile(_readings(spark, tables_dir))
+
+
+def vehicle_avg_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.vehicle_avg_speed(_readings(spark, tables_dir))
+
+
+def vehicle_max_rpm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.vehicle_max_rpm(_readings(spark, tables_dir))
+
+
+def vehicle_avg_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.vehicle_avg_load(_readings(spark, tables_dir))

@@ -206,3 +206,18 @@ SELECT vehicle_id, trip, count(*) AS reading_count, min(recorded_at) AS start_ti
        count(*) FILTER (WHERE speed > 120) AS overspeed_events
 FROM h WHERE vehicle_id IS NOT NULL AND trip IS NOT NULL GROUP BY vehicle_id, trip
 """
+
+VEHICLE_AVG_SPEED_SQL = f"""
+WITH h AS ({HISTORY_SCAN_SQL})
+SELECT vehicle_id, {_mean('speed')} AS avg_speed FROM h WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id
+"""
+
+VEHICLE_MAX_RPM_SQL = f"""
+WITH h AS ({HISTORY_SCAN_SQL})
+SELECT vehicle_id, max(rpm) AS max_rpm FROM h WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id
+"""
+
+VEHICLE_AVG_LOAD_SQL = f"""
+WITH h AS ({HISTORY_SCAN_SQL})
+SELECT vehicle_id, {_mean('engine_load')} AS avg_engine_load FROM h WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id
+"""

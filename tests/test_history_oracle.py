@@ -36,6 +36,9 @@ CASES = {
     "build_events": (hq.build_events, hsql.BUILD_EVENTS_SQL),
     "vehicle_lookup": (dq.vehicle_lookup, hsql.VEHICLE_LOOKUP_SQL),
     "idling_report": (hq.idling_report, hsql.IDLING_REPORT_SQL),
+    "vehicle_avg_speed": (hq.vehicle_avg_speed, hsql.VEHICLE_AVG_SPEED_SQL),
+    "vehicle_max_rpm": (hq.vehicle_max_rpm, hsql.VEHICLE_MAX_RPM_SQL),
+    "vehicle_avg_load": (hq.vehicle_avg_load, hsql.VEHICLE_AVG_LOAD_SQL),
     "trip_profile": (hq.trip_profile, hsql.TRIP_PROFILE_SQL),
 }
 
