@@ -39,8 +39,9 @@ def repair_late_buckets(spark: SparkSession, root: str, limits: Limits = DEFAULT
     """Recompute the buckets that missed readings from the raw archive and store them.
 
     Only the archive's arrival-date partitions that hold readings of those
-    buckets are scanned (the semi join on the partition column prunes the
-    rest at run time). The repaired rows become a new version, newer than
+    buckets are scanned: the list of those dates (one entry per calendar
+    day, so always short) filters the partition column, which Spark prunes
+    while planning. The repaired rows become a new version, newer than
     every stream update so far; other buckets are left as they were.
     Returns the number of buckets repaired.
     """
@@ -50,8 +51,11 @@ def repair_late_buckets(spark: SparkSession, root: str, limits: Limits = DEFAULT
         if affected.isEmpty():
             return 0
         counts = spark.read.parquet(layout.table("bucket_counts"))
-        dates = counts.join(affected, "bucket_id", "left_semi").select("ingest_date").distinct()
-        raw = T.archive(spark, root).join(dates, "ingest_date", "left_semi").select(*ENVELOPE_COLUMNS)
+        dates = [
+            row.ingest_date
+            for row in counts.join(affected, "bucket_id", "left_semi").select("ingest_date").distinct().collect()
+        ]
+        raw = T.archive(spark, root).where(F.col("ingest_date").isin(dates)).select(*ENVELOPE_COLUMNS)
         readings = I.readings_of(I.classify_envelopes(raw)).withColumn(
             "bucket_id", bucket_of("epoch_s", windows.bucket_seconds)
         )
