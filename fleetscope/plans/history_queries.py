@@ -139,7 +139,8 @@ def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the history job into a fresh work folder; return the stored serving table."""
     work = new_work_dir(spark, "history-job")
-    report = run_history_job(spark, _readings(spark, tables_dir), f"{work}/serving", f"{work}/vehicle_state")
+    report = run_history_job(spark, _readings(spark, tables_dir), f"{work}/serving", f"{work}/vehicle_state",
+                             report_path=f"{work}/report")
     return report.serving
 
 

@@ -80,3 +80,13 @@ def test_top_k_breaks_ties_by_id(spark):
         [("b", 1.0), ("a", 1.0), ("c", None), ("d", 2.0)], "vehicle_id string, avg_speed double"
     )
     assert [tuple(r) for r in L.top_k(table, "avg_speed", 3).collect()] == [(1, "d", 2.0), (2, "a", 1.0), (3, "b", 1.0)]
+
+
+def test_reports_are_stored(spark, scratch):
+    readings = _readings(spark, scratch)
+    run_history_job(spark, readings, f"{scratch}/serving", f"{scratch}/state", report_path=f"{scratch}/report")
+    assert spark.read.parquet(f"{scratch}/report/record_count").head()[0] == 7
+    assert spark.read.parquet(f"{scratch}/report/distinct_vehicles").head()[0] == 4
+    assert spark.read.parquet(f"{scratch}/report/fleet_summary").head().avg_speed == 86.83
+    assert spark.read.parquet(f"{scratch}/report/preview").count() == 3
+    assert spark.read.parquet(f"{scratch}/report/top_avg_load").count() == 3
