@@ -31,7 +31,7 @@ def _text(value):
     return _json(value)
 
 
-def reference_payload(data: str):
+def plain_python_payload(data: str):
     try:
         text = base64.b64decode(data + "=" * (-len(data) % 4), validate=True).decode("utf-8")
         obj = json.loads(text, parse_float=Literal, parse_int=Literal, parse_constant=Literal)
@@ -48,7 +48,7 @@ def test_members_as_written(spark, data_root, scale):
     data = {r.seq: r.data for r in env.select("seq", "data").toLocalIterator()}
     mismatched = []
     for row in I.decode_envelopes(env).toLocalIterator():
-        expected = reference_payload(data[row.seq])
+        expected = plain_python_payload(data[row.seq])
         got = None if row.payload is None else dict(row.payload)
         if got != expected:
             mismatched.append((row.seq, got, expected))

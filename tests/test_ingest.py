@@ -102,7 +102,7 @@ def _number(value):
     return None
 
 
-def reference_outcome(data: str):
+def plain_python_outcome(data: str):
     """The ingest rules written out in plain Python, one envelope at a time."""
     try:
         text = base64.b64decode(data + "=" * (-len(data) % 4), validate=True).decode("utf-8")
@@ -145,7 +145,7 @@ def test_matches_plain_python(spark, data_root, scale):
     expected_outcomes = Counter()
     expected_readings = Counter()
     for row in env.select("seq", "data").toLocalIterator():
-        outcome, reading = reference_outcome(row.data)
+        outcome, reading = plain_python_outcome(row.data)
         expected_outcomes[outcome] += 1
         if reading is not None:
             expected_readings[(row.seq, *reading)] += 1

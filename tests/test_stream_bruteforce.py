@@ -9,7 +9,7 @@ from fleetscope.operators import buckets as B
 from fleetscope.operators import ingest as I
 from fleetscope.operators import live_tables as LT
 from fleetscope.operators import serving as SV
-from tests.test_ingest import reference_outcome
+from tests.test_ingest import plain_python_outcome
 
 AS_OF = 1773648000
 
@@ -30,7 +30,7 @@ def stream(spark, data_root):
     env = spark.read.parquet(f"{data_root}/odd/stream_envelopes.parquet")
     readings = []
     for row in env.select("seq", "data", "arrival_time").toLocalIterator():
-        outcome, reading = reference_outcome(row.data)
+        outcome, reading = plain_python_outcome(row.data)
         if reading is not None:
             vehicle, epoch_s, speed, rpm, load, *_ = reading
             ingest_s = int(row.arrival_time.timestamp())
