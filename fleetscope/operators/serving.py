@@ -77,14 +77,20 @@ def live_summary(bucket_table: DataFrame, as_of: int, windows: Windows = DEFAULT
 
     empty_top = F.array().cast(f"array<{TOP_VEHICLE_ENTRY}>")
     all_entries = F.flatten(F.collect_list("top_speeds"))
+    # Moving vehicles are counted by a distributed distinct over the exploded
+    # sets, so no task ever holds the union of five minutes of fleet ids.
+    moving = (
+        rows.select(F.explode("active_vehicle_ids").alias("vehicle_id"))
+        .agg(F.count_distinct("vehicle_id").cast("bigint").alias("n"))
+        .scalar()
+    )
     return rows.agg(
         mean("speed_total").alias("avg_speed"),
         mean("rpm_total").alias("avg_rpm"),
         mean("load_total").alias("avg_engine_load"),
         (F.coalesce(mean_half_up(F.sum("health_sum"), count), F.lit(0.0)) if zero_when_empty
          else mean_half_up(F.sum("health_sum"), count)).alias("fleet_health"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("active_vehicle_ids")))).cast("bigint").alias(
-            "active_vehicles"),
+        moving.alias("active_vehicles"),
         F.coalesce(F.sum("high_rpm_count"), F.lit(0)).cast("bigint").alias("high_rpm_count"),
         F.coalesce(F.sum("high_load_count"), F.lit(0)).cast("bigint").alias("high_load_count"),
         F.coalesce(fastest_distinct_vehicles(all_entries, windows.top_n), empty_top).alias("top_vehicles"),
