@@ -186,27 +186,43 @@ def _windows_of(state: DataFrame, windows: Windows) -> DataFrame:
     return framed.withColumn("window_end_bucket", last_bucket).drop("window")
 
 
+def _exploded_windows(state: DataFrame, windows: Windows) -> DataFrame:
+    """Bucket states placed in their windows, one row per moving vehicle (one row if none).
+
+    Each bucket's totals ride on its first row only (``carrier``), so one
+    aggregation can add totals and count distinct vehicles in a single pass.
+    """
+    framed = _windows_of(state, windows)
+    return framed.select(
+        "*", F.posexplode_outer("active_vehicle_ids").alias("position", "vehicle_id")
+    ).withColumn("carrier", F.coalesce(F.col("position") == 0, F.lit(True)))
+
+
 def rolling_metrics(state: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Five-minute windows sliding by one bucket, rolled up from bucket state.
 
     The window ending at bucket b covers b-4..b; there is one row per b whose
-    window holds a reading. Moving vehicles are counted once per window from
-    the union of the bucket sets, via distinct (window, vehicle) pairs rather
-    than one large array per window.
+    window holds a reading. Moving vehicles are counted once per window by a
+    distinct count over (window, vehicle) pairs rather than one large array
+    per window, in the same aggregation as the totals.
     """
-    framed = _windows_of(state, windows)
-    totals = framed.groupBy("window_end_bucket").agg(
-        F.sum("reading_count").cast("bigint").alias("reading_count"),
-        merge_sum("speed_total").alias("speed_total"),
-        merge_sum("rpm_total").alias("rpm_total"),
-        merge_sum("load_total").alias("load_total"),
-        F.sum("health_sum").cast("bigint").alias("health_total"),
-        F.sum("high_rpm_count").cast("bigint").alias("high_rpm_count"),
-        F.sum("high_load_count").cast("bigint").alias("high_load_count"),
+    rows = _exploded_windows(state, windows)
+
+    def carried(column: str) -> Column:
+        return F.when(F.col("carrier"), F.col(column))
+
+    totals = rows.groupBy("window_end_bucket").agg(
+        F.sum(carried("reading_count")).cast("bigint").alias("reading_count"),
+        merge_sum(carried("speed_total")).alias("speed_total"),
+        merge_sum(carried("rpm_total")).alias("rpm_total"),
+        merge_sum(carried("load_total")).alias("load_total"),
+        F.sum(carried("health_sum")).cast("bigint").alias("health_total"),
+        F.sum(carried("high_rpm_count")).cast("bigint").alias("high_rpm_count"),
+        F.sum(carried("high_load_count")).cast("bigint").alias("high_load_count"),
+        F.count_distinct("vehicle_id").cast("bigint").alias("active_vehicles"),
     )
-    active = window_active_counts(framed)
     first = windows.rolling_buckets - 1
-    return totals.join(active, "window_end_bucket", "left").select(
+    return totals.select(
         "window_end_bucket",
         bucket_start(F.col("window_end_bucket") - F.lit(first), windows).alias("window_start"),
         bucket_start(F.col("window_end_bucket") + F.lit(1), windows).alias("window_end"),
@@ -217,22 +233,15 @@ def rolling_metrics(state: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> Dat
         mean_half_up("health_total", "reading_count").alias("fleet_health"),
         "high_rpm_count",
         "high_load_count",
-        F.coalesce("active_vehicles", F.lit(0)).cast("bigint").alias("active_vehicles"),
+        "active_vehicles",
     )
 
 
-def window_active_counts(framed: DataFrame) -> DataFrame:
-    """Distinct moving vehicles per window end, from bucket sets placed in their windows."""
-    pairs = framed.select("window_end_bucket", F.explode("active_vehicle_ids").alias("vehicle_id"))
-    return pairs.groupBy("window_end_bucket").agg(F.count_distinct("vehicle_id").alias("active_vehicles"))
-
-
 def window_active_vehicles(state: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Distinct moving vehicles per five-minute window; 0 when nobody moved."""
-    framed = _windows_of(state, windows)
-    ends = framed.select("window_end_bucket").distinct()
-    return ends.join(window_active_counts(framed), "window_end_bucket", "left").select(
-        "window_end_bucket", F.coalesce("active_vehicles", F.lit(0)).cast("bigint").alias("active_vehicles")
+    rows = _exploded_windows(state.select("bucket_id", "active_vehicle_ids"), windows)
+    return rows.groupBy("window_end_bucket").agg(
+        F.count_distinct("vehicle_id").cast("bigint").alias("active_vehicles")
     )
 
 
