@@ -7,7 +7,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import scoring as S
@@ -67,3 +67,57 @@ def trip_profile(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFr
         "max_speed",
         "overspeed_events",
     )
+
+
+def alert_episodes(readings: DataFrame, gap_s: int = 300, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Per vehicle and alert type, runs of alerting readings less than ``gap_s`` seconds apart.
+
+    Each episode has its first and last alerting reading, how many readings
+    it holds, and the peak of the measure that broke the limit. Sessions are
+    first built per vehicle, alert and UTC day with ``session_window``, so a
+    hot vehicle's alerts spread over many tasks; only sessions that begin or
+    end within ``gap_s`` of midnight can continue across days, and only those
+    (at most two per vehicle, alert and day) are stitched with a running
+    island number.
+    """
+    measure = (
+        F.when(F.col("alert") == "SPEEDING", F.col("speed"))
+        .when(F.col("alert") == "HIGH_RPM", F.col("rpm"))
+        .otherwise(F.col("engine_load"))
+    )
+    alerts = (
+        readings.where(F.col("vehicle_id").isNotNull() & F.col("recorded_at").isNotNull())
+        .select("vehicle_id", "recorded_at", "speed", "rpm", "engine_load",
+                F.explode(S.alert_names(limits)).alias("alert"))
+        .select("vehicle_id", "alert", "recorded_at", measure.alias("value"),
+                F.to_date("recorded_at").alias("day"))
+    )
+    gap = f"{gap_s} seconds"
+    daily = alerts.groupBy(
+        "vehicle_id", "alert", "day", F.session_window("recorded_at", gap).alias("session")
+    ).agg(
+        F.min("recorded_at").alias("episode_start"),
+        F.max("recorded_at").alias("episode_end"),
+        F.count(F.lit(1)).alias("reading_count"),
+        F.max("value").alias("peak_value"),
+    ).drop("session")
+    micros = F.lit(gap_s * 1_000_000)
+    day_start = F.unix_micros(F.to_timestamp("day"))
+    day_end = day_start + F.lit(86_400_000_000)
+    touches_midnight = (F.unix_micros("episode_start") - day_start < micros) | (
+        day_end - F.unix_micros("episode_end") < micros
+    )
+    columns = ["vehicle_id", "alert", "episode_start", "episode_end", "reading_count", "peak_value"]
+    interior = daily.where(~touches_midnight).select(*columns)
+    edges = daily.where(touches_midnight)
+    order = Window.partitionBy("vehicle_id", "alert").orderBy("episode_start", "episode_end")
+    previous_end = F.lag(F.unix_micros("episode_end")).over(order)
+    starts_new = F.coalesce(F.unix_micros("episode_start") - previous_end >= micros, F.lit(True))
+    islands = edges.withColumn("island", F.sum(starts_new.cast("int")).over(order))
+    stitched = islands.groupBy("vehicle_id", "alert", "island").agg(
+        F.min("episode_start").alias("episode_start"),
+        F.max("episode_end").alias("episode_end"),
+        F.sum("reading_count").cast("bigint").alias("reading_count"),
+        F.max("peak_value").alias("peak_value"),
+    )
+    return interior.unionByName(stitched.select(*columns))

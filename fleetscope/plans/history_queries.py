@@ -184,3 +184,7 @@ def vehicle_max_rpm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vehicle_avg_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.vehicle_avg_load(_readings(spark, tables_dir))
+
+
+def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VR.alert_episodes(_readings(spark, tables_dir))
