@@ -46,9 +46,11 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
 
 def validate_required(envelopes: DataFrame) -> DataFrame:
     """Per decodable envelope, the required members that are absent."""
-    decoded = decode_envelopes(envelopes).where(F.col("payload").isNotNull())
-    missing = P.missing_fields("payload")
-    return decoded.select("seq", missing.alias("missing_fields"), (F.size(missing) == 0).alias("is_complete"))
+    decoded = decode_envelopes(envelopes)
+    checked = _rows_where(
+        decoded, F.col("payload").isNotNull(), [F.col("seq"), P.missing_fields("payload").alias("missing_fields")]
+    )
+    return checked.select("seq", "missing_fields", (F.size("missing_fields") == 0).alias("is_complete"))
 
 
 def _typed(payload: str = "payload") -> list:
@@ -60,8 +62,9 @@ def _typed(payload: str = "payload") -> list:
 
 def coerce_fields(envelopes: DataFrame) -> DataFrame:
     """Complete payloads with their id as text and measures as numbers, or a reason."""
-    decoded = decode_envelopes(envelopes).where(F.col("payload").isNotNull())
-    complete = decoded.where(F.size(P.missing_fields("payload")) == 0).select("seq", *_typed())
+    decoded = decode_envelopes(envelopes)
+    is_complete = F.col("payload").isNotNull() & (F.size(P.missing_fields("payload")) == 0)
+    complete = _rows_where(decoded, is_complete, [F.col("seq"), *_typed()])
     bad_number = _any_null(MEASURE_COLUMNS)
     reason = F.when(F.col("vehicle_id").isNull(), F.lit("bad_vehicle_id")).when(bad_number, F.lit("bad_number"))
     judged = complete.withColumn("reason", reason)
@@ -75,10 +78,12 @@ def coerce_fields(envelopes: DataFrame) -> DataFrame:
 
 def normalize_epoch(envelopes: DataFrame) -> DataFrame:
     """Per payload with a timestamp member, that member normalised to epoch seconds."""
-    decoded = decode_envelopes(envelopes).where(F.map_contains_key(F.col("payload"), "timestamp"))
-    raw = F.col("payload")["timestamp"]
+    decoded = decode_envelopes(envelopes)
+    has_timestamp = F.coalesce(F.map_contains_key(F.col("payload"), "timestamp"), F.lit(False))
+    raw = F.col("payload")["timestamp"].alias("raw_timestamp")
+    timestamps = _rows_where(decoded, has_timestamp, [F.col("seq"), raw])
     staged = (
-        decoded.select("seq", raw.alias("raw_timestamp"))
+        timestamps
         .withColumn("truncated", P.truncated_epoch(F.col("raw_timestamp")))
         .withColumn("seconds", P.seconds_from_truncated(F.col("truncated")))
         .withColumn("epoch_s", P.valid_epoch(F.col("seconds")))

@@ -61,6 +61,12 @@ def test_no_python_per_row(spark, data_root, query):
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "PythonRunner" not in plan
 
 
-def test_ingest_parses_each_payload_once(spark, data_root):
-    plan = plan_text(sq.ingest_readings(spark, f"{data_root}/sf0.001"))
-    assert plan.count("from_json") == 1
+PARSING_QUERIES = [
+    sq.decode_envelopes, sq.validate_required, sq.coerce_fields, sq.normalize_epoch, sq.ingest_readings,
+    sq.ingest_rejects, sq.ingest_tally, sq.late_arrivals, sq.bucket_metrics, sq.rolling_metrics,
+]
+
+
+@pytest.mark.parametrize("query", PARSING_QUERIES, ids=lambda q: q.__name__)
+def test_each_payload_is_parsed_once(spark, data_root, query):
+    assert plan_text(query(spark, f"{data_root}/sf0.001")).count("from_json") == 1
