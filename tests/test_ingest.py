@@ -157,3 +157,60 @@ def test_matches_plain_python(spark, data_root, scale):
     )
     assert got == expected_readings
     assert sum(tally.values()) == env.count()
+
+
+def _decoded(data: str):
+    try:
+        obj = json.loads(base64.b64decode(data + "=" * (-len(data) % 4), validate=True).decode("utf-8"))
+    except Exception:
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+def _seconds(value):
+    number = _number(value)
+    if number is None or not number.is_finite():
+        return None
+    seconds = int(number)
+    if seconds > 10**12:
+        seconds //= 1000
+    return seconds if -62135596800 <= seconds <= 253402300799 else None
+
+
+def _measure(value):
+    number = _number(value)
+    if number is None or not number.is_finite() or abs(number) >= Decimal("1e14"):
+        return None
+    return float(number)
+
+
+def test_validate_coerce_and_normalize(spark, data_root):
+    env = spark.read.parquet(f"{data_root}/odd/stream_envelopes.parquet")
+    # Redelivered copies share a seq and each counts, so keep every delivery.
+    objects = [(r.seq, _decoded(r.data)) for r in env.select("seq", "data").toLocalIterator()]
+    required = Counter()
+    coerced = Counter()
+    normalized = Counter()
+    for seq, obj in objects:
+        if obj is None:
+            continue
+        missing = [k for k in REQUIRED_FIELDS if k not in obj]
+        required[(seq, tuple(missing), not missing)] += 1
+        if "timestamp" in obj:
+            normalized[(seq, _seconds(obj["timestamp"]))] += 1
+        if missing:
+            continue
+        vid = obj["vehicleId"]
+        vehicle = vid if isinstance(vid, str) else (str(vid) if isinstance(vid, int) and not isinstance(vid, bool)
+                                                    else None)
+        measures = [_measure(obj[k]) for k in ("speed", "rpm", "engineLoad", "maf", "latitude", "longitude")]
+        reason = "bad_vehicle_id" if vehicle is None else ("bad_number" if None in measures else None)
+        if reason:
+            coerced[(seq, None, None, None, None, None, None, None, reason)] += 1
+        else:
+            coerced[(seq, vehicle, *measures, None)] += 1
+    got_required = Counter((r.seq, tuple(r.missing_fields), r.is_complete)
+                           for r in I.validate_required(env).collect())
+    assert got_required == required
+    assert Counter(tuple(r) for r in I.coerce_fields(env).collect()) == coerced
+    assert Counter((r.seq, r.epoch_s) for r in I.normalize_epoch(env).collect()) == normalized
