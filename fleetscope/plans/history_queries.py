@@ -139,16 +139,14 @@ def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the history job into a fresh work folder; return the stored serving table."""
     work = new_work_dir(spark, "history-job")
-    report = run_history_job(spark, _readings(spark, tables_dir), f"{work}/serving", f"{work}/vehicle_state",
-                             report_path=f"{work}/report")
-    return report.serving
+    return run_history_job(spark, _readings(spark, tables_dir), work).serving
 
 
 def top_historical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the serving table with the history job, then read it back for the dashboard view."""
     work = new_work_dir(spark, "history-view")
-    run_history_job(spark, _readings(spark, tables_dir), f"{work}/serving", f"{work}/vehicle_state")
-    _serving, top = serving_view(spark, f"{work}/serving")
+    run_history_job(spark, _readings(spark, tables_dir), work)
+    _serving, top = serving_view(spark, work)
     return top
 
 

@@ -48,6 +48,12 @@ from fleetscope.settings import (
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition: str = "batch_id") -> None:
+    """Write one micro-batch's rows into that batch's own folder.
+
+    The folder belongs to this micro-batch of this job alone; when the
+    checkpoint replays the batch after a failure, the replay rewrites the
+    same folder, so the table ends up as if the batch had run once.
+    """
     df.write.mode("overwrite").parquet(f"{path}/{partition}={batch_id}")
 
 

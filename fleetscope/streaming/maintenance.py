@@ -1,23 +1,29 @@
-"""Retention of the live tables: rewrite them without rows whose lifetime has passed."""
+"""Retention of the live tables: publish them again without rows whose lifetime has passed.
+
+Each run writes a new snapshot; nothing already stored is deleted.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import live_tables as LT
+from fleetscope.sources.snapshots import mark_ready, new_snapshot
 from fleetscope.streaming import tables as T
 from fleetscope.streaming.layout import LiveLayout
 
 
 def apply_telemetry_retention(spark: SparkSession, root: str, as_of: int) -> DataFrame:
     """Store the telemetry table as of ``as_of`` without expired rows, compacted to one row per key."""
-    out = f"{LiveLayout(root).table('telemetry_retained')}/as_of={as_of}"
-    LT.telemetry_retention(T.telemetry(spark, root), as_of).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    out = new_snapshot(f"{LiveLayout(root).table('telemetry_retained')}/as_of={as_of}")
+    LT.telemetry_retention(T.telemetry(spark, root), as_of).write.mode("errorifexists").parquet(f"{out}/table")
+    mark_ready(spark, out)
+    return spark.read.parquet(f"{out}/table")
 
 
 def apply_bucket_retention(spark: SparkSession, root: str, as_of: int) -> DataFrame:
     """Store the bucket table as of ``as_of`` without buckets past their lifetime."""
-    out = f"{LiveLayout(root).table('buckets_retained')}/as_of={as_of}"
-    LT.bucket_retention(T.bucket_table(spark, root), as_of).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*LT.BUCKET_TABLE_COLUMNS)
+    out = new_snapshot(f"{LiveLayout(root).table('buckets_retained')}/as_of={as_of}")
+    LT.bucket_retention(T.bucket_table(spark, root), as_of).write.mode("errorifexists").parquet(f"{out}/table")
+    mark_ready(spark, out)
+    return spark.read.parquet(f"{out}/table").select(*LT.BUCKET_TABLE_COLUMNS)

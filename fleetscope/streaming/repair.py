@@ -63,7 +63,7 @@ def repair_late_buckets(spark: SparkSession, root: str, limits: Limits = DEFAULT
         fixed = LT.bucket_state_with_expiry(touched, limits, windows).select(*T.STATE_COLUMNS)
         version = T.bucket_versions(spark, root).agg(F.max("version")).head()[0]
         next_version = 1 if version is None else int(version) + 1
-        fixed.write.mode("overwrite").parquet(f"{layout.table('buckets')}/version={next_version}")
+        fixed.write.mode("errorifexists").parquet(f"{layout.table('buckets')}/version={next_version}")
         return spark.read.parquet(f"{layout.table('buckets')}/version={next_version}").count()
     finally:
         affected.unpersist()

@@ -2,7 +2,8 @@
 
 from fleetscope.operators import history as H
 from fleetscope.operators import leaderboards as L
-from fleetscope.plans.history_job import maintain_serving_by_day, run_history_job
+from fleetscope.plans.history_job import maintain_serving_by_day, run_history_job, stored_serving
+from fleetscope.sources.snapshots import latest_snapshot
 from fleetscope.sources.history import read_history
 
 CSV = """Trip,VehId,Extra,Latitude[deg],Longitude[deg],Vehicle Speed[km/h],MAF[g/sec],Engine RPM[RPM],Absolute Load[%]
@@ -53,7 +54,7 @@ def test_serving_table_and_leaderboards(spark, scratch):
         ("11", None, 1500.0, 40.0, 0),
     }
     assert {tuple(r) for r in H.vehicle_profile(readings).collect()} == expected
-    report = run_history_job(spark, readings, f"{scratch}/serving", f"{scratch}/state")
+    report = run_history_job(spark, readings, f"{scratch}/serving")
     assert {tuple(r) for r in report.serving.collect()} == expected
     assert report.record_count.head()[0] == 7
     assert report.distinct_vehicles.head()[0] == 4
@@ -63,8 +64,9 @@ def test_serving_table_and_leaderboards(spark, scratch):
     assert ranks(report.top_overspeed) == ["8", "10", "11"]
     assert ranks(report.top_avg_load) == ["8", "11", "10"]
     # A second run replaces the stored table with the same rows.
-    again = run_history_job(spark, readings, f"{scratch}/serving", f"{scratch}/state")
+    again = run_history_job(spark, readings, f"{scratch}/serving")
     assert {tuple(r) for r in again.serving.collect()} == expected
+    assert {tuple(r) for r in stored_serving(spark, f"{scratch}/serving").collect()} == expected
 
 
 def test_incremental_merge_equals_rebuild(spark, scratch):
@@ -84,9 +86,10 @@ def test_top_k_breaks_ties_by_id(spark):
 
 def test_reports_are_stored(spark, scratch):
     readings = _readings(spark, scratch)
-    run_history_job(spark, readings, f"{scratch}/serving", f"{scratch}/state", report_path=f"{scratch}/report")
-    assert spark.read.parquet(f"{scratch}/report/record_count").head()[0] == 7
-    assert spark.read.parquet(f"{scratch}/report/distinct_vehicles").head()[0] == 4
-    assert spark.read.parquet(f"{scratch}/report/fleet_summary").head().avg_speed == 86.83
-    assert spark.read.parquet(f"{scratch}/report/preview").count() == 3
-    assert spark.read.parquet(f"{scratch}/report/top_avg_load").count() == 3
+    run_history_job(spark, readings, f"{scratch}/serving")
+    report = f"{latest_snapshot(spark, f'{scratch}/serving')}/report"
+    assert spark.read.parquet(f"{report}/record_count").head()[0] == 7
+    assert spark.read.parquet(f"{report}/distinct_vehicles").head()[0] == 4
+    assert spark.read.parquet(f"{report}/fleet_summary").head().avg_speed == 86.83
+    assert spark.read.parquet(f"{report}/preview").count() == 3
+    assert spark.read.parquet(f"{report}/top_avg_load").count() == 3
