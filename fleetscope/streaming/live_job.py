@@ -32,9 +32,6 @@ from fleetscope.functions.cleaning import bucket_of
 from fleetscope.operators import buckets as B
 from fleetscope.operators import ingest as I
 from fleetscope.operators import live_tables as LT
-from fleetscope.sources.envelopes import spread_for_parsing
-from fleetscope.streaming.layout import LiveLayout
-from fleetscope.streaming.repair import repair_late_buckets
 from fleetscope.settings import (
     DEFAULT_LIMITS,
     DEFAULT_RETENTION,
@@ -45,6 +42,9 @@ from fleetscope.settings import (
     StreamSettings,
     Windows,
 )
+from fleetscope.sources.envelopes import spread_for_parsing
+from fleetscope.streaming.layout import LiveLayout
+from fleetscope.streaming.repair import repair_late_buckets
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition: str = "batch_id") -> None:
@@ -169,12 +169,23 @@ def start_live_job(
     return [trigger(archive).start(), trigger(rows).start(), trigger(buckets).start()]
 
 
-def run_live_job(spark: SparkSession, envelopes: DataFrame, root: str, **settings) -> None:
-    """Run the job over everything the source holds now, then repair late buckets."""
-    queries = start_live_job(spark, envelopes, root, available_now=True, **settings)
+def run_live_job(
+    spark: SparkSession,
+    envelopes: DataFrame,
+    root: str,
+    limits: Limits = DEFAULT_LIMITS,
+    windows: Windows = DEFAULT_WINDOWS,
+    retention: Retention = DEFAULT_RETENTION,
+    stream: StreamSettings = DEFAULT_STREAM,
+) -> int:
+    """Run the job over everything the source holds now, then repair late buckets.
+
+    Returns the number of buckets the repair recomputed.
+    """
+    queries = start_live_job(spark, envelopes, root, limits, windows, retention, stream, available_now=True)
     for query in queries:
         query.awaitTermination()
     for query in queries:
         if query.exception() is not None:
             raise query.exception()
-    repair_late_buckets(spark, root, settings.get("limits", DEFAULT_LIMITS), settings.get("windows", DEFAULT_WINDOWS))
+    return repair_late_buckets(spark, root, limits, windows)
