@@ -29,3 +29,15 @@ def bucket_of(epoch_s: Column | str, bucket_seconds: int = 60) -> Column:
     """Epoch-aligned, half-open bucket number: floor(epoch_s / width)."""
     c = F.col(epoch_s) if isinstance(epoch_s, str) else epoch_s
     return F.floor(c / F.lit(bucket_seconds)).cast("bigint")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_day_start_micros(day: Column | str) -> Column:
+    """Microseconds since the epoch at 00:00 UTC of a date."""
+    c = F.col(day) if isinstance(day, str) else day
+    return F.unix_date(c).cast("bigint") * F.lit(86_400_000_000)

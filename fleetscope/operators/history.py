@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.functions.cleaning import utc_date
 from fleetscope.functions.exact_mean import exact_sum, mean_half_up, merge_sum
 from fleetscope.functions.scoring import is_overspeed
 from fleetscope.settings import DEFAULT_LIMITS, Limits
@@ -80,7 +81,7 @@ def daily_fleet_summary(readings: DataFrame) -> DataFrame:
     """The fleet summary for each UTC date of ``recorded_at`` that has rows."""
     return (
         readings.where(F.col("recorded_at").isNotNull())
-        .groupBy(F.to_date("recorded_at").alias("day"))
+        .groupBy(utc_date("recorded_at").alias("day"))
         .agg(*_summary_aggs())
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import scoring as S
+from fleetscope.functions.cleaning import utc_date, utc_day_start_micros
 from fleetscope.functions.exact_mean import exact_sum, mean_half_up
 from fleetscope.settings import DEFAULT_LIMITS, Limits
 
@@ -90,7 +91,7 @@ def alert_episodes(readings: DataFrame, gap_s: int = 300, limits: Limits = DEFAU
         .select("vehicle_id", "recorded_at", "speed", "rpm", "engine_load",
                 F.explode(S.alert_names(limits)).alias("alert"))
         .select("vehicle_id", "alert", "recorded_at", measure.alias("value"),
-                F.to_date("recorded_at").alias("day"))
+                utc_date("recorded_at").alias("day"))
     )
     gap = f"{gap_s} seconds"
     daily = alerts.groupBy(
@@ -102,7 +103,7 @@ def alert_episodes(readings: DataFrame, gap_s: int = 300, limits: Limits = DEFAU
         F.max("value").alias("peak_value"),
     ).drop("session")
     micros = F.lit(gap_s * 1_000_000)
-    day_start = F.unix_micros(F.to_timestamp("day"))
+    day_start = utc_day_start_micros("day")
     day_end = day_start + F.lit(86_400_000_000)
     touches_midnight = (F.unix_micros("episode_start") - day_start < micros) | (
         day_end - F.unix_micros("episode_end") < micros

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetscope.functions.cleaning import bucket_of
+from fleetscope.functions.cleaning import bucket_of, utc_date
 from fleetscope.operators import buckets as B
 from fleetscope.operators import ingest as I
 from fleetscope.operators import live_tables as LT
@@ -74,7 +74,7 @@ def rows_batch_writer(layout: LiveLayout, limits: Limits, windows: Windows, rete
             readings = I.readings_of(classified)
             counts = readings.groupBy(
                 bucket_of("epoch_s", windows.bucket_seconds).alias("bucket_id"),
-                F.to_date(F.timestamp_seconds("ingest_s")).alias("ingest_date"),
+                utc_date(F.timestamp_seconds("ingest_s")).alias("ingest_date"),
             ).agg(F.count(F.lit(1)).alias("reading_count"))
             outputs = [
                 (LT.scored_telemetry(readings, limits, retention), "telemetry"),
@@ -151,7 +151,7 @@ def start_live_job(
         return writer
 
     archive = (
-        envelopes.withColumn("ingest_date", F.to_date("arrival_time"))
+        envelopes.withColumn("ingest_date", utc_date("arrival_time"))
         .writeStream.format("parquet")
         .partitionBy("ingest_date")
         .option("checkpointLocation", layout.checkpoint("archive"))
