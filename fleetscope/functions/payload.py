@@ -68,10 +68,25 @@ def missing_fields(payload: Column | str, required: tuple[str, ...] = REQUIRED_F
     return F.array_compact(F.array(*[F.when(~F.map_contains_key(m, k), F.lit(k)) for k in required]))
 
 
-def vehicle_id_text(raw: Column) -> Column:
-    """A JSON string id as is, an integer as its digits; null for null, booleans, lists and objects."""
-    structured = raw.isin("true", "false") | raw.startswith("[") | raw.startswith("{")
-    return F.when(raw.isNotNull() & ~structured, raw)
+def vehicle_id_text(raw: Column, text: Column) -> Column:
+    """A JSON string id as is, a number as its digits; null for null, booleans, lists and objects.
+
+    ``raw`` is the member's text from the string map and ``text`` the whole
+    JSON object. In the map a boolean, list or object looks like a string
+    that spells one; only for those rare texts is the object parsed again
+    with a typed schema, which keeps the value only if it really has that kind.
+    """
+
+    def typed(kind: str) -> Column:
+        return F.from_json(text, f"struct<vehicleId:{kind}>")["vehicleId"].isNotNull()
+
+    not_text = (
+        F.when(raw.isin("true", "false"), typed("boolean"))
+        .when(raw.startswith("["), typed("array<string>"))
+        .when(raw.startswith("{"), typed("map<string,string>"))
+        .otherwise(F.lit(False))
+    )
+    return F.when(raw.isNotNull() & ~not_text, raw)
 
 
 def numeric_text_value(raw: Column) -> Column:

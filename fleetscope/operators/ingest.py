@@ -39,6 +39,12 @@ def _any_null(columns: tuple[str, ...]):
     return condition
 
 
+def _with_text(envelopes: DataFrame) -> DataFrame:
+    """Envelopes with their decoded JSON text and its members as a string map."""
+    decoded = envelopes.select("seq", "partition_key", "data", "arrival_time", P.decoded_text("data").alias("text"))
+    return decoded.withColumn("payload", F.from_json(F.col("text"), "map<string,string>"))
+
+
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     """Each envelope with its payload map (null when undecodable)."""
     return envelopes.select("seq", "partition_key", "arrival_time", P.payload_map("data").alias("payload"))
@@ -53,16 +59,16 @@ def validate_required(envelopes: DataFrame) -> DataFrame:
     return checked.select("seq", "missing_fields", (F.size("missing_fields") == 0).alias("is_complete"))
 
 
-def _typed(payload: str = "payload") -> list:
+def _typed(payload: str = "payload", text: str = "text") -> list:
     m = F.col(payload)
-    return [P.vehicle_id_text(m["vehicleId"]).alias("vehicle_id")] + [
+    return [P.vehicle_id_text(m["vehicleId"], F.col(text)).alias("vehicle_id")] + [
         P.measure_value(m[field]).alias(column) for field, column in MEASURE_FIELDS
     ]
 
 
 def coerce_fields(envelopes: DataFrame) -> DataFrame:
     """Complete payloads with their id as text and measures as numbers, or a reason."""
-    decoded = decode_envelopes(envelopes)
+    decoded = _with_text(envelopes)
     is_complete = F.col("payload").isNotNull() & (F.size(P.missing_fields("payload")) == 0)
     complete = _rows_where(decoded, is_complete, [F.col("seq"), *_typed()])
     bad_number = _any_null(MEASURE_COLUMNS)
@@ -105,17 +111,12 @@ def classify_envelopes(envelopes: DataFrame) -> DataFrame:
     has to copy one step's expression into the next.
     """
     members = [F.col("payload")[field].alias(f"raw_{column}") for field, column in MEASURE_FIELDS]
-    decoded = envelopes.select(
-        "seq",
-        "partition_key",
-        "data",
-        "arrival_time",
-        F.from_json(P.decoded_text("data"), "map<string,string>").alias("payload"),
-    ).select(
+    decoded = _with_text(envelopes).select(
         "seq",
         "partition_key",
         "data",
         "arrival_time",
+        "text",
         F.col("payload").isNull().alias("malformed"),
         P.missing_fields("payload").alias("missing_fields"),
         F.col("payload")["vehicleId"].alias("raw_vehicle_id"),
@@ -129,7 +130,7 @@ def classify_envelopes(envelopes: DataFrame) -> DataFrame:
         "arrival_time",
         "malformed",
         "missing_fields",
-        P.vehicle_id_text(F.col("raw_vehicle_id")).alias("vehicle_id"),
+        P.vehicle_id_text(F.col("raw_vehicle_id"), F.col("text")).alias("vehicle_id"),
         P.truncated_epoch(F.col("raw_timestamp")).alias("truncated_epoch"),
         *[P.numeric_text_value(F.col(f"raw_{c}")).alias(c) for c in MEASURE_COLUMNS],
     )

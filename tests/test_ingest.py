@@ -65,6 +65,10 @@ CASES = [
     (_payload(speed=1e15), "bad_number", None, None),
     (_payload(rpm=_DROP, maf=_DROP), "missing_fields", None, None),
     (_payload(vehicleId=None, timestamp="noon"), "bad_vehicle_id", None, None),
+    (_payload(vehicleId="true"), None, 1704067200, 60.0),
+    (_payload(vehicleId="[8]"), None, 1704067200, 60.0),
+    (_payload(vehicleId={"id": 8}), "bad_vehicle_id", None, None),
+    (_payload(vehicleId=False), "bad_vehicle_id", None, None),
 ]
 
 

@@ -69,4 +69,6 @@ PARSING_QUERIES = [
 
 @pytest.mark.parametrize("query", PARSING_QUERIES, ids=lambda q: q.__name__)
 def test_each_payload_is_parsed_once(spark, data_root, query):
-    assert plan_text(query(spark, f"{data_root}/sf0.001")).count("from_json") == 1
+    # One parse into the string map; a typed parse of the id runs only for ids that spell a
+    # boolean, list or object, inside a CASE.
+    assert plan_text(query(spark, f"{data_root}/sf0.001")).count("from_json(MapType(StringType,StringType") == 1
