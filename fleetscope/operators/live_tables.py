@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions import scoring as S
 from fleetscope.functions.cleaning import bucket_of
+from fleetscope.functions.exact_mean import SUM_TYPE
 from fleetscope.operators import buckets as B
 from fleetscope.settings import DEFAULT_LIMITS, DEFAULT_RETENTION, DEFAULT_WINDOWS, Limits, Retention, Windows
 
@@ -105,30 +106,29 @@ def bucket_table_from_state(state: DataFrame, top: DataFrame,
                             retention: Retention = DEFAULT_RETENTION) -> DataFrame:
     """The stored bucket row: metrics, nested top readings and the expiry stamp.
 
-    The exact decimal totals are kept beside the published doubles so that
-    windows rolled up from stored buckets stay exact.
+    One projection of the state, joined once to the nested top readings by
+    bucket. The exact decimal totals are kept beside the published doubles so
+    that windows rolled up from stored buckets stay exact.
     """
-    metrics = B.metrics_from_state(state)
-    extra = state.select(
+    zero = F.lit(0).cast(SUM_TYPE)
+    empty_top = F.array().cast(f"array<{B.TOP_ENTRY}>")
+    joined = state.join(B.nest_top_speeds(top), "bucket_id", "left")
+    return joined.select(
         "bucket_id",
+        B.bucket_key("bucket_id").alias("bucket_key"),
+        F.col("reading_count").cast("bigint").alias("reading_count"),
+        F.coalesce("speed_total", zero).cast("double").alias("speed_sum"),
+        F.coalesce("rpm_total", zero).cast("double").alias("rpm_sum"),
+        F.coalesce("load_total", zero).cast("double").alias("load_sum"),
+        F.col("health_sum").cast("bigint").alias("health_sum"),
+        F.col("high_rpm_count").cast("bigint").alias("high_rpm_count"),
+        F.col("high_load_count").cast("bigint").alias("high_load_count"),
+        F.array_sort("active_vehicle_ids").alias("active_vehicle_ids"),
+        F.coalesce("top_speeds", empty_top).alias("top_speeds"),
+        (F.col("last_ingest_s") + F.lit(retention.bucket_ttl_s)).cast("bigint").alias("expires_at"),
         "speed_total",
         "rpm_total",
         "load_total",
-        (F.col("last_ingest_s") + F.lit(retention.bucket_ttl_s)).cast("bigint").alias("expires_at"),
-    )
-    nested = B.nest_top_speeds(top)
-    empty_top = F.array().cast(f"array<{B.TOP_ENTRY}>")
-    return (
-        metrics.join(extra, "bucket_id")
-        .join(nested, "bucket_id", "left")
-        .select(
-            *B.METRIC_COLUMNS,
-            F.coalesce("top_speeds", empty_top).alias("top_speeds"),
-            "expires_at",
-            "speed_total",
-            "rpm_total",
-            "load_total",
-        )
     )
 
 

@@ -135,6 +135,11 @@ def _exact_delta(live: Column, historical: Column) -> Column:
     return (live.cast("decimal(20,2)") - historical.cast("decimal(20,2)")).cast("double")
 
 
+def _fleet_means(fleet: DataFrame) -> Column:
+    """The fleet summary's three means as one scalar subquery, computed once."""
+    return fleet.select(F.struct("avg_speed", "avg_rpm", "avg_engine_load").alias("means")).scalar()
+
+
 def direction(delta: Column) -> Column:
     return F.when(delta > 0, F.lit("up")).when(delta < 0, F.lit("down")).when(delta == 0, F.lit("flat"))
 
@@ -146,12 +151,14 @@ def live_vs_historical(live: DataFrame, fleet: DataFrame) -> DataFrame:
     empty; ``fleet`` is the one-row fleet summary, used as scalar subqueries.
     """
     metrics = [("speed", "avg_speed"), ("rpm", "avg_rpm"), ("engine_load", "avg_engine_load")]
+    live = live.withColumn("historical", _fleet_means(fleet))
+    historical = F.col("historical")
     entries = F.array(
         *[
             F.struct(
                 F.lit(name).alias("metric"),
                 F.col(column).alias("live_avg"),
-                fleet.select(column).scalar().alias("historical_avg"),
+                historical[column].alias("historical_avg"),
             )
             for name, column in metrics
         ]
@@ -165,11 +172,14 @@ def live_vs_historical(live: DataFrame, fleet: DataFrame) -> DataFrame:
 
 def rolling_vs_historical(rolling: DataFrame, fleet: DataFrame) -> DataFrame:
     """Each rolling window's means minus the historical fleet means."""
-    return rolling.select(
+    # The subquery is bound to one column, so it runs once; its fields are read from that column.
+    with_means = rolling.withColumn("historical", _fleet_means(fleet))
+    historical = F.col("historical")
+    return with_means.select(
         "window_end_bucket",
-        _exact_delta(F.col("avg_speed"), fleet.select("avg_speed").scalar()).alias("speed_delta"),
-        _exact_delta(F.col("avg_rpm"), fleet.select("avg_rpm").scalar()).alias("rpm_delta"),
-        _exact_delta(F.col("avg_engine_load"), fleet.select("avg_engine_load").scalar()).alias("load_delta"),
+        _exact_delta(F.col("avg_speed"), historical["avg_speed"]).alias("speed_delta"),
+        _exact_delta(F.col("avg_rpm"), historical["avg_rpm"]).alias("rpm_delta"),
+        _exact_delta(F.col("avg_engine_load"), historical["avg_engine_load"]).alias("load_delta"),
     )
 
 
