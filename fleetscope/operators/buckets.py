@@ -33,6 +33,7 @@ METRIC_COLUMNS = (
 TOP_COLUMNS = ("bucket_id", "rank", "seq", "vehicle_id", "speed", "rpm", "engine_load")
 # Top rows kept per micro-batch carry the event time too, for the tie rule.
 CANDIDATE_COLUMNS = TOP_COLUMNS + ("epoch_s",)
+TOP_VEHICLE_ENTRY = "struct<vehicle_id:string,speed:double,rpm:double,engine_load:double>"
 TOP_ENTRY = "struct<seq:bigint,vehicle_id:string,speed:double,rpm:double,engine_load:double>"
 
 
@@ -186,6 +187,28 @@ def _windows_of(state: DataFrame, windows: Windows) -> DataFrame:
     return framed.withColumn("window_end_bucket", last_bucket).drop("window")
 
 
+def fastest_distinct_vehicles(entries: Column, k: int) -> Column:
+    """From an array of top-speed entries: each vehicle's fastest (ties: smaller seq), best ``k``.
+
+    Works on a bounded array (five buckets of five entries), never on a group's rows.
+    """
+    keyed = F.transform(entries, lambda e: F.struct((-e["speed"]).alias("k1"), e["seq"].alias("k2"), e.alias("e")))
+    ordered = F.transform(F.array_sort(keyed), lambda x: x["e"])
+    first_per_vehicle = F.filter(
+        ordered,
+        lambda e, i: ~F.exists(F.slice(ordered, 1, i), lambda prior: prior["vehicle_id"] == e["vehicle_id"]),
+    )
+    return F.transform(
+        F.slice(first_per_vehicle, 1, k),
+        lambda e: F.struct(
+            e["vehicle_id"].alias("vehicle_id"),
+            e["speed"].alias("speed"),
+            e["rpm"].alias("rpm"),
+            e["engine_load"].alias("engine_load"),
+        ),
+    )
+
+
 def _exploded_windows(state: DataFrame, windows: Windows) -> DataFrame:
     """Bucket states placed in their windows, one row per moving vehicle (one row if none).
 
@@ -198,13 +221,16 @@ def _exploded_windows(state: DataFrame, windows: Windows) -> DataFrame:
     ).withColumn("carrier", F.coalesce(F.col("position") == 0, F.lit(True)))
 
 
-def rolling_metrics(state: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+def rolling_metrics(state: DataFrame, windows: Windows = DEFAULT_WINDOWS, top_vehicles: bool = False) -> DataFrame:
     """Five-minute windows sliding by one bucket, rolled up from bucket state.
 
     The window ending at bucket b covers b-4..b; there is one row per b whose
     window holds a reading. Moving vehicles are counted once per window by a
     distinct count over (window, vehicle) pairs rather than one large array
-    per window, in the same aggregation as the totals.
+    per window, in the same aggregation as the totals. With ``top_vehicles``
+    (and a ``top_speeds`` column in the state, as the stored bucket table
+    has) each window also gets its five fastest distinct vehicles, from at
+    most five stored entries per bucket.
     """
     rows = _exploded_windows(state, windows)
 
@@ -220,6 +246,12 @@ def rolling_metrics(state: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> Dat
         F.sum(carried("high_rpm_count")).cast("bigint").alias("high_rpm_count"),
         F.sum(carried("high_load_count")).cast("bigint").alias("high_load_count"),
         F.count_distinct("vehicle_id").cast("bigint").alias("active_vehicles"),
+        *(
+            [fastest_distinct_vehicles(F.flatten(F.collect_list(carried("top_speeds"))), windows.top_n)
+             .alias("top_vehicles")]
+            if top_vehicles
+            else []
+        ),
     )
     first = windows.rolling_buckets - 1
     return totals.select(
@@ -234,6 +266,7 @@ def rolling_metrics(state: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> Dat
         "high_rpm_count",
         "high_load_count",
         "active_vehicles",
+        *(["top_vehicles"] if top_vehicles else []),
     )
 
 

@@ -15,7 +15,7 @@ from fleetscope.functions.exact_mean import mean_half_up, merge_sum
 from fleetscope.operators import buckets as B
 from fleetscope.settings import DEFAULT_WINDOWS, Windows
 
-TOP_VEHICLE_ENTRY = "struct<vehicle_id:string,speed:double,rpm:double,engine_load:double>"
+TOP_VEHICLE_ENTRY = B.TOP_VEHICLE_ENTRY
 LIVE_SUMMARY_COLUMNS = (
     "avg_speed",
     "avg_rpm",
@@ -38,28 +38,6 @@ def window_buckets(table: DataFrame, as_of: int, windows: Windows = DEFAULT_WIND
     return table.where(F.col("bucket_id").between(last - windows.rolling_buckets + 1, last))
 
 
-def fastest_distinct_vehicles(entries: Column, k: int) -> Column:
-    """From an array of top-speed entries: each vehicle's fastest (ties: smaller seq), best ``k``.
-
-    Works on a bounded array (five buckets of five entries), never on a group's rows.
-    """
-    keyed = F.transform(entries, lambda e: F.struct((-e["speed"]).alias("k1"), e["seq"].alias("k2"), e.alias("e")))
-    ordered = F.transform(F.array_sort(keyed), lambda x: x["e"])
-    first_per_vehicle = F.filter(
-        ordered,
-        lambda e, i: ~F.exists(F.slice(ordered, 1, i), lambda prior: prior["vehicle_id"] == e["vehicle_id"]),
-    )
-    return F.transform(
-        F.slice(first_per_vehicle, 1, k),
-        lambda e: F.struct(
-            e["vehicle_id"].alias("vehicle_id"),
-            e["speed"].alias("speed"),
-            e["rpm"].alias("rpm"),
-            e["engine_load"].alias("engine_load"),
-        ),
-    )
-
-
 def live_summary(bucket_table: DataFrame, as_of: int, windows: Windows = DEFAULT_WINDOWS,
                  zero_when_empty: bool = True) -> DataFrame:
     """One row: the current window's means, counts, moving vehicles and five fastest vehicles.
@@ -93,7 +71,7 @@ def live_summary(bucket_table: DataFrame, as_of: int, windows: Windows = DEFAULT
         moving.alias("active_vehicles"),
         F.coalesce(F.sum("high_rpm_count"), F.lit(0)).cast("bigint").alias("high_rpm_count"),
         F.coalesce(F.sum("high_load_count"), F.lit(0)).cast("bigint").alias("high_load_count"),
-        F.coalesce(fastest_distinct_vehicles(all_entries, windows.top_n), empty_top).alias("top_vehicles"),
+        F.coalesce(B.fastest_distinct_vehicles(all_entries, windows.top_n), empty_top).alias("top_vehicles"),
     )
 
 
@@ -210,11 +188,3 @@ def vehicle_lookup(requests: DataFrame, stats: DataFrame) -> DataFrame:
         "avg_rpm",
         "max_rpm",
     )
-
-
-def rolling_top_vehicles(bucket_table: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """Per rolling window, its five fastest distinct vehicles from the stored top entries."""
-    framed = B._windows_of(bucket_table.select("bucket_id", "top_speeds"), windows)
-    return framed.groupBy("window_end_bucket").agg(
-        fastest_distinct_vehicles(F.flatten(F.collect_list("top_speeds")), windows.top_n).alias("top_vehicles")
-    )

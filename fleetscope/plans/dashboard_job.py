@@ -44,9 +44,7 @@ def answer_requests(requests: DataFrame, bucket_table: DataFrame, alerts: DataFr
         (F.unix_seconds("requested_at") / F.lit(windows.bucket_seconds)).cast("bigint").alias("window_end_bucket"),
         SV.requested_vehicle(F.col("path")).alias("vehicle_id"),
     )
-    rolling = B.rolling_metrics(bucket_table, windows).join(
-        SV.rolling_top_vehicles(bucket_table, windows), "window_end_bucket", "left"
-    )
+    rolling = B.rolling_metrics(bucket_table, windows, top_vehicles=True)
     live = rolling.select(
         "window_end_bucket",
         F.to_json(
@@ -62,8 +60,7 @@ def answer_requests(requests: DataFrame, bucket_table: DataFrame, alerts: DataFr
     )
     batch_response = (
         L.top_k(serving, "avg_speed")
-        .agg(F.to_json(F.struct(F.array_sort(F.collect_list(F.struct("rank", "vehicle_id", "avg_speed")))
-                                .alias("top_vehicles"))).alias("r"))
+        .agg(F.to_json(F.array_sort(F.collect_list(F.struct("rank", "vehicle_id", "avg_speed")))).alias("r"))
         .select("r")
         .scalar()
     )
@@ -80,8 +77,8 @@ def answer_requests(requests: DataFrame, bucket_table: DataFrame, alerts: DataFr
     response = (
         F.when(F.col("route") == "live", F.coalesce("live_response", empty_live))
         .when(F.col("route") == "batch",
-              F.concat(F.lit('{"vehicles":'), serving_size.cast("string"), F.lit(',"top":'), batch_response,
-                       F.lit("}")))
+              F.concat(F.lit('{"vehicles":'), serving_size.cast("string"), F.lit(',"top_vehicles":'),
+                       F.coalesce(batch_response, F.lit("[]")), F.lit("}")))
         .when(F.col("route") == "alerts", F.coalesce(alert_response, F.lit("[]")))
         .when(F.col("route") == "vehicle", F.col("vehicle_response"))
     )

@@ -82,3 +82,12 @@ def test_approximate_counts_are_close(spark):
     exact = {r.bucket_id: len(r.active_vehicle_ids) for r in B.bucket_active_vehicles(readings(spark)).collect()}
     approx = {r.bucket_id: r.approx_active_vehicles for r in B.approx_bucket_active_vehicles(readings(spark)).collect()}
     assert exact == approx
+
+
+def test_window_top_vehicles_match_live_summary(spark):
+    table = LT.bucket_table(readings(spark))
+    rolling = {r.window_end_bucket: r for r in B.rolling_metrics(table, top_vehicles=True).collect()}
+    for end in (28401124, 28401125, 28401129):
+        summary = SV.live_summary(table, end * 60).head()
+        assert rolling[end].top_vehicles == summary.top_vehicles
+        assert rolling[end].active_vehicles == summary.active_vehicles
