@@ -83,3 +83,29 @@ def test_stream_equals_batch_across_restart(spark, scratch):
     delivered = readings.where(F.floor(F.col("epoch_s") / 60) == bucket).count()
     assert stored.reading_count == delivered
     assert readings.where(F.col("seq") == 15).count() == 2
+
+
+def test_replayed_micro_batch_changes_nothing(spark, scratch):
+    parts = pieces()
+    root = f"{scratch}/tables"
+    for index, part in enumerate(parts):
+        _write_piece(spark, part, scratch, index)
+
+    def run():
+        run_live_job(spark, read_envelope_stream(spark, f"{scratch}/source", max_files_per_trigger=1), root)
+
+    def snapshot():
+        readers = (T.published_bucket_table, T.telemetry, T.alerts, T.rejects, T.archive)
+        return [sorted(map(repr, reader(spark, root).collect())) for reader in readers]
+
+    run()
+    before = snapshot()
+    # Forget that the last micro-batch of each query committed, so the restart runs it again.
+    for query in ("archive", "rows", "buckets"):
+        commits = f"{root}/_checkpoints/{query}/commits"
+        last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+        os.remove(f"{commits}/{last}")
+        if os.path.exists(f"{commits}/.{last}.crc"):
+            os.remove(f"{commits}/.{last}.crc")
+    run()
+    assert snapshot() == before
