@@ -75,7 +75,7 @@ def rows_batch_writer(layout: LiveLayout, limits: Limits, windows: Windows, rete
             counts = readings.groupBy(
                 bucket_of("epoch_s", windows.bucket_seconds).alias("bucket_id"),
                 utc_date(F.timestamp_seconds("ingest_s")).alias("ingest_date"),
-            ).agg(F.count(F.lit(1)).alias("reading_count"))
+            ).agg(F.count(F.lit(1)).alias("reading_count"), F.max("ingest_s").alias("last_ingest_s"))
             outputs = [
                 (LT.scored_telemetry(readings, limits, retention), "telemetry"),
                 (LT.alert_rows(readings, limits), "alerts"),
@@ -188,4 +188,4 @@ def run_live_job(
     for query in queries:
         if query.exception() is not None:
             raise query.exception()
-    return repair_late_buckets(spark, root, limits, windows)
+    return repair_late_buckets(spark, root, limits, windows, retention)

@@ -1,29 +1,55 @@
-"""Retention of the live tables: publish them again without rows whose lifetime has passed.
+"""Retention of the live tables: publish them compacted, without rows whose lifetime has passed.
 
-Each run writes a new snapshot; nothing already stored is deleted.
+Each run writes a compacted base snapshot that covers every micro-batch (or
+bucket version) stored so far and records the last one it covers; readers
+merge that base with what arrived later. Nothing already stored is deleted,
+and a run that fails halfway is never read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscope.operators import live_tables as LT
+from fleetscope.settings import DEFAULT_RETENTION, Retention
 from fleetscope.sources.snapshots import mark_ready, new_snapshot
 from fleetscope.streaming import tables as T
 from fleetscope.streaming.layout import LiveLayout
 
 
+def _publish(spark: SparkSession, root: str, name: str, table: DataFrame, through: int, as_of: int) -> str:
+    snapshot = new_snapshot(LiveLayout(root).table(f"{name}_base"))
+    table.write.mode("errorifexists").parquet(f"{snapshot}/table")
+    covered = spark.createDataFrame([(through, as_of)], "through bigint, as_of bigint")
+    covered.coalesce(1).write.mode("errorifexists").parquet(f"{snapshot}/through")
+    mark_ready(spark, snapshot)
+    return snapshot
+
+
 def apply_telemetry_retention(spark: SparkSession, root: str, as_of: int) -> DataFrame:
-    """Store the telemetry table as of ``as_of`` without expired rows, compacted to one row per key."""
-    out = new_snapshot(f"{LiveLayout(root).table('telemetry_retained')}/as_of={as_of}")
-    LT.telemetry_retention(T.telemetry(spark, root), as_of).write.mode("errorifexists").parquet(f"{out}/table")
-    mark_ready(spark, out)
-    return spark.read.parquet(f"{out}/table")
-
-
-def apply_bucket_retention(spark: SparkSession, root: str, as_of: int) -> DataFrame:
-    """Store the bucket table as of ``as_of`` without buckets past their lifetime."""
-    out = new_snapshot(f"{LiveLayout(root).table('buckets_retained')}/as_of={as_of}")
-    LT.bucket_retention(T.bucket_table(spark, root), as_of).write.mode("errorifexists").parquet(f"{out}/table")
-    mark_ready(spark, out)
-    return spark.read.parquet(f"{out}/table").select(*LT.BUCKET_TABLE_COLUMNS)
+    """Rewrite the telemetry table as of ``as_of``: one row per key, expired rows gone.
+
+    Each row's expiry stamp already carries the telemetry lifetime.
+    """
+    batches = spark.read.parquet(LiveLayout(root).table("telemetry"))
+    through = batches.agg(F.max("batch_id")).head()[0]
+    if through is None:
+        return T.telemetry(spark, root)
+    current = LT.latest_per_second(T.telemetry_rows(spark, root, int(through)))
+    kept = LT.telemetry_retention(current.select(*LT.TELEMETRY_COLUMNS), as_of)
+    snapshot = _publish(spark, root, "telemetry", kept, int(through), as_of)
+    return spark.read.parquet(f"{snapshot}/table")
+
+
+def apply_bucket_retention(spark: SparkSession, root: str, as_of: int,
+                           retention: Retention = DEFAULT_RETENTION) -> DataFrame:
+    """Rewrite the bucket table as of ``as_of``: buckets past their lifetime gone."""
+    through = T.bucket_versions(spark, root).agg(F.max("version")).head()[0]
+    if through is None:
+        return T.published_bucket_table(spark, root)
+    state = T.latest_bucket_state(spark, root, int(through))
+    expiring = state.withColumn("expires_at", F.col("last_ingest_s") + F.lit(retention.bucket_ttl_s))
+    kept = LT.bucket_retention(expiring, as_of).select(*T.STATE_COLUMNS)
+    _publish(spark, root, "buckets", kept, int(through), as_of)
+    return T.published_bucket_table(spark, root, retention=retention)

@@ -8,25 +8,30 @@ from pyspark.sql import functions as F
 from fleetscope.functions.cleaning import bucket_of
 from fleetscope.operators import ingest as I
 from fleetscope.operators import live_tables as LT
-from fleetscope.settings import DEFAULT_LIMITS, DEFAULT_WINDOWS, Limits, Windows
+from fleetscope.settings import DEFAULT_LIMITS, DEFAULT_RETENTION, DEFAULT_WINDOWS, Limits, Retention, Windows
 from fleetscope.sources.envelopes import ENVELOPE_COLUMNS
 from fleetscope.streaming import tables as T
 from fleetscope.streaming.layout import LiveLayout
 
 
-def buckets_to_repair(spark: SparkSession, root: str) -> DataFrame:
+def buckets_to_repair(spark: SparkSession, root: str, retention: Retention = DEFAULT_RETENTION) -> DataFrame:
     """Buckets whose stored reading count falls short of the readings delivered for them.
 
     The rows query counts every valid reading per bucket whatever its
     lateness; the bucket stream drops readings behind its watermark. Exactly
-    the buckets that lost a reading differ. Both sides are one small row per
-    bucket (per arrival date on the left).
+    the buckets that lost a reading differ. Buckets that retention removed
+    (their last reading arrived more than a lifetime before the retention
+    moment) stay removed. Both sides are one small row per bucket (per
+    arrival date on the left).
     """
     delivered = (
         spark.read.parquet(LiveLayout(root).table("bucket_counts"))
         .groupBy("bucket_id")
-        .agg(F.sum("reading_count").alias("delivered_count"))
+        .agg(F.sum("reading_count").alias("delivered_count"), F.max("last_ingest_s").alias("last_ingest_s"))
     )
+    removed_before = T.retention_moment(spark, root, "buckets")
+    if removed_before is not None:
+        delivered = delivered.where(F.col("last_ingest_s") + F.lit(retention.bucket_ttl_s) > F.lit(removed_before))
     stored = T.latest_bucket_state(spark, root).select("bucket_id", F.col("reading_count").alias("stored_count"))
     joined = delivered.join(stored, "bucket_id", "left")
     return joined.where(
@@ -35,7 +40,7 @@ def buckets_to_repair(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_late_buckets(spark: SparkSession, root: str, limits: Limits = DEFAULT_LIMITS,
-                        windows: Windows = DEFAULT_WINDOWS) -> int:
+                        windows: Windows = DEFAULT_WINDOWS, retention: Retention = DEFAULT_RETENTION) -> int:
     """Recompute the buckets that missed readings from the raw archive and store them.
 
     Only the archive's arrival-date partitions that hold readings of those
@@ -46,7 +51,7 @@ def repair_late_buckets(spark: SparkSession, root: str, limits: Limits = DEFAULT
     Returns the number of buckets repaired.
     """
     layout = LiveLayout(root)
-    affected = buckets_to_repair(spark, root).persist()
+    affected = buckets_to_repair(spark, root, retention).persist()
     try:
         if affected.isEmpty():
             return 0

@@ -9,6 +9,7 @@ from fleetscope.operators import ingest as I
 from fleetscope.operators import live_tables as LT
 from fleetscope.settings import DEFAULT_RETENTION, DEFAULT_WINDOWS, Retention, Windows
 from fleetscope.sources.envelopes import ENVELOPE_COLUMNS
+from fleetscope.sources.snapshots import latest_snapshot
 from fleetscope.streaming.layout import LiveLayout, path_exists
 
 STATE_COLUMNS = (
@@ -38,10 +39,38 @@ def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFram
     return spark.createDataFrame([], schema)
 
 
+def compacted_base(spark: SparkSession, root: str, name: str) -> tuple[DataFrame | None, int | None]:
+    """The newest compacted copy of a table and the last micro-batch (or version) it covers."""
+    snapshot = latest_snapshot(spark, LiveLayout(root).table(f"{name}_base"))
+    if snapshot is None:
+        return None, None
+    through = spark.read.parquet(f"{snapshot}/through").head().through
+    return spark.read.parquet(f"{snapshot}/table"), int(through)
+
+
+def retention_moment(spark: SparkSession, root: str, name: str) -> int | None:
+    """The ``as_of`` of the newest retention run over a table, if any."""
+    snapshot = latest_snapshot(spark, LiveLayout(root).table(f"{name}_base"))
+    if snapshot is None:
+        return None
+    return int(spark.read.parquet(f"{snapshot}/through").head().as_of)
+
+
+def telemetry_rows(spark: SparkSession, root: str, upto_batch: int | None = None) -> DataFrame:
+    """Stored telemetry rows before the per-second merge: the compacted base, then newer batches."""
+    batches = _read(spark, LiveLayout(root).table("telemetry"))
+    if upto_batch is not None:
+        batches = batches.where(F.col("batch_id") <= F.lit(upto_batch))
+    base, through = compacted_base(spark, root, "telemetry")
+    if base is None:
+        return batches.select(*LT.TELEMETRY_COLUMNS)
+    newer = batches.where(F.col("batch_id") > F.lit(through)).select(*LT.TELEMETRY_COLUMNS)
+    return base.select(*LT.TELEMETRY_COLUMNS).unionByName(newer)
+
+
 def telemetry(spark: SparkSession, root: str) -> DataFrame:
     """The telemetry table: one row per (vehicle, second), the greatest seq winning."""
-    batches = _read(spark, LiveLayout(root).table("telemetry"))
-    return LT.latest_per_second(batches.select(*LT.TELEMETRY_COLUMNS)).select(*LT.TELEMETRY_COLUMNS)
+    return LT.latest_per_second(telemetry_rows(spark, root)).select(*LT.TELEMETRY_COLUMNS)
 
 
 def alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -60,9 +89,21 @@ def bucket_versions(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, LiveLayout(root).table("buckets"), STATE_SCHEMA + ", version bigint")
 
 
-def latest_bucket_state(spark: SparkSession, root: str) -> DataFrame:
-    """Each bucket's state from its newest version (a stream update or a repair)."""
+def bucket_state_rows(spark: SparkSession, root: str, upto_version: int | None = None) -> DataFrame:
+    """Stored bucket versions: the compacted base (as its covered version), then newer versions."""
     versions = bucket_versions(spark, root)
+    if upto_version is not None:
+        versions = versions.where(F.col("version") <= F.lit(upto_version))
+    base, through = compacted_base(spark, root, "buckets")
+    if base is None:
+        return versions
+    kept = base.select(*STATE_COLUMNS, F.lit(through).cast("bigint").alias("version"))
+    return kept.unionByName(versions.where(F.col("version") > F.lit(through)))
+
+
+def latest_bucket_state(spark: SparkSession, root: str, upto_version: int | None = None) -> DataFrame:
+    """Each bucket's state from its newest version (a stream update, a repair or the compacted base)."""
+    versions = bucket_state_rows(spark, root, upto_version)
     rest = [c for c in STATE_COLUMNS if c != "bucket_id"]
     latest = versions.groupBy("bucket_id").agg(F.max_by(F.struct(*rest), F.col("version")).alias("s"))
     return latest.select("bucket_id", *[F.col(f"s.{c}").alias(c) for c in rest])

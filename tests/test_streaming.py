@@ -12,6 +12,7 @@ from fleetscope.settings import StreamSettings
 from fleetscope.sources.envelopes import read_envelope_stream
 from fleetscope.streaming import tables as T
 from fleetscope.streaming.live_job import run_live_job
+from fleetscope.streaming.maintenance import apply_bucket_retention, apply_telemetry_retention
 
 START = 1773640800
 
@@ -109,3 +110,28 @@ def test_replayed_micro_batch_changes_nothing(spark, scratch):
             os.remove(f"{commits}/.{last}.crc")
     run()
     assert snapshot() == before
+
+
+def test_retention_rewrites_what_readers_see(spark, scratch):
+    parts = pieces()
+    root = f"{scratch}/tables"
+    for index, part in enumerate(parts[:2]):
+        _write_piece(spark, part, scratch, index)
+    run_live_job(spark, read_envelope_stream(spark, f"{scratch}/source", max_files_per_trigger=1), root)
+    before = T.published_bucket_table(spark, root)
+    as_of = START + 7200 + 60
+    expected = sorted(r.bucket_id for r in before.where(F.col("expires_at") > as_of).collect())
+    assert 0 < len(expected) < before.count()
+    assert sorted(r.bucket_id for r in apply_bucket_retention(spark, root, as_of).collect()) == expected
+    assert sorted(r.bucket_id for r in T.published_bucket_table(spark, root).collect()) == expected
+    # The repair does not bring removed buckets back; later pieces still land.
+    _write_piece(spark, parts[2], scratch, 2)
+    run_live_job(spark, read_envelope_stream(spark, f"{scratch}/source", max_files_per_trigger=1), root)
+    after = {r.bucket_id for r in T.published_bucket_table(spark, root).collect()}
+    assert set(expected) <= after
+    assert not ({r.bucket_id for r in before.collect()} - set(expected)) & after - {(START + 15) // 60}
+
+    telemetry_as_of = START + 86400 + 100
+    kept = apply_telemetry_retention(spark, root, telemetry_as_of)
+    assert kept.where(F.col("expires_at") <= telemetry_as_of).count() == 0
+    assert sorted(map(repr, T.telemetry(spark, root).collect())) == sorted(map(repr, kept.collect()))
