@@ -125,6 +125,46 @@ def bucket_metrics(readings: DataFrame, limits: Limits = DEFAULT_LIMITS,
     return metrics_from_state(bucket_state(readings, limits, windows))
 
 
+def health_trend(buckets: DataFrame, trend_seconds: int = 3600,
+                 windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Roll per-bucket rows (state or published metrics) up to coarser periods.
+
+    Per period of ``trend_seconds`` (an hour by default, a whole number of
+    buckets): buckets with readings, readings, the exact mean health score,
+    the lowest bucket mean health, and the high-rpm and high-load counts. The
+    input has one row per bucket, so this is a small second aggregation.
+    """
+    if trend_seconds % windows.bucket_seconds:
+        raise ValueError("trend_seconds must be a whole number of buckets")
+    per_period = trend_seconds // windows.bucket_seconds
+    period = F.floor(F.col("bucket_id") / F.lit(per_period)).cast("bigint")
+    rows = buckets.select(
+        period.alias("period"),
+        "reading_count",
+        "health_sum",
+        "high_rpm_count",
+        "high_load_count",
+        mean_half_up("health_sum", "reading_count").alias("bucket_health"),
+    )
+    rolled = rows.groupBy("period").agg(
+        F.count(F.lit(1)).alias("bucket_count"),
+        F.sum("reading_count").cast("bigint").alias("reading_count"),
+        F.sum("health_sum").cast("bigint").alias("health_sum"),
+        F.min("bucket_health").alias("min_bucket_health"),
+        F.sum("high_rpm_count").cast("bigint").alias("high_rpm_count"),
+        F.sum("high_load_count").cast("bigint").alias("high_load_count"),
+    )
+    return rolled.select(
+        F.timestamp_seconds(F.col("period") * F.lit(trend_seconds)).alias("period_start"),
+        "bucket_count",
+        "reading_count",
+        mean_half_up("health_sum", "reading_count").alias("avg_health_score"),
+        "min_bucket_health",
+        "high_rpm_count",
+        "high_load_count",
+    )
+
+
 def bucket_active_vehicles(readings: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """The sorted set of vehicles that moved in each bucket; empty when nobody did."""
     timed = readings.where(F.col("epoch_s").isNotNull())

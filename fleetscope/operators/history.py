@@ -168,6 +168,25 @@ def vehicle_profile(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
     return profile_from_state(vehicle_state(readings.where(F.col("vehicle_id").isNotNull()), limits))
 
 
+def vehicle_daily_profile(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The serving figures per non-null vehicle and UTC date of ``recorded_at``.
+
+    One aggregation keyed by (day, vehicle) with partial aggregation before
+    the shuffle; readings without a time belong to no day and are left out.
+    """
+    dated = readings.where(F.col("vehicle_id").isNotNull() & F.col("recorded_at").isNotNull())
+    state = vehicle_state(dated.withColumn("day", utc_date("recorded_at")), limits, keys=("day",))
+    return state.select(
+        "vehicle_id",
+        "day",
+        F.col("reading_count").cast("bigint").alias("reading_count"),
+        mean_half_up("speed_sum", "speed_count").alias("avg_speed"),
+        "max_rpm",
+        mean_half_up("load_sum", "load_count").alias("avg_engine_load"),
+        F.col("overspeed_events").cast("bigint").alias("overspeed_events"),
+    )
+
+
 def vehicle_stats(readings: DataFrame) -> DataFrame:
     """Mean and peak speed and rpm per non-null vehicle."""
     return stats_from_state(vehicle_state(readings.where(F.col("vehicle_id").isNotNull())))

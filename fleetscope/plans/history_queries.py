@@ -186,3 +186,12 @@ def vehicle_avg_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return VR.alert_episodes(_readings(spark, tables_dir))
+
+
+def vehicle_daily_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.vehicle_daily_profile(_readings(spark, tables_dir))
+
+
+def fleet_health_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly fleet health over the export, rolled up from its per-minute bucket state."""
+    return B.health_trend(B.bucket_state(_readings(spark, tables_dir)))

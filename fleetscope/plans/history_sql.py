@@ -221,3 +221,31 @@ VEHICLE_AVG_LOAD_SQL = f"""
 WITH h AS ({HISTORY_SCAN_SQL})
 SELECT vehicle_id, {_mean('engine_load')} AS avg_engine_load FROM h WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id
 """
+
+VEHICLE_DAILY_PROFILE_SQL = f"""
+WITH h AS ({HISTORY_SCAN_SQL})
+SELECT vehicle_id, CAST(recorded_at AS DATE) AS day, count(*) AS reading_count,
+       {_mean('speed')} AS avg_speed, max(rpm) AS max_rpm,
+       {_mean('engine_load')} AS avg_engine_load,
+       count(*) FILTER (WHERE speed > 120) AS overspeed_events
+FROM h WHERE vehicle_id IS NOT NULL AND recorded_at IS NOT NULL GROUP BY 1, 2
+"""
+
+_HALF_UP = "CASE WHEN {n} > 0 THEN sign({s}) * CAST((2 * abs({s}) * 100 + {n}) // (2 * {n}) AS DOUBLE) / 100 END"
+
+FLEET_HEALTH_TREND_SQL = f"""
+WITH h AS ({HISTORY_SCAN_SQL}),
+b AS (
+  SELECT CAST(floor(epoch_s / 60) AS BIGINT) AS bucket_id, count(*) AS n,
+         CAST(sum({_HEALTH}) AS BIGINT) AS s,
+         count(*) FILTER (WHERE rpm > 5000) AS high_rpm_count,
+         count(*) FILTER (WHERE engine_load > 90) AS high_load_count
+  FROM h WHERE epoch_s IS NOT NULL GROUP BY 1
+)
+SELECT TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(floor(bucket_id / 60) AS BIGINT) * 3600) AS period_start,
+       count(*) AS bucket_count, sum(n) AS reading_count,
+       {_HALF_UP.format(n='sum(n)', s='sum(s)')} AS avg_health_score,
+       min({_HALF_UP.format(n='n', s='s')}) AS min_bucket_health,
+       sum(high_rpm_count) AS high_rpm_count, sum(high_load_count) AS high_load_count
+FROM b GROUP BY floor(bucket_id / 60)
+"""

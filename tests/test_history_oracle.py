@@ -40,6 +40,8 @@ CASES = {
     "vehicle_max_rpm": (hq.vehicle_max_rpm, hsql.VEHICLE_MAX_RPM_SQL),
     "vehicle_avg_load": (hq.vehicle_avg_load, hsql.VEHICLE_AVG_LOAD_SQL),
     "trip_profile": (hq.trip_profile, hsql.TRIP_PROFILE_SQL),
+    "vehicle_daily_profile": (hq.vehicle_daily_profile, hsql.VEHICLE_DAILY_PROFILE_SQL),
+    "fleet_health_trend": (hq.fleet_health_trend, hsql.FLEET_HEALTH_TREND_SQL),
 }
 
 
