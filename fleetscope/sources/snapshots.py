@@ -7,6 +7,7 @@ is never read, and a rerun writes a snapshot of its own.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 
@@ -22,10 +23,28 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+_last_stamp_ns = 0
+_stamp_lock = threading.Lock()
+
+
+def _next_stamp_ns() -> int:
+    """Wall-clock nanoseconds, strictly increasing within this process.
+
+    One clock read gives both the second and its fraction, so a name never
+    pairs one second with the next second's fraction; and a clock that steps
+    back cannot make a later snapshot sort before an earlier one.
+    """
+    global _last_stamp_ns
+    with _stamp_lock:
+        _last_stamp_ns = max(time.time_ns(), _last_stamp_ns + 1)
+        return _last_stamp_ns
+
+
 def new_snapshot(root: str) -> str:
     """A fresh snapshot folder name under ``root``; later snapshots sort after earlier ones."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{root.rstrip('/')}/{PREFIX}{stamp}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+    ns = _next_stamp_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(ns // 10**9))
+    return f"{root.rstrip('/')}/{PREFIX}{stamp}-{ns % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def mark_ready(spark: SparkSession, snapshot: str) -> None:
