@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ SEED = 42
 TILE = 8192
 #: Members of a bucket up to which whole buckets are compared side by side.
 SMALL = 64
+#: Size of the bitmap of ids.
+ID_BITS = 1 << 26
 
 
 def fingerprint(data: bytes, shingle: int) -> int:
@@ -169,11 +171,11 @@ def near_links(fingerprints: DataFrame, bits: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
-    """Return (doc_id, fp, component_id) for every row of docs.
+    """Return (doc_id, fp, component_id, root) for every row of docs.
 
     Documents link when their fingerprints differ in at most ``bits`` bits;
-    ``component_id`` is the smallest doc_id reachable over links. Equal
-    fingerprints are grouped before any comparison. Null, empty and blank texts
+    ``component_id`` is the smallest doc_id reachable over links and ``root`` the
+    smallest fingerprint. Equal fingerprints are grouped before any comparison. Null, empty and blank texts
     have fingerprint 0 and link like any other. Repeated rows each get a row. A
     group without any doc_id has a null component. Only ``doc_id`` and ``text``
     are read, so other columns may have any names.
@@ -183,32 +185,52 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, bits: int) -> DataFrame
     roots = stored(smallest_reachable(near_links(distinct, bits)), "fingerprint-roots")
     members = distinct.join(roots, distinct.fp == roots.node, "left").withColumn("root", F.coalesce("root", "fp"))
     names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = members.join(names, "root").select("fp", "component_id")
-    return prints.join(components, "fp").select("doc_id", "fp", "component_id")
+    components = members.join(names, "root").select("fp", "component_id", "root")
+    return prints.join(components, "fp").select("doc_id", "fp", "component_id", "root")
+
+
+def id_bit(column: str = "doc_id") -> Column:
+    """A place from 1 to ID_BITS for an id."""
+    return F.pmod(F.xxhash64(column), F.lit(ID_BITS)) + 1
+
+
+def may_hold(ids: DataFrame) -> Callable[[str], Column]:
+    """A test that is true for all of the ids (doc_id) and for few others.
+
+    It is a bitmap of 8 MB, whatever the number of ids.
+    """
+    bit = id_bit()
+    parts = ids.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = np.zeros(ID_BITS // 8, np.uint8)
+    for row in parts.collect():
+        part = np.frombuffer(row["bits"], np.uint8)
+        bits[(row["part"] - 1) * len(part) : row["part"] * len(part)] = part
+
+    @F.arrow_udf("boolean")
+    def test(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False) - 1
+        return pa.array((bits[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return lambda column: test(id_bit(column))
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest doc_id.
 
-    Rows that share that doc_id are one document if they are equal; otherwise the
-    first by text stays. Documents without a doc_id stay only if no member of
-    their group has one, again one per group. All columns are kept.
+    If several rows of a group have that doc_id, or none has one, the first by text
+    stays. All columns are kept.
+
+    Most documents are the only one of their group. Those are told by a small bitmap
+    of all other ids and stay where they are. Only the rest are shuffled and
+    compared with the kept ones exactly.
     """
     groups = stored(near_duplicate_groups(docs, shingle, bits), "duplicate-groups")
-    kept = stored(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies")), "kept-ids")
-    rows = docs.join(kept.where("copies = 1").select("doc_id"), "doc_id", "left_semi")
-    repeated = kept.where("copies > 1").select("doc_id")
-    if not repeated.isEmpty():
-        rows = rows.union(first_by_text(docs.join(repeated, "doc_id", "left_semi"), "doc_id"))
-    nameless = groups.where("component_id IS NULL").select(F.col("component_id").alias("doc_id"), F.col("fp").alias("_fp")).distinct()
-    if not nameless.isEmpty():
-        prints = docs.where("doc_id IS NULL").withColumn("_fp", simhash("text", shingle))
-        alone = prints.join(nameless.select("_fp"), "_fp", "left_semi")
-        rows = rows.union(first_by_text(alone, "_fp").select(*docs.columns))
-    return rows.select(*docs.columns)
-
-
-def first_by_text(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key: the smallest text, compared by hash and then in full."""
-    row = F.struct(F.xxhash64("text").alias("_order"), *(F.col(c) for c in rows.columns))
-    return rows.groupBy(F.col(key).alias("_key")).agg(F.min(row).alias("_row")).select(*(F.col(f"_row.{c}").alias(c) for c in rows.columns))
+    rows = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.min("component_id").alias("component_id"))
+    doubtful = may_hold(rows.where("doc_id IS NOT NULL AND (n > 1 OR doc_id != component_id)"))("doc_id")
+    alone = docs.where(F.col("doc_id").isNotNull() & ~doubtful)
+    chosen = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_id"), F.col("fp").alias("_fp"), "root").distinct()
+    rest = docs.where(F.col("doc_id").isNull() | doubtful).withColumn("_print", simhash("text", shingle))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("_fp"))
+    row = F.struct(F.xxhash64("text").alias("_order"), *(F.col(c) for c in docs.columns))
+    first = rest.join(chosen, same).groupBy("root").agg(F.min(row).alias("_row"))
+    return alone.union(first.select(*(F.col(f"_row.{c}").alias(c) for c in docs.columns)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetscope.llm.ranking import spread
 
 #: Longest text that a sample takes; scoring has no such limit.
-SAMPLE_CHARS = 40_000
+SAMPLE_CHARS = 20_000
 
 
 def fold(modulus: int) -> Column:
@@ -20,7 +20,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     """At most ``per_class`` texts of each label, chosen by a hash of their ids, sorted by that hash.
 
     ``labels`` has ``doc_id`` and the label; a document labelled twice counts with
-    the greatest label. Null labels, null ids and texts over 40,000 characters are
+    the greatest label. Null labels, null ids and texts over 20,000 characters are
     left out. Only the chosen ids, a bounded set, are broadcast to find the texts.
     """
     own = labels.where(f"doc_id IS NOT NULL AND {label} IS NOT NULL").groupBy("doc_id").agg(F.max(label).alias("label"))

@@ -17,8 +17,8 @@ from fleetscope.llm.samples import labelled_sample
 WINDOW, STRIDE = 24, 16
 #: Documents of each label that the network is fitted on.
 SAMPLE_PER_LABEL = 1000
-#: Words that a worker remembers, about 100 MB.
-CACHED_WORDS = 300_000
+#: Words that a worker remembers, about 70 MB.
+CACHED_WORDS = 200_000
 TOXIC, CLEAN = 1, 0
 #: Windows of each label in a training step.
 BATCH = 96
@@ -68,7 +68,8 @@ def text_windows(numbers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     local = start[:, None] + np.arange(WINDOW)
     inside = local < lengths[owner][:, None]
     begins = (np.cumsum(lengths) - lengths)[owner][:, None]
-    return np.where(inside, np.append(numbers, 0)[np.where(inside, local + begins, -1)], 0), owner, start
+    windows = np.where(inside, np.append(numbers, 0)[np.where(inside, local + begins, -1)], 0)
+    return windows.astype(np.int32), owner, start
 
 
 class ToxicityModel:
@@ -181,7 +182,7 @@ def fit_toxicity(sample: list[tuple[str, int]], seed: int = 0) -> ToxicityModel:
     chosen = np.flatnonzero((toxic[owner] == CLEAN) | (marked >= 0.5 * greatest[owner]))
     learn(chosen, 240, 0.02)
     for _ in range(2):
-        table = np.concatenate([network.gates(network.weights["features"][[BLANK]]), gate_table(network, features)[1:]])
+        table = gate_table(network, features)
         order = np.lexsort((-window_logits(network, table, windows), owner))
         hardest = order[np.searchsorted(owner[order], np.arange(len(texts)))]
         learn(np.concatenate([chosen[toxic[owner[chosen]] == CLEAN][::8], hardest]), 90, 0.01)
