@@ -22,7 +22,7 @@ def finite_or_null(col: Column | str, limit: float = MAGNITUDE_LIMIT) -> Column:
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole epoch seconds of a timestamp, rounded down; null stays null."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(1_000_000)).cast("bigint")
+    return F.unix_seconds(c)
 
 
 def bucket_of(epoch_s: Column | str, bucket_seconds: int = 60) -> Column:

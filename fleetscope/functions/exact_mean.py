@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal places kept from each value: enough for every sensor in the export.
-VALUE_SCALE = 6
-# A value below 1e14 in magnitude with six decimals fits in 20 digits.
-VALUE_TYPE = f"decimal(20,{VALUE_SCALE})"
-# Sums of many values, and sums of sums, stay in 38 digits.
+# Decimal places kept from each value. A double has at most 17 significant
+# digits, so every value of 1 or more is kept whole; smaller ones are rounded
+# at 1e-16, far below anything a rounded mean can show except at an exact tie.
+VALUE_SCALE = 16
+# A value below 1e14 in magnitude with its decimals fits in 30 digits.
+VALUE_TYPE = f"decimal(30,{VALUE_SCALE})"
+# Sums of many values, and sums of sums, have 22 digits before the point.
 SUM_TYPE = f"decimal(38,{VALUE_SCALE})"
 
 
@@ -50,7 +52,12 @@ def mean_half_up(total: Column | str, count: Column | str, places: int = 2) -> C
     s = _col(total).cast(SUM_TYPE)
     n = _col(count).cast("bigint")
     scale = 10**places
-    numerator = F.abs(s) * F.lit(2 * scale) + n.cast("decimal(20,0)")
+    # Only the whole part of 2|S| * 10^p matters. Whole and fraction are scaled
+    # apart, since their product in one piece would exceed 38 digits and round.
+    size = F.abs(s)
+    fraction = size % F.lit(1).cast("decimal(1,0)")
+    doubled = F.floor(size) * F.lit(2 * scale) + F.floor(fraction * F.lit(2 * scale))
+    numerator = doubled.cast("decimal(36,0)") + n.cast("decimal(20,0)")
     denominator = (n * F.lit(2)).cast("decimal(20,0)")
     # (a - a mod b) / b is an exact integer, so the decimal division cannot round.
     quotient = (numerator - numerator % denominator) / denominator

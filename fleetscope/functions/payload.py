@@ -25,6 +25,8 @@ NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Spark's JSON writer renders a float member in scientific form at 1e7 and
 # above; this recognises that form so it can be written back plainly.
 SCIENTIFIC_TEXT = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
+# A number with a point or an exponent.
+FRACTION_TEXT = r"^-?[0-9]+(\.[0-9]+([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)$"
 # Spark keeps the non-standard JSON literals as quoted text.
 QUOTED_SPECIAL = r'^"(NaN|Infinity|-Infinity)"$'
 
@@ -49,13 +51,30 @@ def _member_text(value: Column) -> Column:
     )
 
 
+#: A member behind the object, seen only if the text before it was exactly one object.
+CLOSING = "end of payload"
+
+
+def json_members(text: Column | str) -> Column:
+    """The top-level members of a text that is one JSON object; null for any other text.
+
+    Spark stops reading at the end of the first value, so the text is put inside
+    another object, in front of a closing member. Trailing text, a second object
+    or an extra brace keeps that member from being read.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    wrapped = F.concat(F.lit('{"o":'), c, F.lit(f',"{CLOSING}":1}}'))
+    parsed = F.from_json(wrapped, f"o map<string,string>, `{CLOSING}` int", {"allowSingleQuotes": "false"})
+    return F.when(parsed[CLOSING] == 1, parsed["o"])
+
+
 def payload_map(data: Column | str) -> Column:
     """The top-level members of the base64 JSON object as a string map.
 
     A string member maps to its text, any other value to its JSON text, a
     JSON null to null. Null when the data is not base64 of one JSON object.
     """
-    parsed = F.from_json(decoded_text(data), "map<string,string>")
+    parsed = json_members(decoded_text(data))
     return F.transform_values(parsed, lambda _k, v: _member_text(v))
 
 
@@ -69,10 +88,10 @@ def missing_fields(payload: Column | str, required: tuple[str, ...] = REQUIRED_F
 
 
 def vehicle_id_text(raw: Column, text: Column) -> Column:
-    """A JSON string id as is, a number as its digits; null for null, booleans, lists and objects.
+    """A JSON string id as is, an integer as its digits; null for null, fractions, booleans, lists and objects.
 
     ``raw`` is the member's text from the string map and ``text`` the whole
-    JSON object. In the map a boolean, list or object looks like a string
+    JSON object. In the map a fraction, boolean, list or object looks like a string
     that spells one; only for those rare texts is the object parsed again
     with a typed schema, which keeps the value only if it really has that kind.
     """
@@ -84,6 +103,7 @@ def vehicle_id_text(raw: Column, text: Column) -> Column:
         F.when(raw.isin("true", "false"), typed("boolean"))
         .when(raw.startswith("["), typed("array<string>"))
         .when(raw.startswith("{"), typed("map<string,string>"))
+        .when(raw.rlike(FRACTION_TEXT) | raw.rlike(QUOTED_SPECIAL), typed("double"))
         .otherwise(F.lit(False))
     )
     return F.when(raw.isNotNull() & ~not_text, raw)
@@ -107,10 +127,14 @@ def measure_value(raw: Column, limit: float = MAGNITUDE_LIMIT) -> Column:
 def truncated_epoch(raw: Column) -> Column:
     """Timestamp text truncated toward zero to a whole number; null unless numeric."""
     numeric = F.when(raw.rlike(NUMERIC_TEXT), F.trim(raw))
-    return F.coalesce(
-        numeric.try_cast("decimal(38,6)").try_cast("bigint"),
+    # Without an exponent the digits before the point are the answer, however many follow it.
+    whole = F.regexp_replace(numeric, r"\..*$", "")
+    plain = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
+    scaled = F.coalesce(
+        numeric.try_cast("decimal(38,18)").try_cast("bigint"),
         numeric.try_cast("double").try_cast("bigint"),
     )
+    return F.when(numeric.rlike("[eE]"), scaled).otherwise(plain)
 
 
 def seconds_from_truncated(truncated: Column) -> Column:

@@ -318,7 +318,7 @@ def window_active_vehicles(state: DataFrame, windows: Windows = DEFAULT_WINDOWS)
     )
 
 
-def bucket_active_sketches(readings: DataFrame, windows: Windows = DEFAULT_WINDOWS, lg_config_k: int = 12) -> DataFrame:
+def bucket_active_sketches(readings: DataFrame, windows: Windows = DEFAULT_WINDOWS, lg_config_k: int = 14) -> DataFrame:
     """Per bucket, a HyperLogLog sketch of the moving vehicles: small, mergeable state."""
     timed = readings.where(F.col("epoch_s").isNotNull())
     return timed.groupBy(bucket_of("epoch_s", windows.bucket_seconds).alias("bucket_id")).agg(

@@ -42,7 +42,7 @@ def _any_null(columns: tuple[str, ...]):
 def _with_text(envelopes: DataFrame) -> DataFrame:
     """Envelopes with their decoded JSON text and its members as a string map."""
     decoded = envelopes.select("seq", "partition_key", "data", "arrival_time", P.decoded_text("data").alias("text"))
-    return decoded.withColumn("payload", F.from_json(F.col("text"), "map<string,string>"))
+    return decoded.withColumn("payload", P.json_members("text"))
 
 
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:

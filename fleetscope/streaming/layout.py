@@ -34,3 +34,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The highest ``version=N`` folder of a table, also if it holds no rows; -1 without any."""
+    if not path_exists(spark, path):
+        return -1
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+    return max((int(n.removeprefix("version=")) for n in names if n.startswith("version=")), default=-1)

@@ -11,7 +11,7 @@ Three checkpointed queries share one source:
 3. **buckets** keeps per-minute state in Spark's state store with an
    event-time watermark, in update mode, so an open minute is visible after
    every micro-batch. Each micro-batch writes the buckets it changed into
-   ``version=2N``; readers take the latest version of each bucket.
+   ``version=2N``; readers take the fullest version of each bucket.
 
 Readings later than the watermark reach the archive and the rows tables but
 not the bucket state; ``repair_late_buckets`` recomputes exactly those
@@ -42,7 +42,6 @@ from fleetscope.settings import (
     StreamSettings,
     Windows,
 )
-from fleetscope.sources.envelopes import spread_for_parsing
 from fleetscope.streaming.layout import LiveLayout
 from fleetscope.streaming.repair import repair_late_buckets
 
@@ -68,7 +67,7 @@ def rows_batch_writer(layout: LiveLayout, limits: Limits, windows: Windows, rete
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = I.classify_envelopes(spread_for_parsing(batch)).persist()
+        classified = I.classify_envelopes(batch).persist()
         try:
             _write_batch(I.rejects_of(classified), layout.table("rejects"), batch_id)
             readings = I.readings_of(classified)

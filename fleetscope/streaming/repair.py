@@ -11,7 +11,7 @@ from fleetscope.operators import live_tables as LT
 from fleetscope.settings import DEFAULT_LIMITS, DEFAULT_RETENTION, DEFAULT_WINDOWS, Limits, Retention, Windows
 from fleetscope.sources.envelopes import ENVELOPE_COLUMNS
 from fleetscope.streaming import tables as T
-from fleetscope.streaming.layout import LiveLayout
+from fleetscope.streaming.layout import LiveLayout, newest_version
 
 
 def buckets_to_repair(spark: SparkSession, root: str, retention: Retention = DEFAULT_RETENTION) -> DataFrame:
@@ -46,14 +46,16 @@ def repair_late_buckets(spark: SparkSession, root: str, limits: Limits = DEFAULT
     Only the archive's arrival-date partitions that hold readings of those
     buckets are scanned: the list of those dates (one entry per calendar
     day, so always short) filters the partition column, which Spark prunes
-    while planning. The repaired rows become a new version, newer than
-    every stream update so far; other buckets are left as they were.
+    while planning. Stream updates have even version numbers; repaired rows go
+    to the odd number behind the newest one, so neither can overwrite the
+    other. Several repairs without a stream update between them share it.
     Returns the number of buckets repaired.
     """
     layout = LiveLayout(root)
     affected = buckets_to_repair(spark, root, retention).persist()
     try:
-        if affected.isEmpty():
+        repaired = affected.count()
+        if not repaired:
             return 0
         counts = spark.read.parquet(layout.table("bucket_counts"))
         dates = [
@@ -66,9 +68,10 @@ def repair_late_buckets(spark: SparkSession, root: str, limits: Limits = DEFAULT
         )
         touched = readings.join(affected, "bucket_id", "left_semi").drop("bucket_id")
         fixed = LT.bucket_state_with_expiry(touched, limits, windows).select(*T.STATE_COLUMNS)
-        version = T.bucket_versions(spark, root).agg(F.max("version")).head()[0]
-        next_version = 1 if version is None else int(version) + 1
-        fixed.write.mode("errorifexists").parquet(f"{layout.table('buckets')}/version={next_version}")
-        return spark.read.parquet(f"{layout.table('buckets')}/version={next_version}").count()
+        buckets = layout.table("buckets")
+        newest = newest_version(spark, buckets)
+        version = newest if newest % 2 else newest + 1
+        fixed.write.mode("append").parquet(f"{buckets}/version={version}")
+        return repaired
     finally:
         affected.unpersist()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.functions.exact_mean import SUM_TYPE
 from fleetscope.operators import ingest as I
 from fleetscope.operators import live_tables as LT
 from fleetscope.settings import DEFAULT_RETENTION, DEFAULT_WINDOWS, Retention, Windows
@@ -25,8 +26,8 @@ STATE_COLUMNS = (
     "last_ingest_s",
 )
 STATE_SCHEMA = (
-    "bucket_id bigint, reading_count bigint, speed_total decimal(38,6), rpm_total decimal(38,6), "
-    "load_total decimal(38,6), health_sum bigint, high_rpm_count bigint, high_load_count bigint, "
+    f"bucket_id bigint, reading_count bigint, speed_total {SUM_TYPE}, rpm_total {SUM_TYPE}, "
+    f"load_total {SUM_TYPE}, health_sum bigint, high_rpm_count bigint, high_load_count bigint, "
     "active_vehicle_ids array<string>, last_ingest_s bigint"
 )
 
@@ -102,10 +103,14 @@ def bucket_state_rows(spark: SparkSession, root: str, upto_version: int | None =
 
 
 def latest_bucket_state(spark: SparkSession, root: str, upto_version: int | None = None) -> DataFrame:
-    """Each bucket's state from its newest version (a stream update, a repair or the compacted base)."""
+    """Each bucket's fullest state, the newest of equally full ones.
+
+    A stream update, a repair or the compacted base may hold it. A stream update
+    counts no readings behind its watermark, so it never hides a fuller repair.
+    """
     versions = bucket_state_rows(spark, root, upto_version)
     rest = [c for c in STATE_COLUMNS if c != "bucket_id"]
-    latest = versions.groupBy("bucket_id").agg(F.max_by(F.struct(*rest), F.col("version")).alias("s"))
+    latest = versions.groupBy("bucket_id").agg(F.max_by(F.struct(*rest), F.struct("reading_count", "version")).alias("s"))
     return latest.select("bucket_id", *[F.col(f"s.{c}").alias(c) for c in rest])
 
 
