@@ -18,8 +18,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     model = quality.quality_model(docs, table(spark, folder, "labels"))
-    _, kept = quality.verdict("_judged", model)
-    return docs.withColumn("_judged", quality.quality(model)).where(kept).select(*docs.columns)
+    _, kept = quality.verdict(quality.quality(model), model)
+    return docs.where(kept)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

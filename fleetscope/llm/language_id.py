@@ -85,6 +85,8 @@ def fit_language_model(sample: list[tuple[str, str]], documents: np.ndarray, tot
     known too. Every fifth text is kept back for the temperature.
     """
     languages = sorted({language for _, language in sample})
+    if not languages:
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)
     rarity = np.log((1 + total) / (1 + documents)) + 1
     known = {language: i for i, language in enumerate(languages)}
     pieces = [

@@ -229,8 +229,9 @@ def without_near_duplicates(docs: DataFrame, shingle: int, bits: int) -> DataFra
     doubtful = may_hold(rows.where("doc_id IS NOT NULL AND (n > 1 OR doc_id != component_id)"))("doc_id")
     alone = docs.where(F.col("doc_id").isNotNull() & ~doubtful)
     chosen = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_id"), F.col("fp").alias("_fp"), "root").distinct()
-    rest = docs.where(F.col("doc_id").isNull() | doubtful).withColumn("_print", simhash("text", shingle))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("_fp"))
-    row = F.struct(F.xxhash64("text").alias("_order"), *(F.col(c) for c in docs.columns))
-    first = rest.join(chosen, same).groupBy("root").agg(F.min(row).alias("_row"))
-    return alone.union(first.select(*(F.col(f"_row.{c}").alias(c) for c in docs.columns)))
+    whole = F.struct(*docs.columns).alias("doc")  # keeps the documents' columns apart from the ones joined
+    rest = docs.where(F.col("doc_id").isNull() | doubtful).select(whole, simhash("text", shingle).alias("print"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_fp"))
+    row = F.struct(F.xxhash64("doc.text").alias("order"), "doc")
+    first = rest.join(chosen, same).groupBy("root").agg(F.min(row).alias("row"))
+    return alone.union(first.select("row.doc.*"))

@@ -28,24 +28,15 @@ def interleaved_shards(
     Input columns named ``shard`` or ``slot`` are replaced. Pass only the columns
     that are needed: all of them are shuffled.
     """
-    rows = rows.drop("shard", "slot")
-    names = rows.columns
-    order = stored(
-        rows.withColumns(
-            {"_stratum": F.xxhash64(F.col(stratum)), "_order": spread(key, seed=seed)}
-        ),
-        "shard-order",
-    )
-    within = ranked(order, ["_stratum"], "_order", names)
+    row = F.struct(*rows.drop("shard", "slot").columns).alias("row")
+    order = stored(rows.select(row, F.xxhash64(stratum).alias("stratum"), spread(key, seed=seed).alias("order")), "shard-order")
+    within = ranked(order, ["stratum"], "order", ["row"])
     fraction = (F.col("_rank") + 0.5) / F.col("_total")
-    line = stored(
-        within.select(*names, "_stratum", (fraction * F.lit(float(2**63 - 1024))).cast("long").alias("_order")),
-        "shard-line",
-    )
-    whole = ranked(line, [], "_order", ["_stratum", *names])
+    place = (fraction * F.lit(float(2**63 - 1024))).cast("long").alias("order")
+    whole = ranked(stored(within.select("row", "stratum", place), "shard-line"), [], "order", ["stratum", "row"])
     shards = whole.withColumn("shard", F.expr(f"_rank * {n_shards} div _total"))
     return shards.select(
-        *names,
+        "row.*",
         F.col("shard").cast("int").alias("shard"),
         F.expr(f"_rank - (shard * _total + {n_shards - 1}) div {n_shards}").alias("slot"),
     )

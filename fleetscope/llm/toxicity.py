@@ -115,7 +115,9 @@ class ToxicityModel:
         return best
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return sigmoid(self.scale * self.logits(texts) + self.shift)
+        logits = self.logits(texts)
+        worded = np.isfinite(logits)
+        return np.where(worded, sigmoid(self.scale * np.where(worded, logits, 0) + self.shift), 0.0)
 
 
 def gate_table(network: Network, features: WordFeatures) -> np.ndarray:
