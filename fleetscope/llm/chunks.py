@@ -30,10 +30,14 @@ def slices(sizes: Iterable[int], limit: int = CHUNK_BYTES) -> Iterator[tuple[int
 
 
 def text_chunks(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The texts of one Arrow column as lists of bytes, a bounded piece at a time."""
+    """The texts of one Arrow column as lists of bytes, a bounded piece at a time.
+
+    Memory of earlier batches is given back, since a worker lives on after its task.
+    """
     if len(texts):
         for first, end in slices(pc.binary_length(texts).to_pylist()):
             yield texts.slice(first, end - first).to_pylist()
+    pa.default_memory_pool().release_unused()
 
 
 def partial_rows(rows: DataFrame, start: Callable[[], object], schema: str) -> DataFrame:

@@ -8,8 +8,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Bound of each of a worker's two caches, about 100 MB in all.
-CACHED_WORDS = 400_000
+#: Bound of each of a worker's two caches, about 70 MB in all.
+CACHED_WORDS = 200_000
 #: Marks that never join with letters when they follow them directly.
 MARKS = ".,!?;:%&*$#|"
 
