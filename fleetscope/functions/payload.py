@@ -65,7 +65,8 @@ def json_members(text: Column | str) -> Column:
     c = F.col(text) if isinstance(text, str) else text
     wrapped = F.concat(F.lit('{"o":'), c, F.lit(f',"{CLOSING}":1}}'))
     parsed = F.from_json(wrapped, f"o map<string,string>, `{CLOSING}` int", {"allowSingleQuotes": "false"})
-    return F.when(parsed[CLOSING] == 1, parsed["o"])
+    # A lambda over one element names the parsed value, so that it is computed once.
+    return F.transform(F.array(parsed), lambda p: F.when(p[CLOSING] == 1, p["o"]))[0]
 
 
 def payload_map(data: Column | str) -> Column:
