@@ -46,6 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
                             out[name].append(value)
                 types = {"ids": pa.binary()}
                 yield pa.RecordBatch.from_pydict({k: pa.array(v, types.get(k, pa.int64())) for k, v in out.items()})
+        words.forget()
 
     return docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).mapInArrow(cut, PIECES)
 

@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with each distinct word tokenized once per worker."""
+"""Token ids of whole texts, with each distinct word tokenized once per task."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Bound of each of a worker's two caches, about 70 MB in all.
+#: Bound of each of a task's two caches, about 70 MB in all.
 CACHED_WORDS = 200_000
 #: Marks that never join with letters when they follow them directly.
 MARKS = ".,!?;:%&*$#|"
@@ -29,6 +29,10 @@ class WordTokens:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Empty both caches, so that an idle worker holds the tokenizer only."""
         self.words: dict[str, bytes] = {"": b""}
         self.parts: dict[str, bytes] = {"": b""}
 
@@ -88,5 +92,5 @@ def plain(word: str) -> bool:
 
 @lru_cache(maxsize=1)
 def word_tokens(path: str) -> WordTokens:
-    """The worker's own instance, so that later tasks find the words of earlier ones."""
+    """The worker's own instance, so that each tokenizer file is read once."""
     return WordTokens(path)
