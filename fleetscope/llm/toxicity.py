@@ -17,8 +17,8 @@ from fleetscope.llm.samples import labelled_sample
 WINDOW, STRIDE = 24, 16
 #: Documents of each label that the network is fitted on.
 SAMPLE_PER_LABEL = 1000
-#: Words that a worker remembers, about 70 MB.
-CACHED_WORDS = 200_000
+#: Words that a worker remembers. With those of one more chunk they take about 40 MB.
+CACHED_WORDS = 80_000
 TOXIC, CLEAN = 1, 0
 #: Windows of each label in a training step.
 BATCH = 96
