@@ -218,8 +218,15 @@ def nest_top_speeds(top: DataFrame) -> DataFrame:
     )
 
 
-def _windows_of(state: DataFrame, windows: Windows) -> DataFrame:
-    """Each bucket state repeated under the ``rolling_buckets`` windows that contain it."""
+def _windows_of(state: DataFrame, windows: Windows, wanted: DataFrame | None = None) -> DataFrame:
+    """Each bucket state repeated under the ``rolling_buckets`` windows that contain it.
+
+    With ``wanted`` (a ``window_end_bucket`` column, repeats allowed) only those windows are built.
+    """
+    if wanted is not None:
+        ends = wanted.select("window_end_bucket").distinct()
+        first = F.col("window_end_bucket") - F.lit(windows.rolling_buckets - 1)
+        return ends.withColumn("bucket_id", F.explode(F.sequence(first, "window_end_bucket"))).join(state, "bucket_id")
     span = f"{windows.rolling_buckets * windows.bucket_seconds} seconds"
     step = f"{windows.bucket_seconds} seconds"
     framed = state.withColumn("window", F.window(bucket_start("bucket_id", windows), span, step))
@@ -249,19 +256,20 @@ def fastest_distinct_vehicles(entries: Column, k: int) -> Column:
     )
 
 
-def _exploded_windows(state: DataFrame, windows: Windows) -> DataFrame:
+def _exploded_windows(state: DataFrame, windows: Windows, wanted: DataFrame | None = None) -> DataFrame:
     """Bucket states placed in their windows, one row per moving vehicle (one row if none).
 
     Each bucket's totals ride on its first row only (``carrier``), so one
     aggregation can add totals and count distinct vehicles in a single pass.
     """
-    framed = _windows_of(state, windows)
+    framed = _windows_of(state, windows, wanted)
     return framed.select(
         "*", F.posexplode_outer("active_vehicle_ids").alias("position", "vehicle_id")
     ).withColumn("carrier", F.coalesce(F.col("position") == 0, F.lit(True)))
 
 
-def rolling_metrics(state: DataFrame, windows: Windows = DEFAULT_WINDOWS, top_vehicles: bool = False) -> DataFrame:
+def rolling_metrics(state: DataFrame, windows: Windows = DEFAULT_WINDOWS, top_vehicles: bool = False,
+                    wanted: DataFrame | None = None) -> DataFrame:
     """Five-minute windows sliding by one bucket, rolled up from bucket state.
 
     The window ending at bucket b covers b-4..b; there is one row per b whose
@@ -270,9 +278,10 @@ def rolling_metrics(state: DataFrame, windows: Windows = DEFAULT_WINDOWS, top_ve
     per window, in the same aggregation as the totals. With ``top_vehicles``
     (and a ``top_speeds`` column in the state, as the stored bucket table
     has) each window also gets its five fastest distinct vehicles, from at
-    most five stored entries per bucket.
+    most five stored entries per bucket. ``wanted`` limits the work to the
+    windows named in its ``window_end_bucket`` column.
     """
-    rows = _exploded_windows(state, windows)
+    rows = _exploded_windows(state, windows, wanted)
 
     def carried(column: str) -> Column:
         return F.when(F.col("carrier"), F.col(column))

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.functions.cleaning import bucket_of, epoch_seconds
 from fleetscope.functions.exact_mean import mean_half_up, merge_sum
 from fleetscope.operators import buckets as B
+from fleetscope.operators import leaderboards as L
 from fleetscope.settings import DEFAULT_WINDOWS, Windows
 
 TOP_VEHICLE_ENTRY = B.TOP_VEHICLE_ENTRY
@@ -161,12 +163,49 @@ def rolling_vs_historical(rolling: DataFrame, fleet: DataFrame) -> DataFrame:
     )
 
 
+def requested_route(path: Column) -> Column:
+    """The path before any query string."""
+    return F.split(path, r"\?", 2)[0]
+
+
+def live_page_answers(requests: DataFrame, bucket_table: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Each live-page request with the summary of the window that ends at its own minute.
+
+    All eight fields are always there: 0 and an empty list for a window without
+    readings. Only windows that were asked for are computed, once each.
+    """
+    minute = bucket_of(epoch_seconds("requested_at"), windows.bucket_seconds)
+    asked = requests.where(requested_route(F.col("path")) == "/api/live").select(
+        "request_id", minute.alias("window_end_bucket")
+    )
+    found = B.rolling_metrics(bucket_table, windows, top_vehicles=True, wanted=asked)
+    numbers = [F.coalesce(c, F.lit(0).cast(found.schema[c].dataType)).alias(c) for c in LIVE_SUMMARY_COLUMNS[:-1]]
+    top = F.coalesce("top_vehicles", F.array().cast(f"array<{TOP_VEHICLE_ENTRY}>")).alias("top_vehicles")
+    return asked.join(found, "window_end_bucket", "left").select("request_id", *numbers, top)
+
+
+def batch_page_answers(requests: DataFrame, serving: DataFrame, list_path: str, k: int = 5) -> DataFrame:
+    """Each history-page request with the stored serving list's path and size, and the fastest vehicles.
+
+    The list itself can hold the whole fleet, so answers refer to ``list_path``,
+    where ``serving`` is stored, and never carry a copy of it.
+    """
+    entry = F.struct("rank", F.struct(*serving.columns).alias("row"))
+    top = L.top_k(serving, "avg_speed", k).agg(F.array_sort(F.collect_list(entry)).alias("top"))
+    return requests.where(requested_route(F.col("path")) == "/api/batch").select(
+        "request_id",
+        F.lit(list_path).alias("vehicle_list"),
+        serving.agg(F.count(F.lit(1))).scalar().alias("vehicle_count"),
+        top.select(F.transform("top", lambda e: e["row"])).scalar().alias("top_vehicles"),
+    )
+
+
 VEHICLE_PATH = r"^/api/vehicle/([^/]+)$"
 
 
 def requested_vehicle(path: Column) -> Column:
     """The id of a vehicle-page path (before any query string), percent-decoded; else null."""
-    route = F.split(path, r"\?", 2)[0]
+    route = requested_route(path)
     raw = F.regexp_extract(route, VEHICLE_PATH, 1)
     # A literal '+' stays a '+': only percent escapes are decoded.
     decoded = F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))

@@ -7,7 +7,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import scoring as S
@@ -122,3 +122,35 @@ def alert_episodes(readings: DataFrame, gap_s: int = 300, limits: Limits = DEFAU
         F.max("peak_value").alias("peak_value"),
     )
     return interior.unionByName(stitched.select(*columns))
+
+
+def map_cell(degrees: str) -> Column:
+    """floor(degrees * 100) on the value's shortest decimal form, so 50.07 lies in 5007.
+
+    Values below 1e-30 in magnitude vanish as decimals; a negative one still lies in -1.
+    """
+    cell = F.floor(F.col(degrees).cast("decimal(38,34)") * F.lit(100)).cast("bigint")
+    return F.when(F.col(degrees) < 0, F.least(cell, F.lit(-1).cast("bigint"))).otherwise(cell)
+
+
+def speeding_hotspots(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Map cells of a hundredth of a degree where vehicles speed.
+
+    Per cell with an overspeed reading: its readings, the overspeed ones, their
+    exact share in percent and the distinct vehicles among them. Readings
+    without speed or a valid position are left out.
+    """
+    placed = readings.where("speed IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+    cells = placed.groupBy(map_cell("latitude").alias("lat_cell"), map_cell("longitude").alias("lon_cell")).agg(
+        F.count(F.lit(1)).alias("reading_count"),
+        F.count_if(S.is_overspeed(limits)).alias("overspeed_events"),
+        F.count_distinct(F.when(S.is_overspeed(limits), F.col("vehicle_id"))).alias("vehicle_count"),
+    )
+    return cells.where("overspeed_events > 0").select(
+        "lat_cell",
+        "lon_cell",
+        "reading_count",
+        "overspeed_events",
+        mean_half_up(F.col("overspeed_events") * F.lit(100), "reading_count").alias("overspeed_pct"),
+        "vehicle_count",
+    )

@@ -1,8 +1,8 @@
 """Answer the dashboard's request log from the stored tables, one response per request.
 
 Routes: ``/api/live`` gets the rolling summary of the five-minute window
-ending at the request's minute; ``/api/batch`` the serving table's size and
-five fastest vehicles; ``/api/alerts`` the twenty newest alerts;
+ending at the request's minute; ``/api/batch`` where the serving table is
+stored, its size and five fastest vehicles; ``/api/alerts`` the twenty newest alerts;
 ``/api/vehicle/<id>`` that vehicle's stats or not found; anything else is
 not found. Each answer is a join on a key (window end bucket, vehicle id) or
 a one-row scalar subquery, never a per-request scan.
@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.operators import buckets as B
-from fleetscope.operators import leaderboards as L
 from fleetscope.operators import serving as SV
 from fleetscope.settings import DEFAULT_WINDOWS, Windows
 
@@ -22,7 +20,7 @@ RESPONSE_COLUMNS = ("request_id", "requested_at", "method", "path", "route", "st
 
 
 def route_of(path: Column) -> Column:
-    base = F.split(path, r"\?", 2)[0]
+    base = SV.requested_route(path)
     return (
         F.when(base == "/api/live", F.lit("live"))
         .when(base == "/api/batch", F.lit("batch"))
@@ -33,62 +31,29 @@ def route_of(path: Column) -> Column:
 
 
 def answer_requests(requests: DataFrame, bucket_table: DataFrame, alerts: DataFrame, serving: DataFrame,
-                    stats: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """Every request with its route, HTTP status and JSON response text."""
-    routed = requests.select(
+                    serving_list: str, stats: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Every request with its route, HTTP status and JSON response text.
+
+    ``serving_list`` is where ``serving`` is stored; history pages refer to it.
+    """
+    live = SV.live_page_answers(requests, bucket_table, windows)
+    batch = SV.batch_page_answers(requests, serving, serving_list, windows.top_n)
+    vehicles = SV.vehicle_lookup(requests, stats).where("found").drop("found")
+    newest = SV.recent_alerts(alerts, windows.recent_alerts)
+    entries = F.array_sort(F.collect_list(F.struct("rank", "vehicle_id", "epoch_s", "alert")))
+    alert_response = newest.agg(F.to_json(entries).alias("response")).scalar()
+    alert_pages = requests.where(route_of(F.col("path")) == "alerts").select("request_id", alert_response.alias("response"))
+    # Each kind of page is answered on its own key; the answers then meet their requests by id.
+    answers = alert_pages
+    for page in (live, batch, vehicles):
+        fields = F.struct(*(c for c in page.columns if c != "request_id"))
+        answers = answers.union(page.select("request_id", F.to_json(fields)))
+    return requests.join(answers, "request_id", "left").select(
         "request_id",
         "requested_at",
         "method",
         "path",
         route_of(F.col("path")).alias("route"),
-        (F.unix_seconds("requested_at") / F.lit(windows.bucket_seconds)).cast("bigint").alias("window_end_bucket"),
-        SV.requested_vehicle(F.col("path")).alias("vehicle_id"),
-    )
-    rolling = B.rolling_metrics(bucket_table, windows, top_vehicles=True)
-    live = rolling.select(
-        "window_end_bucket",
-        F.to_json(
-            F.struct(
-                "avg_speed", "avg_rpm", "avg_engine_load", "fleet_health", "active_vehicles",
-                "high_rpm_count", "high_load_count", "top_vehicles",
-            )
-        ).alias("live_response"),
-    )
-    vehicles = stats.select(
-        "vehicle_id",
-        F.to_json(F.struct("vehicle_id", "avg_speed", "max_speed", "avg_rpm", "max_rpm")).alias("vehicle_response"),
-    )
-    batch_response = (
-        L.top_k(serving, "avg_speed")
-        .agg(F.to_json(F.array_sort(F.collect_list(F.struct("rank", "vehicle_id", "avg_speed")))).alias("r"))
-        .select("r")
-        .scalar()
-    )
-    serving_size = serving.agg(F.count(F.lit(1))).scalar()
-    alert_response = (
-        SV.recent_alerts(alerts, windows.recent_alerts)
-        .agg(F.to_json(F.array_sort(F.collect_list(F.struct("rank", "vehicle_id", "epoch_s", "alert")))).alias("r"))
-        .select("r")
-        .scalar()
-    )
-    empty_live = F.to_json(F.struct(F.lit(0.0).alias("avg_speed"), F.lit(0).alias("active_vehicles"),
-                                    F.array().alias("top_vehicles")))
-    answered = routed.join(live, "window_end_bucket", "left").join(vehicles, "vehicle_id", "left")
-    response = (
-        F.when(F.col("route") == "live", F.coalesce("live_response", empty_live))
-        .when(F.col("route") == "batch",
-              F.concat(F.lit('{"vehicles":'), serving_size.cast("string"), F.lit(',"top_vehicles":'),
-                       F.coalesce(batch_response, F.lit("[]")), F.lit("}")))
-        .when(F.col("route") == "alerts", F.coalesce(alert_response, F.lit("[]")))
-        .when(F.col("route") == "vehicle", F.col("vehicle_response"))
-    )
-    status = F.when(response.isNull(), F.lit(404)).otherwise(F.lit(200))
-    return answered.select(
-        "request_id",
-        "requested_at",
-        "method",
-        "path",
-        "route",
-        status.alias("status"),
-        F.coalesce(response, F.lit('{"error":"not found"}')).alias("response"),
+        F.when(F.col("response").isNull(), F.lit(404)).otherwise(F.lit(200)).alias("status"),
+        F.coalesce("response", F.lit('{"error":"not found"}')).alias("response"),
     )

@@ -195,3 +195,7 @@ def vehicle_daily_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fleet_health_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly fleet health over the export, rolled up from its per-minute bucket state."""
     return B.health_trend(B.bucket_state(_readings(spark, tables_dir)))
+
+
+def speeding_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VR.speeding_hotspots(_readings(spark, tables_dir))

@@ -249,3 +249,19 @@ SELECT TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(floor(bucket_id / 60) A
        sum(high_rpm_count) AS high_rpm_count, sum(high_load_count) AS high_load_count
 FROM b GROUP BY floor(bucket_id / 60)
 """
+
+SPEEDING_HOTSPOTS_SQL = f"""
+WITH h AS ({HISTORY_SCAN_SQL}),
+c AS (
+  SELECT CAST(floor(CAST(CAST(latitude AS VARCHAR) AS DECIMAL(38,20)) * 100) AS BIGINT) AS lat_cell,
+         CAST(floor(CAST(CAST(longitude AS VARCHAR) AS DECIMAL(38,20)) * 100) AS BIGINT) AS lon_cell,
+         count(*) AS reading_count, count(*) FILTER (WHERE speed > 120) AS overspeed_events,
+         count(DISTINCT vehicle_id) FILTER (WHERE speed > 120) AS vehicle_count
+  FROM h WHERE speed IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  GROUP BY 1, 2
+)
+SELECT lat_cell, lon_cell, reading_count, overspeed_events,
+       CAST((2 * overspeed_events * 10000 + reading_count) // (2 * reading_count) AS DOUBLE) / 100 AS overspeed_pct,
+       vehicle_count
+FROM c WHERE overspeed_events > 0
+"""

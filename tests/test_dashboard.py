@@ -3,7 +3,9 @@
 import json
 
 from fleetscope.operators import live_tables as LT
+from fleetscope.operators import serving as SV
 from fleetscope.plans.dashboard_job import answer_requests
+from fleetscope.plans.history_job import SERVING_SCHEMA
 from tests.test_buckets import readings
 
 
@@ -25,7 +27,7 @@ def test_routes(spark):
          (7, at, "GET", "/api/vehicle/"), (8, at, "GET", "/health"), (9, 1, "GET", "/api/live")],
         "request_id bigint, at bigint, method string, path string",
     ).selectExpr("request_id", "timestamp_seconds(at) AS requested_at", "method", "path")
-    got = {r.request_id: r for r in answer_requests(requests, table, alerts, serving, stats).collect()}
+    got = {r.request_id: r for r in answer_requests(requests, table, alerts, serving, "lists/1", stats).collect()}
     assert [got[i].route for i in range(1, 10)] == [
         "live", "batch", "alerts", "vehicle", "vehicle", "vehicle", "not_found", "not_found", "live"]
     assert [got[i].status for i in range(1, 10)] == [200, 200, 200, 200, 200, 404, 404, 404, 200]
@@ -33,8 +35,28 @@ def test_routes(spark):
     assert (live["avg_speed"], live["active_vehicles"]) == (71.88, 5)
     assert [v["vehicle_id"] for v in live["top_vehicles"]] == ["A", "B", "D", "E"]
     batch = json.loads(got[2].response)
-    assert batch["vehicles"] == 2 and [v["vehicle_id"] for v in batch["top_vehicles"]] == ["A", "B"]
+    assert (batch["vehicle_list"], batch["vehicle_count"]) == ("lists/1", 2)
+    assert [v["vehicle_id"] for v in batch["top_vehicles"]] == ["A", "B"]
     newest = json.loads(got[3].response)
     assert newest[0]["rank"] == 1 and len(newest) == alerts.count()
     assert json.loads(got[5].response)["vehicle_id"] == "A B"
-    assert json.loads(got[9].response)["active_vehicles"] == 0
+    assert json.loads(got[9].response) == {
+        "avg_speed": 0.0, "avg_rpm": 0.0, "avg_engine_load": 0.0, "fleet_health": 0.0, "active_vehicles": 0,
+        "high_rpm_count": 0, "high_load_count": 0, "top_vehicles": []}
+
+
+def test_live_pages_equal_the_summary_of_their_minute(spark):
+    table = LT.bucket_table(readings(spark))
+    first = 28401120
+    requests = spark.range(first, first + 12).selectExpr(
+        "id AS request_id", "timestamp_seconds(id * 60 + 59) AS requested_at", "'/api/live' AS path")
+    got = {r.request_id: r for r in SV.live_page_answers(requests, table).collect()}
+    assert len(got) == 12
+    for minute in range(first, first + 12):
+        assert tuple(got[minute])[1:] == tuple(SV.live_summary(table, minute * 60).head())
+
+
+def test_history_pages_without_vehicles(spark):
+    requests = spark.createDataFrame([(1, "/api/batch?x"), (2, "/API/batch")], "request_id bigint, path string")
+    rows = SV.batch_page_answers(requests, spark.createDataFrame([], SERVING_SCHEMA), "lists/2").collect()
+    assert [tuple(r) for r in rows] == [(1, "lists/2", 0, [])]

@@ -41,6 +41,7 @@ CASES = {
     "vehicle_avg_load": (hq.vehicle_avg_load, hsql.VEHICLE_AVG_LOAD_SQL),
     "trip_profile": (hq.trip_profile, hsql.TRIP_PROFILE_SQL),
     "vehicle_daily_profile": (hq.vehicle_daily_profile, hsql.VEHICLE_DAILY_PROFILE_SQL),
+    "speeding_hotspots": (hq.speeding_hotspots, hsql.SPEEDING_HOTSPOTS_SQL),
     "fleet_health_trend": (hq.fleet_health_trend, hsql.FLEET_HEALTH_TREND_SQL),
 }
 
