@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def utf8(column: str | Column) -> Column:
@@ -29,15 +30,20 @@ def slices(sizes: Iterable[int], limit: int = CHUNK_BYTES) -> Iterator[tuple[int
     yield first, end + 1
 
 
-def text_chunks(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The texts of one Arrow column as lists of bytes, a bounded piece at a time.
+def give_back_memory() -> None:
+    """Return freed memory to the system, since a worker lives on after its task and counts against its executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
 
-    Memory of earlier batches is given back, since a worker lives on after its task.
-    """
+
+def text_chunks(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts of one Arrow column as lists of bytes, a bounded piece at a time."""
     if len(texts):
         for first, end in slices(pc.binary_length(texts).to_pylist()):
             yield texts.slice(first, end - first).to_pylist()
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
 
 
 def partial_rows(rows: DataFrame, start: Callable[[], object], schema: str) -> DataFrame:

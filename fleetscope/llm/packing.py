@@ -10,10 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.chunks import slices, utf8
+from fleetscope.llm.chunks import give_back_memory, slices, utf8
 from fleetscope.llm.ranking import ranked, spread
 from fleetscope.llm.store import stored
-from fleetscope.llm.tokens import word_tokens
+from fleetscope.llm.tokens import WordTokens
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 RUNS = "length long, first long, last long, sequence long, copies long, offset long"
@@ -30,7 +30,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     end, step = end_id.to_bytes(4, "little"), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_tokens(tokenizer)
+        words = WordTokens(tokenizer)
         for batch in batches:
             texts = batch.column(1)
             if not len(texts):
@@ -46,7 +46,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
                             out[name].append(value)
                 types = {"ids": pa.binary()}
                 yield pa.RecordBatch.from_pydict({k: pa.array(v, types.get(k, pa.int64())) for k, v in out.items()})
-        words.forget()
+        del words
+        give_back_memory()
 
     return docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).mapInArrow(cut, PIECES)
 

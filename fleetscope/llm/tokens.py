@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -29,10 +28,6 @@ class WordTokens:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.forget()
-
-    def forget(self) -> None:
-        """Empty both caches, so that an idle worker holds the tokenizer only."""
         self.words: dict[str, bytes] = {"": b""}
         self.parts: dict[str, bytes] = {"": b""}
 
@@ -88,9 +83,3 @@ def plain(word: str) -> bool:
     return word.isalpha() and (
         word.isascii() or unicodedata.is_normalized("NFC", word) and word.lower().isalpha()
     )
-
-
-@lru_cache(maxsize=1)
-def word_tokens(path: str) -> WordTokens:
-    """The worker's own instance, so that each tokenizer file is read once."""
-    return WordTokens(path)
