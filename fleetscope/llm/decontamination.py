@@ -22,6 +22,8 @@ SHARE, ENOUGH_WORDS = 0.5, 25
 #: Words of items searched in one pass over the documents, about 50 MB with their seeds.
 BLOCK_WORDS = 500_000
 PAIRS_AT_ONCE = 512
+#: Starts of an item part up to this far behind the first one belong to one passage.
+NEAR_WORDS = PART_WORDS // 8
 
 #: Letters to lower case, everything else in ASCII but digits to blanks.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -110,13 +112,23 @@ class SeedDocuments(Totals):
 
 
 def passages(items: Items, numbers: np.ndarray) -> list[tuple[int, int]]:
-    """(part, start) of the passages of a text that seeds point to; nearby starts of one part are joined."""
+    """(part, start) of the passages of a text that seeds point to.
+
+    Starts of one part are joined while they lie near the first one, so that the
+    words aligned from there on hold a copy at any of them.
+    """
     at, seeds = items.hits(numbers)
     pairs = np.unique(np.stack([items.owner[seeds], at - items.place[seeds]], axis=1), axis=0)
-    if not len(pairs):
-        return []
-    apart = (np.diff(pairs[:, 0]) != 0) | (np.diff(pairs[:, 1]) > PART_WORDS // 8)
-    return [tuple(pair) for pair in pairs[np.append(True, apart)].tolist()]
+    found: list[tuple[int, int]] = []
+    for part, start in pairs.tolist():
+        if not found or found[-1][0] != part or start - found[-1][1] > NEAR_WORDS:
+            found.append((part, start))
+    return found
+
+
+def slack(words: int) -> int:
+    """Words aligned on either side of a passage, for later starts and added words."""
+    return NEAR_WORDS + words // 4
 
 
 def text_leaks(items: Items, texts: list[bytes]) -> list[list[dict]]:
@@ -127,11 +139,11 @@ def text_leaks(items: Items, texts: list[bytes]) -> list[list[dict]]:
     best: list[dict[int, dict]] = [{} for _ in texts]
     for first in range(0, len(found), PAIRS_AT_ONCE):
         block = found[first : first + PAIRS_AT_ONCE]
-        length = max(len(items.parts[part]) for _, part, _ in block)
-        slack = PART_WORDS // 8 + length // 4
-        sides = np.zeros((len(block), length), np.int64), np.zeros((len(block), length + 2 * slack), np.int64)
+        longest = max(len(items.parts[part]) for _, part, _ in block)
+        sides = np.zeros((len(block), longest), np.int64), np.zeros((len(block), longest + 2 * slack(longest)), np.int64)
         for i, (doc, part, start) in enumerate(block):
-            own = numbers[doc][max(0, start - slack) : max(0, start + length + slack)]
+            length = len(items.parts[part])
+            own = numbers[doc][max(0, start - slack(length)) : max(0, start + length + slack(length))]
             sides[0][i, : len(items.parts[part])], sides[1][i, : len(own)] = items.parts[part], own
         for (doc, part, start), score in zip(block, local_scores(*sides) / MATCH, strict=True):
             words = len(items.parts[part])

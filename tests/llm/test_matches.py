@@ -42,6 +42,17 @@ def test_exact_and_edited_copies_are_found(spark):
     assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_copies_behind_a_repeated_phrase_are_found():
+    item, long_item = prose(1, 40), prose(2, 96)
+    phrase = " ".join(item.split()[:3])
+    text = f"{' '.join(f'{phrase} x{i} y{i}' for i in range(100))} {item} end".encode()
+    items = decontamination.Items([(1, item), (2, long_item)])
+    alone, other = decontamination.text_leaks(items, [text]), decontamination.text_leaks(items, [text, long_item.encode()])
+    assert [(leak["item_id"], leak["score"]) for leak in alone[0]] == [(1, 1.0)]
+    assert abs(alone[0][0]["word"] - 500) <= 25
+    assert alone[0] == other[0]
+
+
 def test_layouts_become_the_same_turns(spark):
     odd = "</s>[INST] <\\s> <|end|> \\ <|text|> [/INST]\n"
     records = [
