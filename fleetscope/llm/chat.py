@@ -45,14 +45,34 @@ def exchange(user: str, assistant: str, *, system: bool = False, context: str |
     return turns
 
 
+def bare(text: Column) -> Column:
+    """A text without blanks around it; empty for null."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"^\s+|\s+$", "")
+
+
 def listed(field: str) -> Callable[[Column], Column]:
-    """Turns of a record that lists its messages, with other tools' role names translated."""
+    """Turns of a record that lists its messages, with other tools' role names translated.
+
+    A system text or prompt beside the list becomes a turn at the start, unless it
+    is empty or the list says it too.
+    """
     role, text = LISTS[field]
 
     def turns(record: Column) -> Column:
         names = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
         said = lambda message: turn(F.coalesce(names[message[role]], message[role]), message[text])
-        return F.transform(record[field], said)
+        own = F.transform(record[field], said)
+
+        def beside(name: str, by: str) -> Column:
+            given = bare(record[name])
+            known = F.exists(own, lambda t: (t["role"] == by) & (bare(t["text"]) == given))
+            return F.when((given == "") | known, F.slice(own, 1, 0)).otherwise(F.array(turn(F.lit(by), record[name])))
+
+        opening = F.when(F.get(own, F.lit(0))["role"] == "system", 1).otherwise(0)
+        rest = F.slice(own, opening + 1, F.size(own))
+        return F.when(F.size(own) == 0, own).otherwise(
+            F.concat(beside("system", "system"), F.slice(own, 1, opening), beside("prompt", "user"), rest)
+        )
 
     return turns
 
@@ -88,7 +108,12 @@ LAYOUTS = _layouts()
 
 
 def field_paths(record: str) -> Column:
-    """The known nested field paths of a JSON record, sorted; a list contributes the fields of all its elements."""
+    """The known nested field paths of a JSON record that tell its layout, sorted.
+
+    A list contributes the fields of all its elements. If it has messages, they are
+    the conversation, and fields beside it tell nothing about the layout. A list
+    without messages tells nothing beside other fields.
+    """
     none = F.array().cast("array<string>")
     paths = [F.coalesce(F.json_object_keys(record), none)]
     for field in LISTS:
@@ -97,7 +122,10 @@ def field_paths(record: str) -> Column:
         names = F.split(F.concat(F.lit(f"{field}[]."), F.array_join(keys, f"\n{field}[].")), "\n")
         paths.append(F.coalesce(names, none))
     known = [*SINGLE, *LISTS, *(f"{field}[].{key}" for field, keys in LISTS.items() for key in keys)]
-    return F.array_sort(F.array_intersect(F.concat(*paths), F.array(*map(F.lit, known))))
+    found = F.array_intersect(F.concat(*paths), F.array(*map(F.lit, known)))
+    talking = F.filter(found, lambda p: F.exists(found, lambda q: q.startswith(F.concat(F.split(p, r"\[")[0], F.lit("[].")))))
+    single = F.array_intersect(found, F.array(*map(F.lit, SINGLE)))
+    return F.array_sort(F.when(F.size(talking) > 0, talking).when(F.size(single) > 0, single).otherwise(found))
 
 
 def fingerprint(paths: Column) -> Column:
@@ -108,7 +136,8 @@ def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
     """Add ``layout`` and ``turns`` (array of role and text) to JSON records of any known layout.
 
     The hash of a record's field paths selects the mapping, so layouts may be mixed
-    row by row. Fields that no layout uses are ignored. A record that is null, not
+    row by row. Fields that no layout uses are ignored, and so are questions and answers
+    beside a list of messages. A record that is null, not
     JSON or of no known layout keeps its row with null layout and turns. Null roles
     and texts are empty. Input columns of the new names are replaced.
     """

@@ -74,6 +74,26 @@ def test_layouts_become_the_same_turns(spark):
     assert all(mark not in r.text for r in marked for mark in ("</s>", "[INST]", "<|end|>"))
 
 
+def test_fields_beside_a_list_keep_the_conversation(spark):
+    said = [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}]
+    shared = [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]
+    ruled = [{"role": "system", "content": "s"}, *said]
+    plain, led = [("user", "q"), ("assistant", "a")], [("system", "s"), ("user", "q"), ("assistant", "a")]
+    cases = [
+        ({"system": "s", "conversations": shared}, led),
+        ({"system": "", "conversations": shared}, plain),
+        ({"prompt": "q\n", "prompt_id": "7", "messages": said}, plain),
+        ({"prompt": "q", "messages": ruled, "system": "s"}, led),
+        ({"prompt": "q", "messages": [ruled[0], said[1]]}, led),
+        ({"prompt": "q", "system": "s", "turns": [{"role": "assistant", "text": "a"}]}, led),
+        ({"question": "q", "answer": "1", "messages": said, "turns": 2}, plain),
+        ({"prompt": "q", "response": "a", "messages": []}, plain),
+    ]
+    frame = spark.createDataFrame([(i, json.dumps(r)) for i, (r, _) in enumerate(cases)], "conv_id long, record string")
+    rows = chat.canonical_turns(frame).orderBy("conv_id").collect()
+    assert [r.turns and [tuple(t) for t in r.turns] for r in rows] == [turns for _, turns in cases]
+
+
 def test_folders_pass_their_licence_on(spark):
     mit, apache = "Released under the MIT License.", "# Licensed under the Apache License, Version 2.0 (x)"
     rows = [(1, "a/LICENSE", f"hello\n{mit}"), (2, "a/b/c/x.py", "code"), (3, "a/b/y.py", f"{apache}\ncode"), (4, "z.py", "code")]
