@@ -12,36 +12,13 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.chunks import Totals, partial_rows, text_chunks, utf8
 from fleetscope.llm.decontamination import words_of
+from fleetscope.llm.license_texts import DECIDING, GRANTING, TEXTS, phrases
 from fleetscope.llm.store import stored
 
-#: Usual notices by SPDX identifier: header lines and the first words of the licence texts.
-TEMPLATES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
-        "Apache License Version 2.0, January 2004",
-    ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "Use of this source code is governed by a BSD-style license",
-    ],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "GNU General Public License Version 3, 29 June 2007",
-    ],
-    "MIT": [
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "LicenseRef-Proprietary": ["All rights reserved"],
-}
-#: Least cosine between a line and a notice.
+#: Least cosine between a stretch of a text and a notice.
 SIMILAR = 0.7
+#: Words at the start of a licence text that a text is searched for.
+OPENING_WORDS = 16
 LICENSE_FILES = r"(?i)(^|/)(licen[cs]e|copying)(\.[a-z]+)?$"
 
 
@@ -63,62 +40,130 @@ class TermDocuments(Totals):
         return {"term": names, "n": pa.array([self.texts, *self.terms.values()], pa.int64())}
 
 
+@dataclass(frozen=True)
+class Template:
+    """A notice, or the first words of a licence text with the ``whole`` of it, as term numbers."""
+
+    license: str
+    rank: int
+    terms: np.ndarray
+    counts: np.ndarray
+    length: int
+    norm: float
+    needed: frozenset[bytes]
+    barred: frozenset[int]
+    whole: np.ndarray | None = None
+
+
 @dataclass(frozen=True)
 class Notices:
-    """Unit TF-IDF vectors of the templates as term -> [(template, weight)], and the terms every match needs one of."""
+    """The templates, the numbers and weights of their terms, and by telling term the templates that may match.
+
+    Weight 0 is that of all other words: the median of the terms'.
+    """
 
-    licenses: list[str]
-    postings: dict[bytes, list[tuple[int, float]]]
-    rarity: dict[bytes, float]
-    telling: frozenset[bytes]
-    unseen: float
+    templates: list[Template]
+    numbers: dict[bytes, int]
+    rarity: np.ndarray
+    telling: dict[bytes, list[int]]
 
 
-def notices(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> Notices:
+def notices(files: DataFrame) -> Notices:
     """Weigh the templates' terms by how rare they are in all of the files' texts."""
-    lines = [(name, words_of(line.lower().encode())) for name, own in templates.items() for line in own]
-    terms = sorted({term for _, words in lines for term in words})
+    plain = lambda text: words_of(text.lower().encode())
+    lines = list({tuple(words): (own, rank, words, None) for own, rank, line in phrases() for words in [plain(line)]}.values())
+    lines += [(own, 1, plain(text)[:OPENING_WORDS], plain(text)) for own, text in TEXTS.items()]
+    terms = sorted({term for *_, words, whole in lines for term in whole or words})
     parts = partial_rows(files.select(utf8("text").alias("text")), lambda: TermDocuments(terms), "term binary, n long")
     documents = {bytes(r["term"]): r["n"] for r in parts.groupBy("term").agg(F.sum("n").alias("n")).collect()}
     total = documents.pop(b"", 0)
-    rarity = {term: float(np.log((1 + total) / (1 + documents.get(term, 0))) + 1) for term in terms}
-    postings: dict[bytes, list[tuple[int, float]]] = {}
-    telling: set[bytes] = set()
-    for i, (_, words) in enumerate(lines):
-        weights = {term: words.count(term) * rarity[term] for term in words}
-        norm = np.sqrt(sum(w * w for w in weights.values()))
+    own_rarity = [float(np.log((1 + total) / (1 + documents.get(term, 0))) + 1) for term in terms]
+    rarity = np.array([np.median(own_rarity), *own_rarity])
+    numbers = {term: i + 1 for i, term in enumerate(terms)}
+    deciding, templates, telling = {w.encode() for w in DECIDING}, [], {}
+    granting = {w.encode() for w in GRANTING}
+    for i, (name, rank, words, whole) in enumerate(lines):
+        own, counts = np.unique([numbers[w] for w in words], return_counts=True)
+        weights = counts * rarity[own]
+        norm = float(np.sqrt((weights**2).sum()))
+        needed = frozenset() if whole else frozenset(deciding.intersection(words) and (deciding | granting).intersection(words) or words)
+        barred = frozenset() if whole else frozenset(numbers[w] for w in deciding.difference(words) if w in numbers)
+        text = np.array([numbers[w] for w in whole]) if whole else None
+        templates.append(Template(name, rank, own, counts, len(words), norm, needed, barred, text))
+        if needed:
+            named = [w for w in needed if w in deciding and not w.isdigit()] or needed
+            telling.setdefault(max(named, key=lambda w: (rarity[numbers[w]], w)), []).append(i)
+            continue
         left = 1.0
-        for term, weight in sorted(weights.items(), key=lambda item: (-item[1], item[0])):
-            postings.setdefault(term, []).append((i, weight / norm))
-            if left >= SIMILAR**2:  # the terms left could reach the limit by themselves
-                telling.add(term)
-            left -= (weight / norm) ** 2
-    return Notices([name for name, _ in lines], postings, rarity, frozenset(telling), float(np.log(1 + total) + 1))
+        for k in np.argsort(-weights, kind="stable"):
+            if left < SIMILAR**2:  # the terms left can't reach the limit by themselves
+                break
+            telling.setdefault(terms[own[k] - 1], []).append(i)
+            left -= (weights[k] / norm) ** 2
+    return Notices(templates, numbers, rarity, telling)
+
+
+def cosine(rarity: np.ndarray, one: np.ndarray, other: np.ndarray) -> float:
+    """The cosine of two runs of term numbers; words of no template are alike only in weight."""
+    sides = [np.bincount(side, minlength=len(rarity)) * rarity for side in (one, other)]
+    norms = [np.sqrt((side[1:] ** 2).sum() + side[0] * rarity[0]) for side in sides]
+    return float(sides[0][1:] @ sides[1][1:] / (norms[0] * norms[1]))
+
+
+def best_stretch(known: Notices, template: Template, numbers: np.ndarray) -> tuple[float, int]:
+    """The greatest cosine of a template with a stretch of its length in a text, and where the first such stretch starts."""
+    length, squares = min(template.length, len(numbers)), known.rarity**2
+    shared = np.zeros(len(squares))
+    shared[template.terms] = template.counts * squares[template.terms]
+    sums = [np.cumsum(np.append(0.0, values[numbers])) for values in (shared, squares)]
+    product, least = (s[length:] - s[:-length] for s in sums)
+    bound = product / (np.sqrt(least) * template.norm)  # repeated words only lower the cosine
+    places = np.flatnonzero(bound >= SIMILAR - 1e-9)
+    best, start = 0.0, -1
+    for place in places[np.argsort(-np.round(bound[places], 9), kind="stable")]:
+        if bound[place] <= best + 1e-9:
+            break
+        counts = Counter(numbers[place : place + length].tolist())
+        if not template.barred.isdisjoint(counts) or not all(known.numbers[w] in counts for w in template.needed):
+            continue
+        norm = np.sqrt(sum((n if term == 0 else n * n) * squares[term] for term, n in counts.items()))
+        value = float(product[place] / (norm * template.norm))
+        if value > best + 1e-9:
+            best, start = value, int(place)
+    return best, start
 
 
 def best_notice(known: Notices, text: bytes) -> tuple[str | None, float]:
-    """The licence whose notice is most like a line of the text, and their cosine; None below the limit."""
-    if known.telling.isdisjoint(words_of(text)):
+    """The licence whose notice is most like a stretch of the text, and their cosine; None below the limit.
+
+    Of equally like notices the first in the text counts, then the longest. Licences
+    whose texts begin alike are told apart by all of the text that follows.
+    """
+    words = words_of(text)
+    present = known.telling.keys() & set(words)
+    if not present:
         return None, 0.0
-    best, found = SIMILAR, None
-    for line in text.split(b"\n"):
-        words = words_of(line)
-        if known.telling.isdisjoint(words):
+    own = set(words)
+    likely = sorted({i for term in present for i in known.telling[term] if known.templates[i].needed <= own})
+    numbers = np.fromiter((known.numbers.get(w, 0) for w in words), np.int64, len(words))
+    best, found = None, (None, 0.0)
+    for i in likely:
+        template = known.templates[i]
+        value, start = best_stretch(known, template, numbers)
+        if value < SIMILAR:
             continue
-        counts = Counter(words)
-        norm = np.sqrt(sum((n * known.rarity.get(term, known.unseen)) ** 2 for term, n in counts.items()))
-        products: dict[int, float] = {}
-        for term in counts.keys() & known.postings.keys():
-            for i, weight in known.postings[term]:
-                products[i] = products.get(i, 0.0) + weight * counts[term] * known.rarity[term] / norm
-        i = max(products, key=lambda k: (products[k], -k))
-        if products[i] >= best and (found is None or products[i] > best):
-            best, found = products[i], known.licenses[i]
-    return found, min(1.0, float(best)) if found else 0.0
+        whole = 0.0
+        if template.whole is not None:
+            rest = numbers[start : start + len(template.whole)]
+            whole = round(cosine(known.rarity, rest, template.whole[: len(numbers) - start]), 6)
+        order = (template.rank, round(value, 6), -start, template.length, whole)
+        if best is None or order > best:
+            best, found = order, (template.license, min(1.0, value))
+    return found
 
 
 def notice(known: Notices, text: str | Column = "text") -> Column:
-    """A struct of ``license`` and ``similarity`` for whole texts; null and 0 where no line is a notice."""
+    """A struct of ``license`` and ``similarity`` for whole texts; null and 0 where nothing in them is a notice."""
 
     @F.arrow_udf("struct<license: string, similarity: double>")
     def run(texts: pa.Array) -> pa.Array:

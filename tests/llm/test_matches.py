@@ -109,3 +109,29 @@ def test_folders_pass_their_licence_on(spark):
         7: ("MIT", "folder", "a"),
     }
     assert licenses.license_scan(spark.createDataFrame([], "doc_id long, path string, text string")).count() == 0
+
+
+def known_notices(monkeypatch, spark, texts, plain=0):
+    """The notices as weighed in a corpus of these texts and of many that hold none of the terms."""
+    counted = licenses.TermDocuments.rows
+
+    def rows(self):
+        self.texts += plain
+        return counted(self)
+
+    monkeypatch.setattr(licenses.TermDocuments, "rows", rows)
+    return licenses.notices(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1))
+
+
+def test_notices_are_found_among_other_words_at_any_corpus_size(spark, monkeypatch):
+    grant = f"{licenses.TEXTS['MIT']} {prose(3, 40)}"
+    cases = {
+        "This file is released under the MIT License.": "MIT",
+        "Copyright 2024 Example Inc. All rights reserved.": "LicenseRef-Proprietary",
+        f"{prose(4, 30)} {' '.join(grant.split())}": "MIT",
+        "Some rights reserved, unlike the MIT license of a car": None,
+    }
+    for plain in (0, 1_000, 1_000_000):
+        with monkeypatch.context() as patch:
+            known = known_notices(patch, spark, list(cases), plain)
+        assert {t: licenses.best_notice(known, t.lower().encode())[0] for t in cases} == cases
