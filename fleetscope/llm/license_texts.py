@@ -5,14 +5,28 @@ from __future__ import annotations
 #: Usual names. Of licences with versions, each name has its version.
 NAMES: dict[str, list[str]] = {
     "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal", "CC0 1.0"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "CDDL-1.0": ["Common Development and Distribution License, Version 1.0"],
+    "EUPL-1.2": ["European Union Public Licence, Version 1.2", "EUPL, Version 1.2"],
 }
 
 
 def _add_versions() -> None:
     for short, name, versions in (
-        ("Apache", "Apache License", ("2.0",)),
-        ("MPL", "Mozilla Public License", ("2.0",)),
-        ("GPL", "GNU General Public License", ("3.0",)),
+        ("Apache", "Apache License", ("1.0", "1.1", "2.0")),
+        ("MPL", "Mozilla Public License", ("1.0", "1.1", "2.0")),
+        ("EPL", "Eclipse Public License", ("1.0", "2.0")),
+        ("GPL", "GNU General Public License", ("1.0", "2.0", "3.0")),
+        ("LGPL", "GNU Library General Public License", ("2.0",)),
+        ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+        ("AGPL", "GNU Affero General Public License", ("3.0",)),
     ):
         for version in versions:
             numbers = dict.fromkeys([version, version.removesuffix(".0")])
@@ -22,9 +36,9 @@ def _add_versions() -> None:
                 own += [f"{short} {v}", f"{short} v{v}", f"{short}v{v}", f"GNU {short} v{v}", f"GNU {short} version {v}"]
                 own += [f"{short} License {v}"] if short == "Apache" else [f"version {v} of the {name}"]
     terms = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
-    for kind in ("BY", "BY-NC"):
+    for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
         name = "-".join(terms[t] for t in kind.split("-"))
-        for version, region in (("4.0", "International"),):
+        for version, region in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
             NAMES[f"CC-{kind}-{version}"] = [f"CC {kind} {version}", f"Creative Commons {name} {version}", f"Creative Commons {name} {version} {region} License"]
 
 
@@ -37,9 +51,24 @@ PHRASES = ("under {}", "under the {}", "under a {}", "terms of the {}", "subject
 NOTICES: dict[str, list[str]] = {
     "MIT": ["licensed under MIT"],
     "Apache-2.0": ["Apache License Version 2.0, January 2004"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0 1. Definitions"],
+    "MPL-1.1": ["Mozilla Public License Version 1.1 1. Definitions"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS"],
+    "EPL-1.0": ["Eclipse Public License - v 1.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS"],
+    "CC0-1.0": ["Creative Commons Legal Code CC0 1.0 Universal", "CC0 1.0 Universal Statement of Purpose"],
+    "GPL-1.0": ["GNU General Public License Version 1, February 1989"],
+    "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
     "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "LGPL-2.0": ["GNU Library General Public License Version 2, June 1991"],
+    "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "GFDL-1.2": ["GNU Free Documentation License Version 1.2, November 2002"],
+    "GFDL-1.3": ["GNU Free Documentation License Version 1.3, 3 November 2008"],
+    "Artistic-1.0": ["The Artistic License Preamble The intent of this document is to state the conditions"],
+    "PSF-2.0": ["Python Software Foundation License Version 2"],
+    "AGPL-3.0": ["GNU Affero General Public License Version 3, 19 November 2007"],
 }
-for _kind, _name, _versions in (("GPL", "", "3"),):
+for _kind, _name, _versions in (("GPL", "", "123"), ("LGPL", "Library ", "2"), ("LGPL", "Lesser ", ("2.1", "3")), ("AGPL", "Affero ", "3")):
     for _version in _versions:
         _id = f"{_kind}-{_version if '.' in _version else _version + '.0'}"
         _head = f"terms of the GNU {_name}General Public License as published by the Free Software Foundation"
@@ -47,6 +76,8 @@ for _kind, _name, _versions in (("GPL", "", "3"),):
 
 #: Notices that name no version or licence. They count only where no other notice is found.
 VAGUE: dict[str, list[str]] = {
+    "GPL-1.0-or-later": ["under the GNU General Public License", "terms of the GNU General Public License", "under the GPL"],
+    "LGPL-2.0-or-later": ["under the GNU Lesser General Public License", "terms of the GNU Lesser General Public License", "under the LGPL"],
     "Apache-2.0": ["under the Apache License"],
     "BSD-3-Clause": ["governed by a BSD-style license", "under the BSD License"],
     "LicenseRef-Proprietary": ["All rights reserved"],
@@ -67,13 +98,33 @@ list of conditions and the following disclaimer in the documentation and/or othe
 _BSD_AS_IS = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
 WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
 DISCLAIMED."""
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+_ISC_AS_IS = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS."""
 
 #: Texts of licences that are told by their wording. Of texts that begin alike, the usual one comes first.
 TEXTS: dict[str, str] = {
     "MIT": f"""{_MIT}, subject to the following conditions: The above copyright notice and this permission notice shall be
     included in all copies or substantial portions of the Software. {_AS_IS}""",
+    "MIT-0": f"{_MIT}. {_AS_IS}",
     "BSD-3-Clause": f"""{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be used to
     endorse or promote products derived from this software without specific prior written permission. {_BSD_AS_IS}""",
+    "BSD-2-Clause": f"{_BSD} {_BSD_AS_IS}",
+    "ISC": f"""{_ISC}, provided that the above copyright notice and this permission notice appear in all copies.
+    {_ISC_AS_IS}""",
+    "0BSD": f"{_ISC}. {_ISC_AS_IS}",
+    "HPND": """Permission to use, copy, modify, and distribute this software and its documentation for any purpose and without
+    fee is hereby granted, provided that the above copyright notice appear in all copies and that both that copyright notice and
+    this permission notice appear in supporting documentation""",
+    "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+    publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+    purpose, commercial or non-commercial, and by any means.""",
+    "Zlib": """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+    held liable for any damages arising from the use of this software. Permission is granted to anyone to use this software
+    for any purpose, including commercial applications, and to alter it and redistribute it freely""",
+    "BSL-1.0": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+    software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute,
+    execute, and transmit the Software""",
 }
 
 #: Words that tell licences and versions apart. A notice has exactly those of its template.

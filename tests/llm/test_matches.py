@@ -135,3 +135,22 @@ def test_notices_are_found_among_other_words_at_any_corpus_size(spark, monkeypat
         with monkeypatch.context() as patch:
             known = known_notices(patch, spark, list(cases), plain)
         assert {t: licenses.best_notice(known, t.lower().encode())[0] for t in cases} == cases
+
+
+def test_versions_and_names_decide_between_licences(spark, monkeypatch):
+    gnu = "it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation; either version {} of the License, or"
+    cases = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "Licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+        gnu.format("", 2): "GPL-2.0",
+        gnu.format("", 3): "GPL-3.0",
+        gnu.format("Lesser ", 3): "LGPL-3.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        "// SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+        **{f"Copyright 2020 A. All rights reserved.\n\n{text}": name for name, text in licenses.TEXTS.items()},
+    }
+    known = known_notices(monkeypatch, spark, list(cases))
+    assert {t: licenses.best_notice(known, t.lower().encode())[0] for t in cases} == cases
