@@ -14,7 +14,8 @@ from fleetscope.llm.chunks import text_chunks, utf8
 from fleetscope.llm.recurrent import BLANK, GRAM_BUCKETS, HIDDEN, WORD_BUCKETS, Network, sigmoid
 from fleetscope.llm.samples import labelled_sample
 
-WINDOW, STRIDE = 24, 16
+#: Words of a window and between two starts: any 13 words in a row lie whole in one window.
+WINDOW, STRIDE = 24, 12
 #: Documents of each label that the network is fitted on.
 SAMPLE_PER_LABEL = 1000
 #: Words that a worker remembers. With those of one more chunk they take about 40 MB.
