@@ -21,16 +21,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
 
     ``labels`` has ``doc_id`` and the label; a document labelled twice counts with
     the greatest label. Null labels, null ids and texts over 20,000 characters are
-    left out. Only the chosen ids, a bounded set, are broadcast to find the texts.
+    left out before choosing, and so are labels of documents that docs lacks. Only
+    the chosen ids, a bounded set, are broadcast to find the texts.
     """
+    usable = docs.select("doc_id", "text").where(f"text IS NOT NULL AND length(text) <= {SAMPLE_CHARS}")
     own = labels.where(f"doc_id IS NOT NULL AND {label} IS NOT NULL").groupBy("doc_id").agg(F.max(label).alias("label"))
     order = Window.partitionBy("label").orderBy("order", "doc_id")
+    own = own.join(usable.select("doc_id"), "doc_id", "left_semi")
     ranked = own.withColumn("order", spread("doc_id")).withColumn("rank", F.row_number().over(order))
     chosen = ranked.where(F.col("rank") <= per_class).drop("rank")
     texts = (
-        docs.select("doc_id", "text")
-        .where(f"text IS NOT NULL AND length(text) <= {SAMPLE_CHARS}")
-        .join(F.broadcast(chosen), "doc_id")
+        usable.join(F.broadcast(chosen), "doc_id")
         .groupBy("order", "doc_id", "label")
         .agg(F.min("text").alias("text"))
     )
