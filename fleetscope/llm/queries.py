@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import decontamination, language_id, language_model, near_duplicates, packing, quality, sharding, toxicity
+from fleetscope.llm import decontamination, language_id, language_model, near_duplicates, nearest, packing, quality, sharding, toxicity
 from fleetscope.llm.samples import fold
 
 SHARDS = 24
@@ -16,6 +16,9 @@ TOKENIZER = "word_bpe_49k.json"
 #: Words of a shingle, and the greatest number of differing fingerprint bits of near duplicates.
 SHINGLE_WORDS, NEAR_BITS = 4, 4
 
+#: Embeddings are compared in steps of 1/64; one in 20 is looked up.
+EMBEDDING_STEPS, NEAREST, QUERY_SPACING = 64, 20, 20
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -94,3 +97,9 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings closest to every twentieth one, by exact integer inner product."""
+    rows = table(spark, folder, "embeddings").select("vec_id", nearest.scaled("embedding", EMBEDDING_STEPS).alias("vector"))
+    return nearest.highest_products(rows, "vec_id", "vector", F.col("vec_id") % QUERY_SPACING == 0, NEAREST)
