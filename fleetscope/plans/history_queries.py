@@ -15,6 +15,7 @@ from fleetscope.operators import history as H
 from fleetscope.operators import ingest as I
 from fleetscope.operators import leaderboards as L
 from fleetscope.operators import scoring as SC
+from fleetscope.operators import trips as TR
 from fleetscope.operators import vehicle_reports as VR
 from fleetscope.plans.history_job import maintain_serving_by_day, run_history_job, serving_view
 from fleetscope.session import new_work_dir
@@ -199,3 +200,11 @@ def fleet_health_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def speeding_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return VR.speeding_hotspots(_readings(spark, tables_dir))
+
+
+def trip_fuel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.trip_fuel_report(_readings(spark, tables_dir))
+
+
+def driver_behaviour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.driver_behaviour_report(_readings(spark, tables_dir))

@@ -92,6 +92,16 @@ class TieredLimits:
     load_warning_penalty: int = 10
 
 
+@dataclass(frozen=True)
+class Driving:
+    """Hard driving in km/h per second, petrol's figures, and how long a stretch of a trip is."""
+
+    hard_rate: float = 10.0
+    air_fuel_ratio: float = 14.7
+    fuel_grams_per_litre: float = 745.0
+    stretch_s: int = 3600
+
+
 @dataclass(frozen=True)
 class Windows:
     """Bucket width, rolling-window length and result sizes."""
@@ -128,6 +138,7 @@ class StreamSettings:
 
 DEFAULT_LIMITS = Limits()
 DEFAULT_TIERS = TieredLimits()
+DEFAULT_DRIVING = Driving()
 DEFAULT_WINDOWS = Windows()
 DEFAULT_RETENTION = Retention()
 DEFAULT_STREAM = StreamSettings()
