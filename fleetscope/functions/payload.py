@@ -22,13 +22,13 @@ from fleetscope.settings import (
 # A number written as text: optional sign, digits with an optional point, and
 # an optional exponent, with surrounding blanks allowed.
 NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-# Spark's JSON writer renders a float member in scientific form at 1e7 and
-# above; this recognises that form so it can be written back plainly.
-SCIENTIFIC_TEXT = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
 # A number with a point or an exponent.
 FRACTION_TEXT = r"^-?[0-9]+(\.[0-9]+([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)$"
 # Spark keeps the non-standard JSON literals as quoted text.
 QUOTED_SPECIAL = r'^"(NaN|Infinity|-Infinity)"$'
+# Private-use characters that stand around numbers, and for escapes, while a payload is parsed.
+OPEN, CLOSE, SLASH, QUOTE = "\ue000", "\ue001", "\ue002", "\ue003"
+STRING_OR_NUMBER = r'("[^"]*+")|(-?(?:[0-9][0-9.eE+-]*+|NaN|Infinity))'
 
 
 def decoded_text(data: Column | str) -> Column:
@@ -37,46 +37,56 @@ def decoded_text(data: Column | str) -> Column:
     return F.try_validate_utf8(F.try_to_binary(c, F.lit("base64")).cast("string"))
 
 
-def _member_text(value: Column) -> Column:
-    """A member's text, with float renderings put back in plain decimal form."""
-    plain = F.regexp_replace(
-        F.regexp_replace(value.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
-    )
-    magnitude = F.abs(value.try_cast("double"))
-    is_plain_range = (magnitude >= F.lit(1e-4)) & (magnitude < F.lit(1e16))
-    return (
-        F.when(value.rlike(SCIENTIFIC_TEXT) & is_plain_range & plain.isNotNull(), plain)
-        .when(value.rlike(QUOTED_SPECIAL), F.regexp_replace(value, '"', ""))
-        .otherwise(value)
-    )
-
-
-#: A member behind the object, seen only if the text before it was exactly one object.
-CLOSING = "end of payload"
-
-
 def json_members(text: Column | str) -> Column:
-    """The top-level members of a text that is one JSON object; null for any other text.
+    """The top-level members of a text that is exactly one JSON object; null for any other text.
 
-    Spark stops reading at the end of the first value, so the text is put inside
-    another object, in front of a closing member. Trailing text, a second object
-    or an extra brace keeps that member from being read.
+    Spark stops reading at the end of the first value, so the text is put into a
+    list in front of a closing object that holds its own hash. Trailing text, further
+    members, a second object or an extra bracket keep the list from having just those two.
     """
     c = F.col(text) if isinstance(text, str) else text
-    wrapped = F.concat(F.lit('{"o":'), c, F.lit(f',"{CLOSING}":1}}'))
-    parsed = F.from_json(wrapped, f"o map<string,string>, `{CLOSING}` int", {"allowSingleQuotes": "false"})
+    seal = F.md5(c.cast("binary"))
+    listed = F.concat(F.lit("["), c, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(listed, "array<map<string,string>>", {"allowSingleQuotes": "false"})
     # A lambda over one element names the parsed value, so that it is computed once.
-    return F.transform(F.array(parsed), lambda p: F.when(p[CLOSING] == 1, p["o"]))[0]
+    whole = F.transform(F.array(parsed), lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1))["seal"] == seal), F.get(p, F.lit(0))))
+    return whole[0]
+
+
+def _marked_numbers(text: Column) -> Column:
+    """JSON text whose number literals are strings between two marks, so that a parser keeps them as written.
+
+    Escaped backslashes and quotes are set aside first; then a string is whatever stands
+    between two quotes. A text that already holds a mark is left as it is.
+    """
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit(SLASH)), F.lit('\\"'), F.lit(QUOTE))
+    tokens = F.regexp_replace(plain, STRING_OR_NUMBER, f"$1{OPEN}$2{CLOSE}")
+    for found, put in ((OPEN + CLOSE, ""), (OPEN, '"' + OPEN), (CLOSE, CLOSE + '"'), (QUOTE, '\\"'), (SLASH, "\\\\")):
+        tokens = F.replace(tokens, F.lit(found), F.lit(put))
+    return F.when(text.rlike(f"[{OPEN}-{QUOTE}]"), text).otherwise(tokens)
+
+
+def _unmarked(value: Column) -> Column:
+    """A member's text without the marks; numbers inside a list or object lose their quotes too."""
+    nested = F.replace(F.replace(value, F.lit('"' + OPEN)), F.lit(CLOSE + '"'))
+    return F.replace(F.replace(nested, F.lit(OPEN)), F.lit(CLOSE))
 
 
 def payload_map(data: Column | str) -> Column:
     """The top-level members of the base64 JSON object as a string map.
 
-    A string member maps to its text, any other value to its JSON text, a
-    JSON null to null. Null when the data is not base64 of one JSON object.
+    A string member maps to its text, a number to its literal as written, a
+    boolean, list or object to its JSON text without blanks, a JSON null to null.
+    Null when the data is not base64 of exactly one JSON object.
     """
-    parsed = json_members(decoded_text(data))
-    return F.transform_values(parsed, lambda _k, v: _member_text(v))
+
+    def members(text: Column) -> Column:
+        own = text.rlike(f"[{OPEN}-{QUOTE}]")  # then the marks are the payload's
+        return F.transform_values(
+            json_members(_marked_numbers(text)), lambda _k, v: F.when(v.contains(OPEN) & ~own, _unmarked(v)).otherwise(v)
+        )
+
+    return F.transform(F.array(decoded_text(data)), members)[0]
 
 
 def missing_fields(payload: Column | str, required: tuple[str, ...] = REQUIRED_FIELDS) -> Column:

@@ -71,4 +71,4 @@ PARSING_QUERIES = [
 def test_each_payload_is_parsed_once(spark, data_root, query):
     # One parse into the string map; a typed parse of the id runs only for ids that spell a
     # boolean, list or object, inside a CASE.
-    assert plan_text(query(spark, f"{data_root}/sf0.001")).count("from_json(StructField(o,MapType(StringType,StringType") == 1
+    assert plan_text(query(spark, f"{data_root}/sf0.001")).count("from_json(ArrayType(MapType(StringType,StringType") == 1

@@ -26,6 +26,29 @@ def test_only_one_json_object_is_accepted(spark):
     assert [seq for seq in sorted(found) if found[seq] is not None] == [0, len(texts) - 1]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [GOOD % 1 + ',"x":2', '{"a":1},"x":{"b":2}', '{"a":1},{"b":2}', '{"a":1}],[{"b":2}', '{"a":1},', "null", '{"a":1}]'],
+)
+def test_further_members_or_objects_are_refused(spark, text):
+    row = envelopes(spark, [text])
+    assert I.decode_envelopes(row).first().payload is None
+    assert I.ingest_rejects(row).first().reject_reason == "malformed"
+
+
+def test_members_keep_their_text(spark):
+    """Each literal as written, and strings that look like numbers or escapes untouched."""
+    literals = {
+        "1.5E7": "1.5E7", "1e-05": "1e-05", "12.50": "12.50", "-0.0": "-0.0", "100000000000000000000": "100000000000000000000",
+        '"1.5E7"': "1.5E7", '"\\"NaN\\""': '"NaN"', "NaN": "NaN", '"NaN"': "NaN", "-Infinity": "-Infinity", "null": None, "true": "true",
+        '"a\\\\"': "a\\", '"a \\\\\\" 1, \\"2\\": 3"': 'a \\" 1, "2": 3', '"\ue000 7"': "\ue000 7", "[1.0,2e3]": "[1.0,2e3]",
+        '{"x":1.50,"y":"1.50"}': '{"x":1.50,"y":"1.50"}', '""': "",
+    }
+    rows = envelopes(spark, ['{"n1": %s, "m":7}' % literal for literal in literals])
+    found = {r.seq: r.payload for r in I.decode_envelopes(rows).collect()}
+    assert [found[i] for i in range(len(literals))] == [{"n1": text, "m": "7"} for text in literals.values()]
+
+
 def test_ids_are_texts_or_integers(spark):
     ids = ['"8.5"', "8", "8.5", "8.0", "NaN", "1e3", '"NaN"', "true", "[1]"]
     rows = I.ingest_readings(envelopes(spark, [GOOD % i for i in ids])).collect()
