@@ -10,6 +10,8 @@ bucket means are never averaged.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,8 +90,13 @@ def bucket_state(readings: DataFrame, limits: Limits = DEFAULT_LIMITS,
     )
 
 
-def merge_bucket_states(states: DataFrame) -> DataFrame:
-    """Combine partial bucket states (from batches or repairs) into one row per bucket."""
+def vehicle_part(parts: int) -> Column:
+    """The part of a bucket's state that a reading counts in, by its vehicle."""
+    return F.pmod(F.xxhash64("vehicle_id"), F.lit(parts)).cast("int")
+
+
+def merge_bucket_states(states: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
+    """Combine partial bucket states (from parts, batches or repairs) into one row per bucket."""
     return states.groupBy("bucket_id").agg(
         F.sum("reading_count").cast("bigint").alias("reading_count"),
         merge_sum("speed_total").alias("speed_total"),
@@ -99,6 +106,7 @@ def merge_bucket_states(states: DataFrame) -> DataFrame:
         F.sum("high_rpm_count").cast("bigint").alias("high_rpm_count"),
         F.sum("high_load_count").cast("bigint").alias("high_load_count"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("active_vehicle_ids")))).alias("active_vehicle_ids"),
+        *more,
     )
 
 

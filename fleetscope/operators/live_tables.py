@@ -8,7 +8,7 @@ streaming job is tested.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import scoring as S
@@ -33,6 +33,17 @@ TELEMETRY_COLUMNS = (
     "expires_at",
 )
 ALERT_COLUMNS = ("vehicle_id", "epoch_s", "seq", "alert")
+VEHICLE_COLUMNS = (
+    "vehicle_id",
+    "seen_s",
+    "seq",
+    "latitude",
+    "longitude",
+    "speed",
+    "rpm",
+    "engine_load",
+    "health_score",
+)
 BUCKET_TABLE_COLUMNS = B.METRIC_COLUMNS + ("top_speeds", "expires_at")
 
 
@@ -74,17 +85,30 @@ def telemetry_table(readings: DataFrame, limits: Limits = DEFAULT_LIMITS,
     return latest_per_second(scored_telemetry(readings, limits, retention))
 
 
+def vehicle_sightings(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Readings with the second a vehicle was seen: its own clock, or the arrival if that came first."""
+    seen = F.least("epoch_s", "ingest_s").alias("seen_s")
+    return readings.select("*", seen, S.health_score(limits).alias("health_score")).select(*VEHICLE_COLUMNS)
+
+
+def latest_per_vehicle(sightings: DataFrame) -> DataFrame:
+    """One row per vehicle: where it was seen last, the greater seq winning within a second."""
+    rest = VEHICLE_COLUMNS[1:]
+    latest = sightings.groupBy("vehicle_id").agg(F.max_by(F.struct(*rest), F.struct("seen_s", "seq")).alias("row"))
+    return latest.select("vehicle_id", *[F.col(f"row.{c}").alias(c) for c in rest])
+
+
 def alert_rows(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """One row per reading and broken limit; every delivery keeps its alerts."""
     return readings.select("vehicle_id", "epoch_s", "seq", F.explode(S.alert_names(limits)).alias("alert"))
 
 
-def bucket_state_with_expiry(readings: DataFrame, limits: Limits = DEFAULT_LIMITS,
-                             windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """Bucket state plus the latest arrival among the bucket's readings."""
+def bucket_state_with_expiry(readings: DataFrame, limits: Limits = DEFAULT_LIMITS, windows: Windows = DEFAULT_WINDOWS,
+                             keys: tuple[Column, ...] = ()) -> DataFrame:
+    """Bucket state plus the latest arrival among the bucket's readings, split by further ``keys``."""
     timed = readings.where(F.col("epoch_s").isNotNull())
     return (
-        timed.groupBy(bucket_of("epoch_s", windows.bucket_seconds).alias("bucket_id"))
+        timed.groupBy(bucket_of("epoch_s", windows.bucket_seconds).alias("bucket_id"), *keys)
         .agg(*B.bucket_state_aggs(limits), F.max("ingest_s").alias("last_ingest_s"))
         .withColumn("active_vehicle_ids", F.array_sort("active_vehicle_ids"))
     )

@@ -128,12 +128,17 @@ class StreamSettings:
     open; readings later than that are repaired from the archive.
     ``max_clock_lead_s`` keeps readings whose clocks run far ahead of their
     arrival out of the watermark, so one bad clock cannot close every open
-    minute; their buckets are repaired the same way.
+    minute; their buckets are repaired the same way. ``bucket_parts`` is the
+    number of parts in which a minute's state is kept, so that none holds the
+    whole fleet; keep it for the life of a checkpoint. A vehicle is silent
+    when it was last seen more than ``silent_s`` ago.
     """
 
     watermark_s: int = 7200
     max_clock_lead_s: int = 600
     max_files_per_trigger: int | None = None
+    bucket_parts: int = 32
+    silent_s: int = 300
 
 
 DEFAULT_LIMITS = Limits()

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+#: Micro-batches (or bucket versions) that share a folder, so that readers can leave out whole generations.
+GENERATION = 128
+
 
 @dataclass(frozen=True)
 class LiveLayout:
@@ -36,11 +39,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def newest_version(spark: SparkSession, path: str) -> int:
-    """The highest ``version=N`` folder of a table, also if it holds no rows; -1 without any."""
+def _numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers N of the ``name=N`` folders under a path, in order."""
     if not path_exists(spark, path):
-        return -1
+        return []
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
-    return max((int(n.removeprefix("version=")) for n in names if n.startswith("version=")), default=-1)
+    return sorted(int(n.removeprefix(f"{name}=")) for n in names if n.startswith(f"{name}="))
+
+
+def batch_folder(table: str, number: int, name: str = "batch_id") -> str:
+    """The folder of one micro-batch or version, inside its generation's folder."""
+    return f"{table}/generation={number // GENERATION}/{name}={number}"
+
+
+def generation_folders(spark: SparkSession, table: str, since: int = 0) -> list[str]:
+    """The generations that hold batch ``since`` or later ones; older folders are not even listed."""
+    found = _numbered_folders(spark, table, "generation")
+    return [f"{table}/generation={n}" for n in found if n >= since // GENERATION]
+
+
+def newest_number(spark: SparkSession, table: str, name: str = "batch_id") -> int:
+    """The highest ``name=N`` folder of a table, also if it holds no rows; -1 without any."""
+    newest = generation_folders(spark, table)[-1:]
+    return max((n for folder in newest for n in _numbered_folders(spark, folder, name)), default=-1)

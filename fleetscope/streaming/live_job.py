@@ -5,13 +5,14 @@ Three checkpointed queries share one source:
 1. **archive** appends every raw envelope to Parquet, partitioned by arrival
    date, through Spark's exactly-once file sink.
 2. **rows** judges each micro-batch once and writes its telemetry, alerts,
-   rejects, top-speed candidates and per-bucket reading counts, each into the
-   table's own ``batch_id=N`` folder. A replayed micro-batch overwrites the
-   same folder, so it changes nothing.
+   rejects, top-speed candidates, per-bucket reading counts and last known
+   vehicle states, each into the table's own ``batch_id=N`` folder. A replayed
+   micro-batch overwrites the same folder, so it changes nothing.
 3. **buckets** keeps per-minute state in Spark's state store with an
    event-time watermark, in update mode, so an open minute is visible after
-   every micro-batch. Each micro-batch writes the buckets it changed into
-   ``version=2N``; readers take the fullest version of each bucket.
+   every micro-batch. A minute's state is split by vehicle. Each micro-batch
+   writes the parts it changed into ``version=2N``; readers take the fullest
+   version of each part and merge them.
 
 Readings later than the watermark reach the archive and the rows tables but
 not the bucket state; ``repair_late_buckets`` recomputes exactly those
@@ -42,6 +43,8 @@ from fleetscope.settings import (
     StreamSettings,
     Windows,
 )
+from fleetscope.streaming import layout as folders
+from fleetscope.streaming import tables as T
 from fleetscope.streaming.layout import LiveLayout
 from fleetscope.streaming.repair import repair_late_buckets
 
@@ -53,17 +56,18 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition: str = "batc
     checkpoint replays the batch after a failure, the replay rewrites the
     same folder, so the table ends up as if the batch had run once.
     """
-    df.write.mode("overwrite").parquet(f"{path}/{partition}={batch_id}")
+    df.write.mode("overwrite").parquet(folders.batch_folder(path, batch_id, partition))
 
 
 def rows_batch_writer(layout: LiveLayout, limits: Limits, windows: Windows, retention: Retention):
     """The foreachBatch function of the rows query.
 
     The batch is judged once and cached; the reject table is written first,
-    which fills the cache, and the four reading tables are then written
+    which fills the cache, and the reading tables are then written
     concurrently, as independent Spark jobs over the cached batch.
     Telemetry is stored as scored readings; readers keep the greatest seq per
-    vehicle and second.
+    vehicle and second. The first batch of a generation takes over all
+    vehicles known before, so that readers need no older generation.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -75,7 +79,12 @@ def rows_batch_writer(layout: LiveLayout, limits: Limits, windows: Windows, rete
                 bucket_of("epoch_s", windows.bucket_seconds).alias("bucket_id"),
                 utc_date(F.timestamp_seconds("ingest_s")).alias("ingest_date"),
             ).agg(F.count(F.lit(1)).alias("reading_count"), F.max("ingest_s").alias("last_ingest_s"))
+            vehicles = LT.latest_per_vehicle(LT.vehicle_sightings(readings, limits))
+            if batch_id and batch_id % folders.GENERATION == 0:
+                known = T.vehicle_sightings(batch.sparkSession, layout.root, before=batch_id)
+                vehicles = LT.latest_per_vehicle(known.unionByName(vehicles))
             outputs = [
+                (vehicles, "vehicles"),
                 (LT.scored_telemetry(readings, limits, retention), "telemetry"),
                 (LT.alert_rows(readings, limits), "alerts"),
                 (B.bucket_top_speeds(readings, windows, B.CANDIDATE_COLUMNS), "top_candidates"),
@@ -107,10 +116,11 @@ def bucket_stream(envelopes: DataFrame, limits: Limits, windows: Windows, stream
     minute = F.window("event_time", f"{windows.bucket_seconds} seconds")
     return (
         in_time.withWatermark("event_time", f"{stream.watermark_s} seconds")
-        .groupBy(minute.alias("minute"))
+        .groupBy(minute.alias("minute"), B.vehicle_part(stream.bucket_parts).alias("part"))
         .agg(*B.bucket_state_aggs(limits), F.max("ingest_s").alias("last_ingest_s"))
         .select(
             (F.unix_seconds(F.col("minute.start")) / F.lit(windows.bucket_seconds)).cast("bigint").alias("bucket_id"),
+            "part",
             "reading_count",
             "speed_total",
             "rpm_total",
@@ -187,4 +197,4 @@ def run_live_job(
     for query in queries:
         if query.exception() is not None:
             raise query.exception()
-    return repair_late_buckets(spark, root, limits, windows, retention)
+    return repair_late_buckets(spark, root, limits, windows, stream)

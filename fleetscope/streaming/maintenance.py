@@ -15,41 +15,44 @@ from fleetscope.operators import live_tables as LT
 from fleetscope.settings import DEFAULT_RETENTION, Retention
 from fleetscope.sources.snapshots import mark_ready, new_snapshot
 from fleetscope.streaming import tables as T
-from fleetscope.streaming.layout import LiveLayout
+from fleetscope.streaming.layout import LiveLayout, newest_number
 
 
-def _publish(spark: SparkSession, root: str, name: str, table: DataFrame, through: int, as_of: int) -> str:
+def _publish(spark: SparkSession, root: str, name: str, table: DataFrame, through: int, alive_after: int) -> str:
     snapshot = new_snapshot(LiveLayout(root).table(f"{name}_base"))
     table.write.mode("errorifexists").parquet(f"{snapshot}/table")
-    covered = spark.createDataFrame([(through, as_of)], "through bigint, as_of bigint")
+    covered = spark.createDataFrame([(through, alive_after)], "through bigint, alive_after bigint")
     covered.coalesce(1).write.mode("errorifexists").parquet(f"{snapshot}/through")
     mark_ready(spark, snapshot)
     return snapshot
 
 
-def apply_telemetry_retention(spark: SparkSession, root: str, as_of: int) -> DataFrame:
+def apply_telemetry_retention(spark: SparkSession, root: str, as_of: int,
+                              retention: Retention = DEFAULT_RETENTION) -> DataFrame:
     """Rewrite the telemetry table as of ``as_of``: one row per key, expired rows gone.
 
     Each row's expiry stamp already carries the telemetry lifetime.
     """
-    batches = spark.read.parquet(LiveLayout(root).table("telemetry"))
-    through = batches.agg(F.max("batch_id")).head()[0]
-    if through is None:
+    through = newest_number(spark, LiveLayout(root).table("telemetry"))
+    if through < 0:
         return T.telemetry(spark, root)
-    current = LT.latest_per_second(T.telemetry_rows(spark, root, int(through)))
+    current = LT.latest_per_second(T.telemetry_rows(spark, root, through))
     kept = LT.telemetry_retention(current.select(*LT.TELEMETRY_COLUMNS), as_of)
-    snapshot = _publish(spark, root, "telemetry", kept, int(through), as_of)
+    snapshot = _publish(spark, root, "telemetry", kept, through, as_of - retention.telemetry_ttl_s)
     return spark.read.parquet(f"{snapshot}/table")
 
 
 def apply_bucket_retention(spark: SparkSession, root: str, as_of: int,
                            retention: Retention = DEFAULT_RETENTION) -> DataFrame:
-    """Rewrite the bucket table as of ``as_of``: buckets past their lifetime gone."""
-    through = T.bucket_versions(spark, root).agg(F.max("version")).head()[0]
-    if through is None:
+    """Rewrite the bucket table as of ``as_of``: buckets past their lifetime gone.
+
+    A bucket lives as long as any of its parts was updated in time.
+    """
+    through = newest_number(spark, LiveLayout(root).table("buckets"), "version")
+    if through < 0:
         return T.published_bucket_table(spark, root)
-    state = T.latest_bucket_state(spark, root, int(through))
-    expiring = state.withColumn("expires_at", F.col("last_ingest_s") + F.lit(retention.bucket_ttl_s))
-    kept = LT.bucket_retention(expiring, as_of).select(*T.STATE_COLUMNS)
-    _publish(spark, root, "buckets", kept, int(through), as_of)
+    parts = T.latest_bucket_parts(spark, root, through)
+    updated = parts.groupBy("bucket_id").agg((F.max("last_ingest_s") + F.lit(retention.bucket_ttl_s)).alias("expires_at"))
+    kept = parts.join(LT.bucket_retention(updated, as_of), "bucket_id", "left_semi").select(*T.PART_COLUMNS)
+    _publish(spark, root, "buckets", kept, through, as_of - retention.bucket_ttl_s)
     return T.published_bucket_table(spark, root, retention=retention)

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.cleaning import bucket_of
+from fleetscope.operators import buckets as B
 from fleetscope.operators import ingest as I
 from fleetscope.operators import live_tables as LT
-from fleetscope.settings import DEFAULT_LIMITS, DEFAULT_RETENTION, DEFAULT_WINDOWS, Limits, Retention, Windows
+from fleetscope.settings import DEFAULT_LIMITS, DEFAULT_STREAM, DEFAULT_WINDOWS, Limits, StreamSettings, Windows
 from fleetscope.sources.envelopes import ENVELOPE_COLUMNS
 from fleetscope.streaming import tables as T
-from fleetscope.streaming.layout import LiveLayout, newest_version
+from fleetscope.streaming.layout import LiveLayout, batch_folder, newest_number
 
 
-def buckets_to_repair(spark: SparkSession, root: str, retention: Retention = DEFAULT_RETENTION) -> DataFrame:
+def buckets_to_repair(spark: SparkSession, root: str) -> DataFrame:
     """Buckets whose stored reading count falls short of the readings delivered for them.
 
     The rows query counts every valid reading per bucket whatever its
@@ -25,13 +26,13 @@ def buckets_to_repair(spark: SparkSession, root: str, retention: Retention = DEF
     arrival date on the left).
     """
     delivered = (
-        spark.read.parquet(LiveLayout(root).table("bucket_counts"))
+        T.bucket_counts(spark, root)
         .groupBy("bucket_id")
         .agg(F.sum("reading_count").alias("delivered_count"), F.max("last_ingest_s").alias("last_ingest_s"))
     )
-    removed_before = T.retention_moment(spark, root, "buckets")
-    if removed_before is not None:
-        delivered = delivered.where(F.col("last_ingest_s") + F.lit(retention.bucket_ttl_s) > F.lit(removed_before))
+    removed = T.alive_after(spark, root, "buckets")
+    if removed is not None:
+        delivered = delivered.where(F.col("last_ingest_s") > F.lit(removed))
     stored = T.latest_bucket_state(spark, root).select("bucket_id", F.col("reading_count").alias("stored_count"))
     joined = delivered.join(stored, "bucket_id", "left")
     return joined.where(
@@ -40,7 +41,7 @@ def buckets_to_repair(spark: SparkSession, root: str, retention: Retention = DEF
 
 
 def repair_late_buckets(spark: SparkSession, root: str, limits: Limits = DEFAULT_LIMITS,
-                        windows: Windows = DEFAULT_WINDOWS, retention: Retention = DEFAULT_RETENTION) -> int:
+                        windows: Windows = DEFAULT_WINDOWS, stream: StreamSettings = DEFAULT_STREAM) -> int:
     """Recompute the buckets that missed readings from the raw archive and store them.
 
     Only the archive's arrival-date partitions that hold readings of those
@@ -51,13 +52,12 @@ def repair_late_buckets(spark: SparkSession, root: str, limits: Limits = DEFAULT
     other. Several repairs without a stream update between them share it.
     Returns the number of buckets repaired.
     """
-    layout = LiveLayout(root)
-    affected = buckets_to_repair(spark, root, retention).persist()
+    affected = buckets_to_repair(spark, root).persist()
     try:
         repaired = affected.count()
         if not repaired:
             return 0
-        counts = spark.read.parquet(layout.table("bucket_counts"))
+        counts = T.bucket_counts(spark, root)
         dates = [
             row.ingest_date
             for row in counts.join(affected, "bucket_id", "left_semi").select("ingest_date").distinct().collect()
@@ -67,11 +67,12 @@ def repair_late_buckets(spark: SparkSession, root: str, limits: Limits = DEFAULT
             "bucket_id", bucket_of("epoch_s", windows.bucket_seconds)
         )
         touched = readings.join(affected, "bucket_id", "left_semi").drop("bucket_id")
-        fixed = LT.bucket_state_with_expiry(touched, limits, windows).select(*T.STATE_COLUMNS)
-        buckets = layout.table("buckets")
-        newest = newest_version(spark, buckets)
+        part = B.vehicle_part(stream.bucket_parts).alias("part")
+        fixed = LT.bucket_state_with_expiry(touched, limits, windows, (part,)).select(*T.PART_COLUMNS)
+        buckets = LiveLayout(root).table("buckets")
+        newest = newest_number(spark, buckets, "version")
         version = newest if newest % 2 else newest + 1
-        fixed.write.mode("append").parquet(f"{buckets}/version={version}")
+        fixed.write.mode("append").parquet(batch_folder(buckets, version, "version"))
         return repaired
     finally:
         affected.unpersist()

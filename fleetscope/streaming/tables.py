@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.exact_mean import SUM_TYPE
+from fleetscope.operators import buckets as B
 from fleetscope.operators import ingest as I
 from fleetscope.operators import live_tables as LT
-from fleetscope.settings import DEFAULT_RETENTION, DEFAULT_WINDOWS, Retention, Windows
+from fleetscope.settings import DEFAULT_RETENTION, DEFAULT_STREAM, DEFAULT_WINDOWS, Retention, Windows
 from fleetscope.sources.envelopes import ENVELOPE_COLUMNS
 from fleetscope.sources.snapshots import latest_snapshot
-from fleetscope.streaming.layout import LiveLayout, path_exists
+from fleetscope.streaming import layout as folders
+from fleetscope.streaming.layout import LiveLayout, generation_folders, path_exists
 
-STATE_COLUMNS = (
+# A bucket's state is stored in parts, each with the readings of some of the vehicles.
+PART_COLUMNS = (
     "bucket_id",
+    "part",
     "reading_count",
     "speed_total",
     "rpm_total",
@@ -25,48 +29,49 @@ STATE_COLUMNS = (
     "active_vehicle_ids",
     "last_ingest_s",
 )
-STATE_SCHEMA = (
-    f"bucket_id bigint, reading_count bigint, speed_total {SUM_TYPE}, rpm_total {SUM_TYPE}, "
+PART_SCHEMA = (
+    f"bucket_id bigint, part int, reading_count bigint, speed_total {SUM_TYPE}, rpm_total {SUM_TYPE}, "
     f"load_total {SUM_TYPE}, health_sum bigint, high_rpm_count bigint, high_load_count bigint, "
     "active_vehicle_ids array<string>, last_ingest_s bigint"
 )
 
 
-def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
+def _read(spark: SparkSession, table: str, schema: str | None = None, since: int = 0) -> DataFrame:
+    """A table's micro-batches, without the generations that end before batch ``since``."""
+    found = generation_folders(spark, table, since)
+    if found:
+        return spark.read.option("basePath", table).parquet(*found)
     if schema is None:
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(table)
     return spark.createDataFrame([], schema)
 
 
-def compacted_base(spark: SparkSession, root: str, name: str) -> tuple[DataFrame | None, int | None]:
-    """The newest compacted copy of a table and the last micro-batch (or version) it covers."""
+def compacted_base(spark: SparkSession, root: str, name: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted copy of a table and the last micro-batch (or version) it covers; -1 without one."""
     snapshot = latest_snapshot(spark, LiveLayout(root).table(f"{name}_base"))
     if snapshot is None:
-        return None, None
+        return None, -1
     through = spark.read.parquet(f"{snapshot}/through").head().through
     return spark.read.parquet(f"{snapshot}/table"), int(through)
 
 
-def retention_moment(spark: SparkSession, root: str, name: str) -> int | None:
-    """The ``as_of`` of the newest retention run over a table, if any."""
+def alive_after(spark: SparkSession, root: str, name: str) -> int | None:
+    """The arrival second up to which the newest retention run removed rows, if there was one."""
     snapshot = latest_snapshot(spark, LiveLayout(root).table(f"{name}_base"))
     if snapshot is None:
         return None
-    return int(spark.read.parquet(f"{snapshot}/through").head().as_of)
+    return int(spark.read.parquet(f"{snapshot}/through").head().alive_after)
 
 
 def telemetry_rows(spark: SparkSession, root: str, upto_batch: int | None = None) -> DataFrame:
     """Stored telemetry rows before the per-second merge: the compacted base, then newer batches."""
-    batches = _read(spark, LiveLayout(root).table("telemetry"))
+    base, through = compacted_base(spark, root, "telemetry")
+    empty = None if base is None else base.limit(0).withColumn("batch_id", F.lit(0)).schema
+    batches = _read(spark, LiveLayout(root).table("telemetry"), empty, through + 1)
     if upto_batch is not None:
         batches = batches.where(F.col("batch_id") <= F.lit(upto_batch))
-    base, through = compacted_base(spark, root, "telemetry")
-    if base is None:
-        return batches.select(*LT.TELEMETRY_COLUMNS)
     newer = batches.where(F.col("batch_id") > F.lit(through)).select(*LT.TELEMETRY_COLUMNS)
-    return base.select(*LT.TELEMETRY_COLUMNS).unionByName(newer)
+    return newer if base is None else base.select(*LT.TELEMETRY_COLUMNS).unionByName(newer)
 
 
 def telemetry(spark: SparkSession, root: str) -> DataFrame:
@@ -83,40 +88,66 @@ def rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, LiveLayout(root).archive).select(*ENVELOPE_COLUMNS, "ingest_date")
+    return spark.read.parquet(LiveLayout(root).archive).select(*ENVELOPE_COLUMNS, "ingest_date")
+
+
+def bucket_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Readings per bucket, arrival date and micro-batch, however late they came."""
+    return _read(spark, LiveLayout(root).table("bucket_counts"))
 
 
-def bucket_versions(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, LiveLayout(root).table("buckets"), STATE_SCHEMA + ", version bigint")
+def bucket_versions(spark: SparkSession, root: str, since: int = 0) -> DataFrame:
+    return _read(spark, LiveLayout(root).table("buckets"), PART_SCHEMA + ", version bigint", since)
 
 
-def bucket_state_rows(spark: SparkSession, root: str, upto_version: int | None = None) -> DataFrame:
-    """Stored bucket versions: the compacted base (as its covered version), then newer versions."""
-    versions = bucket_versions(spark, root)
+def latest_bucket_parts(spark: SparkSession, root: str, upto_version: int | None = None) -> DataFrame:
+    """The fullest state of every part of a bucket, the newest of equally full ones.
+
+    A stream update, a repair or the compacted base may hold it. A stream update
+    counts no readings behind its watermark, so it never hides a fuller repair. A repair
+    may have been added to the last version that the base covers, so that one is read again.
+    """
+    base, through = compacted_base(spark, root, "buckets")
+    versions = bucket_versions(spark, root, max(through, 0)).where(F.col("version") >= F.lit(through))
     if upto_version is not None:
         versions = versions.where(F.col("version") <= F.lit(upto_version))
-    base, through = compacted_base(spark, root, "buckets")
-    if base is None:
-        return versions
-    kept = base.select(*STATE_COLUMNS, F.lit(through).cast("bigint").alias("version"))
-    return kept.unionByName(versions.where(F.col("version") > F.lit(through)))
+    rows = versions.select(*PART_COLUMNS, "version")
+    if base is not None:
+        rows = base.select(*PART_COLUMNS, F.lit(through).cast("bigint").alias("version")).unionByName(rows)
+    rest = [c for c in PART_COLUMNS if c not in ("bucket_id", "part")]
+    latest = rows.groupBy("bucket_id", "part").agg(F.max_by(F.struct(*rest), F.struct("reading_count", "version")).alias("s"))
+    return latest.select("bucket_id", "part", *[F.col(f"s.{c}").alias(c) for c in rest])
 
 
-def latest_bucket_state(spark: SparkSession, root: str, upto_version: int | None = None) -> DataFrame:
-    """Each bucket's fullest state, the newest of equally full ones.
+def latest_bucket_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each bucket's state, merged from its parts, without the buckets that retention removed."""
+    state = B.merge_bucket_states(latest_bucket_parts(spark, root), [F.max("last_ingest_s").alias("last_ingest_s")])
+    removed = alive_after(spark, root, "buckets")
+    return state if removed is None else state.where(F.col("last_ingest_s") > F.lit(removed))
 
-    A stream update, a repair or the compacted base may hold it. A stream update
-    counts no readings behind its watermark, so it never hides a fuller repair.
+
+def vehicle_sightings(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The newest readings per vehicle and micro-batch, from the newest complete generation before batch ``before``.
+
+    A generation begins with every vehicle known so far, so older ones are not needed.
     """
-    versions = bucket_state_rows(spark, root, upto_version)
-    rest = [c for c in STATE_COLUMNS if c != "bucket_id"]
-    latest = versions.groupBy("bucket_id").agg(F.max_by(F.struct(*rest), F.struct("reading_count", "version")).alias("s"))
-    return latest.select("bucket_id", *[F.col(f"s.{c}").alias(c) for c in rest])
+    table = LiveLayout(root).table("vehicles")
+    for folder in reversed(generation_folders(spark, table)):
+        first = int(folder.rpartition("=")[2]) * folders.GENERATION
+        if (before is None or first < before) and path_exists(spark, f"{folders.batch_folder(table, first)}/_SUCCESS"):
+            return spark.read.parquet(folder).select(*LT.VEHICLE_COLUMNS)
+    raise FileNotFoundError(table)
+
+
+def latest_vehicle_state(spark: SparkSession, root: str, as_of: int, silent_s: int = DEFAULT_STREAM.silent_s) -> DataFrame:
+    """Each vehicle's last known reading, and whether it has been silent for more than ``silent_s`` at ``as_of``."""
+    latest = LT.latest_per_vehicle(vehicle_sightings(spark, root))
+    return latest.withColumn("is_silent", F.lit(as_of) - F.col("seen_s") > F.lit(silent_s))
 
 
 def top_speeds(spark: SparkSession, root: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     candidates = _read(spark, LiveLayout(root).table("top_candidates"))
-    return LT.rank_top_candidates(candidates.drop("batch_id", "rank"), windows)
+    return LT.rank_top_candidates(candidates.drop("generation", "batch_id", "rank"), windows)
 
 
 def bucket_table(spark: SparkSession, root: str, windows: Windows = DEFAULT_WINDOWS,

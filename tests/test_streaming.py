@@ -10,6 +10,7 @@ from fleetscope.operators import ingest as I
 from fleetscope.operators import live_tables as LT
 from fleetscope.settings import StreamSettings
 from fleetscope.sources.envelopes import read_envelope_stream
+from fleetscope.streaming import layout
 from fleetscope.streaming import tables as T
 from fleetscope.streaming.live_job import run_live_job
 from fleetscope.streaming.maintenance import apply_bucket_retention, apply_telemetry_retention
@@ -135,3 +136,47 @@ def test_retention_rewrites_what_readers_see(spark, scratch):
     kept = apply_telemetry_retention(spark, root, telemetry_as_of)
     assert kept.where(F.col("expires_at") <= telemetry_as_of).count() == 0
     assert sorted(map(repr, T.telemetry(spark, root).collect())) == sorted(map(repr, kept.collect()))
+
+
+def plain_vehicle_state(readings, as_of):
+    """The reading each vehicle was last seen with: by the earlier of its clock and its arrival, then by seq."""
+    latest = {}
+    for r in readings.collect():
+        rank = (min(r.epoch_s, r.ingest_s), r.seq)
+        if r.vehicle_id not in latest or rank > latest[r.vehicle_id][0]:
+            latest[r.vehicle_id] = (rank, r)
+    return {v: (seen, seq, r.latitude, r.speed, as_of - seen > 300) for v, ((seen, seq), r) in latest.items()}
+
+
+def test_short_generations_change_nothing(spark, scratch, monkeypatch):
+    """Generations of two micro-batches, cut in two ways; vehicles are known from a complete generation on."""
+    monkeypatch.setattr(layout, "GENERATION", 2)
+    parts, as_of = pieces(), START + 7500
+    rows = [r for part in parts for r in part]
+    batch = spark.createDataFrame(rows, "seq bigint, partition_key string, data string, arrival_s bigint").select(
+        "seq", "partition_key", "data", F.timestamp_seconds("arrival_s").alias("arrival_time"))
+    readings = I.ingest_readings(batch)
+    for name, cut in (("three", parts), ("six", [rows[i : i + 3] for i in range(0, len(rows), 3)])):
+        folder, root = f"{scratch}/{name}", f"{scratch}/{name}/tables"
+        for index, part in enumerate(cut):
+            _write_piece(spark, part, folder, index)
+        run_live_job(spark, read_envelope_stream(spark, f"{folder}/source", max_files_per_trigger=1), root)
+        state = T.latest_vehicle_state(spark, root, as_of).collect()
+        assert {r.vehicle_id: (r.seen_s, r.seq, r.latitude, r.speed, r.is_silent) for r in state} == plain_vehicle_state(readings, as_of)
+        stored = T.published_bucket_table(spark, root)
+        expected = LT.bucket_table(readings).select(*LT.BUCKET_TABLE_COLUMNS)
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, expected.collect()))
+    # After retention, readers open only the generation that holds newer batches.
+    before = sorted(map(repr, T.telemetry(spark, root).collect()))
+    apply_telemetry_retention(spark, root, START)
+    assert sorted(map(repr, T.telemetry(spark, root).collect())) == before
+    assert not any("generation=0" in f or "generation=1" in f for f in T.telemetry_rows(spark, root).inputFiles())
+
+
+def test_no_part_holds_the_whole_fleet(spark, scratch):
+    fleet = [_envelope(i, f"V{i}", START + 5, START + 6, 50.0) for i in range(200)]
+    _write_piece(spark, fleet, scratch, 0)
+    run_live_job(spark, read_envelope_stream(spark, f"{scratch}/source"), f"{scratch}/tables")
+    parts = T.bucket_versions(spark, f"{scratch}/tables").collect()
+    assert max(len(r.active_vehicle_ids) for r in parts) < 30
+    assert len(T.published_bucket_table(spark, f"{scratch}/tables").first().active_vehicle_ids) == 200
