@@ -41,3 +41,9 @@ def utc_day_start_micros(day: Column | str) -> Column:
     """Microseconds since the epoch at 00:00 UTC of a date."""
     c = F.col(day) if isinstance(day, str) else day
     return F.unix_date(c).cast("bigint") * F.lit(86_400_000_000)
+
+
+def canonical_id(vehicle_id: Column | str) -> Column:
+    """An id without spaces at its ends, and without the ``.0`` that an export adds to a whole number."""
+    c = F.col(vehicle_id) if isinstance(vehicle_id, str) else vehicle_id
+    return F.regexp_replace(F.trim(c), r"\A([0-9]+)\.0\z", "$1")

@@ -10,7 +10,7 @@ bucket means are never averaged.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,8 +62,8 @@ def assign_buckets(readings: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> D
     )
 
 
-def bucket_state_aggs(limits: Limits = DEFAULT_LIMITS) -> list[Column]:
-    """Aggregates of one bucket's readings: the additive bucket state."""
+def total_aggs(limits: Limits = DEFAULT_LIMITS) -> list[Column]:
+    """The additive totals of some readings."""
     return [
         F.count(F.lit(1)).alias("reading_count"),
         exact_sum("speed").alias("speed_total"),
@@ -72,10 +72,24 @@ def bucket_state_aggs(limits: Limits = DEFAULT_LIMITS) -> list[Column]:
         F.sum(S.health_score(limits)).cast("bigint").alias("health_sum"),
         F.count_if(S.is_high_rpm(limits)).alias("high_rpm_count"),
         F.count_if(S.is_high_load(limits)).alias("high_load_count"),
-        F.collect_set(F.when(S.is_active(), F.col("vehicle_id"))).alias("active_vehicle_ids"),
     ]
 
 
+def merged_totals(column: Callable[[str], Column] = F.col) -> list[Column]:
+    """Aggregates that combine such totals."""
+    return [
+        F.sum(column("reading_count")).cast("bigint").alias("reading_count"),
+        *[merge_sum(column(c)).alias(c) for c in ("speed_total", "rpm_total", "load_total")],
+        *[F.sum(column(c)).cast("bigint").alias(c) for c in ("health_sum", "high_rpm_count", "high_load_count")],
+    ]
+
+
+def bucket_state_aggs(limits: Limits = DEFAULT_LIMITS) -> list[Column]:
+    """Aggregates of one bucket's readings: the additive bucket state."""
+    moving = F.collect_set(F.when(S.is_active(), F.col("vehicle_id")))
+    return [*total_aggs(limits), moving.alias("active_vehicle_ids")]
+
+
 def bucket_state(readings: DataFrame, limits: Limits = DEFAULT_LIMITS,
                  windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Additive state per bucket with at least one reading.
@@ -98,13 +112,7 @@ def vehicle_part(parts: int) -> Column:
 def merge_bucket_states(states: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
     """Combine partial bucket states (from parts, batches or repairs) into one row per bucket."""
     return states.groupBy("bucket_id").agg(
-        F.sum("reading_count").cast("bigint").alias("reading_count"),
-        merge_sum("speed_total").alias("speed_total"),
-        merge_sum("rpm_total").alias("rpm_total"),
-        merge_sum("load_total").alias("load_total"),
-        F.sum("health_sum").cast("bigint").alias("health_sum"),
-        F.sum("high_rpm_count").cast("bigint").alias("high_rpm_count"),
-        F.sum("high_load_count").cast("bigint").alias("high_load_count"),
+        *merged_totals(),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("active_vehicle_ids")))).alias("active_vehicle_ids"),
         *more,
     )
@@ -276,40 +284,27 @@ def _exploded_windows(state: DataFrame, windows: Windows, wanted: DataFrame | No
     ).withColumn("carrier", F.coalesce(F.col("position") == 0, F.lit(True)))
 
 
-def rolling_metrics(state: DataFrame, windows: Windows = DEFAULT_WINDOWS, top_vehicles: bool = False,
-                    wanted: DataFrame | None = None) -> DataFrame:
-    """Five-minute windows sliding by one bucket, rolled up from bucket state.
+def window_state(readings: DataFrame, limits: Limits = DEFAULT_LIMITS, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Bucket totals for rolling windows, with counts in place of vehicle lists.
 
-    The window ending at bucket b covers b-4..b; there is one row per b whose
-    window holds a reading. Moving vehicles are counted once per window by a
-    distinct count over (window, vehicle) pairs rather than one large array
-    per window, in the same aggregation as the totals. With ``top_vehicles``
-    (and a ``top_speeds`` column in the state, as the stored bucket table
-    has) each window also gets its five fastest distinct vehicles, from at
-    most five stored entries per bucket. ``wanted`` limits the work to the
-    windows named in its ``window_end_bucket`` column.
+    A vehicle counts once in a window, in the last of the window's minutes in which it moved. So
+    ``newest_in`` holds, for the window that ends k minutes later, how many vehicles
+    moved in this bucket and not again before that end. The counts come from one row
+    per vehicle and minute, whatever the size of the fleet.
     """
-    rows = _exploded_windows(state, windows, wanted)
+    timed = readings.where(F.col("epoch_s").isNotNull()).withColumn("bucket_id", bucket_of("epoch_s", windows.bucket_seconds))
+    minutes = timed.groupBy("bucket_id", "vehicle_id").agg(
+        *total_aggs(limits), F.max(S.is_active() & F.col("vehicle_id").isNotNull()).alias("moved")
+    )
+    later = Window.partitionBy("vehicle_id").orderBy(F.desc("bucket_id")).rowsBetween(Window.unboundedPreceding, -1)
+    again = F.last(F.when(F.col("moved"), F.col("bucket_id")), ignorenulls=True).over(later)
+    quiet = F.coalesce(again - F.col("bucket_id"), F.lit(windows.rolling_buckets))
+    newest = [F.count_if(F.col("moved") & (F.col("quiet") > k)) for k in range(windows.rolling_buckets)]
+    return minutes.withColumn("quiet", quiet).groupBy("bucket_id").agg(*merged_totals(), F.array(*newest).alias("newest_in"))
 
-    def carried(column: str) -> Column:
-        return F.when(F.col("carrier"), F.col(column))
 
-    totals = rows.groupBy("window_end_bucket").agg(
-        F.sum(carried("reading_count")).cast("bigint").alias("reading_count"),
-        merge_sum(carried("speed_total")).alias("speed_total"),
-        merge_sum(carried("rpm_total")).alias("rpm_total"),
-        merge_sum(carried("load_total")).alias("load_total"),
-        F.sum(carried("health_sum")).cast("bigint").alias("health_total"),
-        F.sum(carried("high_rpm_count")).cast("bigint").alias("high_rpm_count"),
-        F.sum(carried("high_load_count")).cast("bigint").alias("high_load_count"),
-        F.count_distinct("vehicle_id").cast("bigint").alias("active_vehicles"),
-        *(
-            [fastest_distinct_vehicles(F.flatten(F.collect_list(carried("top_speeds"))), windows.top_n)
-             .alias("top_vehicles")]
-            if top_vehicles
-            else []
-        ),
-    )
+def _window_figures(totals: DataFrame, windows: Windows, more: Sequence[str] = ()) -> DataFrame:
+    """The published columns of windows from their summed totals."""
     first = windows.rolling_buckets - 1
     return totals.select(
         "window_end_bucket",
@@ -319,20 +314,52 @@ def rolling_metrics(state: DataFrame, windows: Windows = DEFAULT_WINDOWS, top_ve
         mean_half_up("speed_total", "reading_count").alias("avg_speed"),
         mean_half_up("rpm_total", "reading_count").alias("avg_rpm"),
         mean_half_up("load_total", "reading_count").alias("avg_engine_load"),
-        mean_half_up("health_total", "reading_count").alias("fleet_health"),
+        mean_half_up("health_sum", "reading_count").alias("fleet_health"),
         "high_rpm_count",
         "high_load_count",
         "active_vehicles",
-        *(["top_vehicles"] if top_vehicles else []),
+        *more,
     )
 
 
-def window_active_vehicles(state: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """Distinct moving vehicles per five-minute window; 0 when nobody moved."""
-    rows = _exploded_windows(state.select("bucket_id", "active_vehicle_ids"), windows)
-    return rows.groupBy("window_end_bucket").agg(
-        F.count_distinct("vehicle_id").cast("bigint").alias("active_vehicles")
+def rolling_metrics(readings: DataFrame, limits: Limits = DEFAULT_LIMITS, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Five-minute windows sliding by one bucket, computed from readings.
+
+    The window ending at bucket b covers b-4..b; there is one row per b whose
+    window holds a reading.
+    """
+    framed = _windows_of(window_state(readings, limits, windows), windows)
+    newest = F.get("newest_in", (F.col("window_end_bucket") - F.col("bucket_id")).cast("int"))
+    totals = framed.groupBy("window_end_bucket").agg(*merged_totals(), F.sum(newest).cast("bigint").alias("active_vehicles"))
+    return _window_figures(totals, windows)
+
+
+def stored_rolling_metrics(table: DataFrame, windows: Windows = DEFAULT_WINDOWS, wanted: DataFrame | None = None) -> DataFrame:
+    """Windows as in :func:`rolling_metrics`, rolled up from the stored bucket table, with their fastest vehicles.
+
+    Moving vehicles are counted once per window by a distinct count over
+    (window, vehicle) pairs, in the same aggregation as the totals. Each window
+    gets its five fastest distinct vehicles from at most five stored entries per
+    bucket. ``wanted`` limits the work to the windows named in its
+    ``window_end_bucket`` column.
+    """
+    rows = _exploded_windows(table, windows, wanted)
+
+    def carried(column: str) -> Column:
+        return F.when(F.col("carrier"), F.col(column))
+
+    top = fastest_distinct_vehicles(F.flatten(F.collect_list(carried("top_speeds"))), windows.top_n)
+    totals = rows.groupBy("window_end_bucket").agg(
+        *merged_totals(carried),
+        F.count_distinct("vehicle_id").cast("bigint").alias("active_vehicles"),
+        top.alias("top_vehicles"),
     )
+    return _window_figures(totals, windows, ["top_vehicles"])
+
+
+def window_active_vehicles(readings: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Distinct moving vehicles per five-minute window; 0 when nobody moved."""
+    return rolling_metrics(readings, windows=windows).select("window_end_bucket", "active_vehicles")
 
 
 def bucket_active_sketches(readings: DataFrame, windows: Windows = DEFAULT_WINDOWS, lg_config_k: int = 14) -> DataFrame:

@@ -135,6 +135,19 @@ def profile_from_state(state: DataFrame) -> DataFrame:
     )
 
 
+def counted_profile_from_state(state: DataFrame) -> DataFrame:
+    """Serving rows with the number of readings behind each."""
+    vehicles = state.where(F.col("vehicle_id").isNotNull())
+    return vehicles.select(
+        "vehicle_id",
+        "reading_count",
+        mean_half_up("speed_sum", "speed_count").alias("avg_speed"),
+        "max_rpm",
+        mean_half_up("load_sum", "load_count").alias("avg_engine_load"),
+        "overspeed_events",
+    )
+
+
 def stats_from_state(state: DataFrame) -> DataFrame:
     """Vehicle-page stats from per-vehicle state; the null-id group is left out."""
     return state.where(F.col("vehicle_id").isNotNull()).select(

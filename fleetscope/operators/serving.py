@@ -178,7 +178,7 @@ def live_page_answers(requests: DataFrame, bucket_table: DataFrame, windows: Win
     asked = requests.where(requested_route(F.col("path")) == "/api/live").select(
         "request_id", minute.alias("window_end_bucket")
     )
-    found = B.rolling_metrics(bucket_table, windows, top_vehicles=True, wanted=asked)
+    found = B.stored_rolling_metrics(bucket_table, windows, asked)
     numbers = [F.coalesce(c, F.lit(0).cast(found.schema[c].dataType)).alias(c) for c in LIVE_SUMMARY_COLUMNS[:-1]]
     top = F.coalesce("top_vehicles", F.array().cast(f"array<{TOP_VEHICLE_ENTRY}>")).alias("top_vehicles")
     return asked.join(found, "window_end_bucket", "left").select("request_id", *numbers, top)

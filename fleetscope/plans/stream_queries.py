@@ -70,11 +70,11 @@ def bucket_top_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.rolling_metrics(B.bucket_state(readings(spark, tables_dir)))
+    return B.rolling_metrics(readings(spark, tables_dir))
 
 
 def window_active_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.window_active_vehicles(B.bucket_state(readings(spark, tables_dir)))
+    return B.window_active_vehicles(readings(spark, tables_dir))
 
 
 def approx_bucket_active_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,6 +87,6 @@ def approx_window_active_vehicles(spark: SparkSession, tables_dir: str) -> DataF
 
 def rolling_vs_historical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each rolling window of the stream against the historical fleet means."""
-    rolling = B.rolling_metrics(B.bucket_state(readings(spark, tables_dir)))
+    rolling = B.rolling_metrics(readings(spark, tables_dir))
     fleet = H.fleet_summary(read_history(spark, history_path(tables_dir)))
     return SV.rolling_vs_historical(rolling, fleet)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import threading
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -52,11 +53,11 @@ def mark_ready(spark: SparkSession, snapshot: str) -> None:
     fs.create(path, False).close()
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """The newest ready snapshot under ``root``, or None if there is none."""
+def _newest_first(spark: SparkSession, root: str) -> Iterator[str]:
+    """The ready snapshots under ``root``, the newest first."""
     fs, path = _fs(spark, root.rstrip("/"))
     if not fs.exists(path):
-        return None
+        return
     names = sorted(
         (status.getPath().toString() for status in fs.listStatus(path)
          if status.isDirectory() and status.getPath().getName().startswith(PREFIX)),
@@ -65,5 +66,14 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     for name in names:
         marker_fs, marker = _fs(spark, f"{name}/{READY_MARKER}")
         if marker_fs.exists(marker):
-            return name
-    return None
+            yield name
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> str | None:
+    """The newest ready snapshot under ``root``, or None if there is none."""
+    return next(_newest_first(spark, root), None)
+
+
+def ready_snapshots(spark: SparkSession, root: str) -> list[str]:
+    """All ready snapshots under ``root``, the oldest first."""
+    return list(_newest_first(spark, root))[::-1]

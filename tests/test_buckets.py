@@ -45,7 +45,7 @@ def test_top_speeds_rank_readings_with_ties_by_seq(spark):
 
 
 def test_rolling_windows(spark):
-    rolling = {r.window_end_bucket: r for r in B.rolling_metrics(B.bucket_state(readings(spark))).collect()}
+    rolling = {r.window_end_bucket: r for r in B.rolling_metrics(readings(spark)).collect()}
     assert sorted(rolling) == list(range(28401120, 28401130))
     w = rolling[28401124]
     assert (w.reading_count, w.avg_speed, w.avg_rpm, w.avg_engine_load, w.fleet_health, w.active_vehicles) == (
@@ -53,7 +53,7 @@ def test_rolling_windows(spark):
     w = rolling[28401125]
     assert (w.reading_count, w.avg_speed, w.avg_rpm, w.avg_engine_load, w.fleet_health, w.active_vehicles) == (
         2, 25.0, 1050.0, 17.5, 100.0, 1)
-    active = {r.window_end_bucket: r.active_vehicles for r in B.window_active_vehicles(B.bucket_state(readings(spark))).collect()}
+    active = {r.window_end_bucket: r.active_vehicles for r in B.window_active_vehicles(readings(spark)).collect()}
     assert active == {b: r.active_vehicles for b, r in rolling.items()}
 
 
@@ -86,7 +86,7 @@ def test_approximate_counts_are_close(spark):
 
 def test_window_top_vehicles_match_live_summary(spark):
     table = LT.bucket_table(readings(spark))
-    rolling = {r.window_end_bucket: r for r in B.rolling_metrics(table, top_vehicles=True).collect()}
+    rolling = {r.window_end_bucket: r for r in B.stored_rolling_metrics(table).collect()}
     for end in (28401124, 28401125, 28401129):
         summary = SV.live_summary(table, end * 60).head()
         assert rolling[end].top_vehicles == summary.top_vehicles

@@ -72,3 +72,9 @@ def test_each_payload_is_parsed_once(spark, data_root, query):
     # One parse into the string map; a typed parse of the id runs only for ids that spell a
     # boolean, list or object, inside a CASE.
     assert plan_text(query(spark, f"{data_root}/sf0.001")).count("from_json(ArrayType(MapType(StringType,StringType") == 1
+
+
+@pytest.mark.parametrize("query", [sq.rolling_metrics, sq.window_active_vehicles], ids=lambda q: q.__name__)
+def test_windows_gather_no_vehicle_lists(spark, data_root, query):
+    plan = plan_text(query(spark, f"{data_root}/sf0.001"))
+    assert "collect_set" not in plan and "active_vehicle_ids" not in plan

@@ -67,7 +67,7 @@ def test_rolling_windows(spark, stream):
     for r in readings:
         for end in range(r[2] // 60, r[2] // 60 + 5):
             windows[end].append(r)
-    got = {r.window_end_bucket: r for r in B.rolling_metrics(B.bucket_state(I.ingest_readings(env))).collect()}
+    got = {r.window_end_bucket: r for r in B.rolling_metrics(I.ingest_readings(env)).collect()}
     assert set(got) == set(windows)
     for end, rows in windows.items():
         g = got[end]
