@@ -28,6 +28,8 @@ FRACTION_TEXT = r"^-?[0-9]+(\.[0-9]+([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)$"
 QUOTED_SPECIAL = r'^"(NaN|Infinity|-Infinity)"$'
 # Private-use characters that stand around numbers, and for escapes, while a payload is parsed.
 OPEN, CLOSE, SLASH, QUOTE = "\ue000", "\ue001", "\ue002", "\ue003"
+# Texts with a number that Spark's JSON reader would write anew: exponents, trailing zeros, very long, large or small fractions.
+REWRITTEN_NUMBER = r"[0-9][eE][-+0-9]|\.[0-9]+0[^0-9]|[0-9]{7}\.|0\.00|\.[0-9]{12}|-0|NaN|Infinity"
 STRING_OR_NUMBER = r'("[^"]*+")|(-?(?:[0-9][0-9.eE+-]*+|NaN|Infinity))'
 
 
@@ -57,13 +59,14 @@ def _marked_numbers(text: Column) -> Column:
     """JSON text whose number literals are strings between two marks, so that a parser keeps them as written.
 
     Escaped backslashes and quotes are set aside first; then a string is whatever stands
-    between two quotes. A text that already holds a mark is left as it is.
+    between two quotes. A text that already holds a mark is left as it is, and so is one
+    whose numbers a parser keeps anyway.
     """
     plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit(SLASH)), F.lit('\\"'), F.lit(QUOTE))
     tokens = F.regexp_replace(plain, STRING_OR_NUMBER, f"$1{OPEN}$2{CLOSE}")
     for found, put in ((OPEN + CLOSE, ""), (OPEN, '"' + OPEN), (CLOSE, CLOSE + '"'), (QUOTE, '\\"'), (SLASH, "\\\\")):
         tokens = F.replace(tokens, F.lit(found), F.lit(put))
-    return F.when(text.rlike(f"[{OPEN}-{QUOTE}]"), text).otherwise(tokens)
+    return F.when(text.rlike(REWRITTEN_NUMBER) & ~text.rlike(f"[{OPEN}-{QUOTE}]"), tokens).otherwise(text)
 
 
 def _unmarked(value: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.cleaning import utc_date
-from fleetscope.functions.exact_mean import exact_sum, mean_half_up, merge_sum
+from fleetscope.functions.exact_mean import SUM_TYPE, exact_sum, mean_half_up, merge_sum
 from fleetscope.functions.scoring import is_overspeed
 from fleetscope.settings import DEFAULT_LIMITS, Limits
 
@@ -30,6 +30,13 @@ SUMMARY_COLUMNS = (
     "max_rpm",
 )
 
+# The columns of mergeable per-vehicle state.
+STATE_SCHEMA = (
+    f"vehicle_id string, reading_count bigint, speed_sum {SUM_TYPE}, speed_count bigint, max_speed double, "
+    f"min_speed double, rpm_sum {SUM_TYPE}, rpm_count bigint, max_rpm double, load_sum {SUM_TYPE}, "
+    "load_count bigint, overspeed_events bigint"
+)
+
 
 def record_count(readings: DataFrame) -> DataFrame:
     """One row: every reading, repeats and dirty rows included."""
