@@ -10,46 +10,51 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.chunks import give_back_memory, slices, utf8
+from fleetscope.llm.chunks import give_back_memory, slices
 from fleetscope.llm.ranking import ranked, spread
 from fleetscope.llm.store import stored
 from fleetscope.llm.tokens import WordTokens
 
+#: Text that is tokenized at once; a longer text is alone.
+STRETCH_BYTES = 2 << 20
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 RUNS = "length long, first long, last long, sequence long, copies long, offset long"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, plain_markers: bool = False) -> DataFrame:
     """Tokenize every text, add ``end_id``, and cut it into pieces of at most ``capacity`` ids.
 
     A row has the document's id, the piece's start, length and ids (little-endian
     unsigned 32-bit) and the document's token count. Texts are taken whole; a null
     or empty text is the single id ``end_id``. Only ``doc_id`` and ``text`` are read,
-    so other columns may have any names. Repeated rows are tokenized each.
+    so other columns may have any names. Repeated rows are tokenized each. Strings of special
+    tokens inside a text become those tokens, unless ``plain_markers`` is set.
     """
     end, step = end_id.to_bytes(4, "little"), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(tokenizer)
+        words = WordTokens(tokenizer, plain_markers)
         for batch in batches:
-            texts = batch.column(1)
-            if not len(texts):
+            if not len(batch):
                 continue
-            for first, last in slices(pc.binary_length(texts).to_pylist()):
+            for first, last in slices(pc.binary_length(batch["text"]).to_pylist(), STRETCH_BYTES):
                 part = batch.slice(first, last - first)
+                ids, ends = words.ids(part["text"])
+                flat, start = memoryview(ids.astype("<u4", copy=False).tobytes()), 0
                 out: dict[str, list] = {name: [] for name in ("doc_id", "start", "length", "ids", "doc_tokens")}
-                for doc_id, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
-                    ids = words.ids(text.decode("utf-8", "replace")) + end
-                    for at in range(0, len(ids), step):
-                        piece = ids[at : at + step]
-                        for name, value in zip(out, (doc_id, at // 4, len(piece) // 4, piece, len(ids) // 4), strict=True):
+                for doc_id, stop in zip(part["doc_id"].to_pylist(), (4 * ends).tolist(), strict=True):
+                    own, start = bytes(flat[start:stop]) + end, stop
+                    for at in range(0, len(own), step):
+                        piece = own[at : at + step]
+                        for name, value in zip(out, (doc_id, at // 4, len(piece) // 4, piece, len(own) // 4), strict=True):
                             out[name].append(value)
                 types = {"ids": pa.binary()}
                 yield pa.RecordBatch.from_pydict({k: pa.array(v, types.get(k, pa.int64())) for k, v in out.items()})
         del words
         give_back_memory()
 
-    return docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).mapInArrow(cut, PIECES)
+    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
+    return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(cut, PIECES)
 
 
 def packing_runs(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:

@@ -5,11 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from fleetscope.llm import components, near_duplicates as nd, packing, sharding
+from fleetscope.llm import components, near_duplicates as nd, packing, sharding, tokens
 from tests.llm.corpus import documents, empty, prose
 
 TOKENIZER = f"{os.environ.get('TOKENIZER_DIR', '')}/word_bpe_49k.json"
@@ -44,6 +45,19 @@ def test_packing_runs_place_every_piece_once(seed):
         assert all(a[1] == b[0] for a, b in zip(own, own[1:]))
 
 
+@pytest.mark.parametrize("plain", [False, True])
+def test_ids_are_the_tokenizers_own(monkeypatch, plain):
+    """Marks, composed letters, special tokens and a tiny cache; all texts are made up."""
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 20)
+    texts = ["", "  ", "a <|endoftext|> b", "x<|endoftext|>y. <|EndOfText|>", "Ünï. e\u0301. İ. \u0958. don't it's 3rd 1,000.50! ... a\tb\r\nc\x0bd",
+             "ΑΣ. ΣΑΣ, ßẞ ǅ. 中文。 😀! \u1100\u1161. ﬁ. ①.", "x" * 5000, *(prose(i, 30) for i in range(20))]
+    tokenizer, own = Tokenizer.from_file(TOKENIZER), tokens.WordTokens(TOKENIZER, plain)
+    tokenizer.encode_special_tokens = plain
+    for stretch in (texts, texts[5:], texts[:3]):
+        ids, ends = own.ids(pa.array(["cut off", *stretch]).slice(1))
+        assert [x.tolist() for x in np.split(ids, ends[:-1])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in stretch]
+
+
 def test_packed_ids_give_back_every_document(spark):
     docs = documents(spark, extra_columns=True)
     pieces = packing.token_pieces(docs, TOKENIZER, 2, 4096)
