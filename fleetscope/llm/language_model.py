@@ -101,6 +101,19 @@ class ClassCounts(Totals):
         return {"cell": pa.array(used.astype(np.int32)), "n": pa.array(self.counts[used])}
 
 
+def least_carried(counts: DataFrame) -> int:
+    """The least count that at most ``CARRIED_WORDS`` words reach, from a histogram of counts to three digits."""
+    digits = F.greatest(F.length(F.col("n").cast("string")) - 3, F.lit(0))
+    rounded = F.col("n") - F.col("n") % F.pow(F.lit(10), digits).cast("long")
+    least, words = 2**62, 0
+    for row in sorted(counts.groupBy(rounded.alias("n")).agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True):
+        words += row["words"]
+        if words > CARRIED_WORDS or row["n"] < 1:
+            break
+        least = row["n"]
+    return least
+
+
 def scored_texts(docs: DataFrame, learned: Column) -> DataFrame:
     """Score every row of docs (doc_id, text), learning from the rows for which ``learned`` holds.
 
@@ -111,7 +124,7 @@ def scored_texts(docs: DataFrame, learned: Column) -> DataFrame:
     after the two classes before it, times the share of the word in its class by the
     same smoothed counts. Both sum to 1 over all words.
 
-    Counts cover all learned texts. The 100,000 most frequent words' counts travel
+    Counts cover all learned texts. The counts of the most frequent words, at most 100,000, travel
     with the code; rarer words are joined, so the vocabulary may grow without bound.
     A null text is empty and scores its end only. Repeated rows are scored each.
     Without learned texts every word is unknown.
@@ -122,8 +135,8 @@ def scored_texts(docs: DataFrame, learned: Column) -> DataFrame:
     counts = stored(parts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     first = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
     train_tokens, vocabulary = first[0] or 0, first[1]
-    frequent = counts.where("n > 0").orderBy(F.desc("n"), "word").limit(CARRIED_WORDS)
-    carried = {bytes(r["word"]): r["n"] for r in frequent.collect()}
+    frequent = counts.where(F.col("n") >= least_carried(counts)).collect()
+    carried = {bytes(r["word"]): r["n"] for r in sorted(frequent, key=lambda r: (-r["n"], r["word"]))}
     own = [word for word in carried if word][:OWN_CLASSES]
 
     cells = partial_rows(training, lambda: ClassCounts(own), "cell int, n long")
