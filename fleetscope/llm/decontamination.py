@@ -202,7 +202,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``score`` is the share of the item's words that the copy keeps, net of changed,
     added and missing ones; from 0.5 on, or 25 words, it is a leak. ``word`` is about
     where the passage starts. Clean, null and empty documents have no row; repeated
-    documents have theirs each. Without items the result is empty.
+    documents have theirs each. Without items the result is empty. Items of one or two
+    words are not searched for: ordinary texts hold them too.
     """
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, word long")
     for items in item_blocks(docs, benchmark):
