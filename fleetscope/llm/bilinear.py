@@ -1,87 +1,154 @@
-"""A log-bilinear model over word classes, trained in numpy with noise-contrastive estimation."""
+"""A log-bilinear model over thousands of outcomes in two levels, trained in numpy with noise-contrastive estimation."""
 
 from __future__ import annotations
 
 import numpy as np
 
-CONTEXT, SIZE = 2, 16
-#: Noise words for each observed word.
+#: Outcomes before each one that the model looks at, and the length of its vectors.
+CONTEXT, SIZE = 3, 16
+#: Noise outcomes for each observed one.
 NOISE = 10
-PASSES, BATCH, RATE = 12, 512, 0.02
+BATCH, RATE = 4096, 0.02
+#: Log weight of a place in a class that no outcome holds.
+NEVER = -80.0
+
+
+def group_sums(rows: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
+    """The sums of the rows of each group, for groups 0 to size - 1."""
+    order = np.argsort(groups, kind="stable")
+    sorted_groups = groups[order]
+    first = np.flatnonzero(np.append(True, sorted_groups[1:] != sorted_groups[:-1]))
+    sums = np.zeros((size, rows.shape[1]), rows.dtype)
+    sums[sorted_groups[first]] = np.add.reduceat(rows[order], first, axis=0)
+    return sums
+
+
+def log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log probability of one column in each row of scores, which are overwritten."""
+    scores -= scores.max(axis=1, keepdims=True)
+    value = scores[np.arange(len(chosen)), chosen]
+    return value - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+
+def noise_error(scores: np.ndarray, noise: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The slope of the loss in each score, which it overwrites.
+
+    ``noise`` is the expected number of noise draws of each column beside one observed
+    column. Using the expectation in place of draws makes training repeatable.
+    """
+    scores -= np.log(np.maximum(noise, 1e-30))
+    with np.errstate(over="ignore"):
+        np.exp(np.negative(scores, out=scores), out=scores)
+    scores += 1
+    np.reciprocal(scores, out=scores)
+    rows = np.arange(len(chosen))
+    observed = scores[rows, chosen]
+    scores *= noise
+    scores[rows, chosen] -= 1 - observed
+    return scores
 
 
 class LogBilinear:
-    """Predicts a class from the two before it.
+    """Predicts an outcome from those before it: first its class, then its place in the class.
 
-    Each context position maps its class's vector through a matrix of its own.
-    Their sum is the predicted vector, and a class scores its product with it plus
-    a bias. ``before`` numbers a context as class1 * classes + class2.
+    Each context position maps the vector of its outcome through a matrix of its own.
+    Their sum is the predicted vector. A class, and within it an outcome, scores its
+    product with that vector plus a bias. ``shares`` holds the outcomes' shares of the
+    corpus as classes x places, 0 where a place is empty. Outcome o is place
+    o % places of class o // places.
     """
 
-    def __init__(self, classes: int, seed: int = 0):
+    def __init__(self, shares: np.ndarray, seed: int = 0):
         random = np.random.default_rng(seed)
-        self.classes = classes
-        self.weights = {
-            "context": 0.3 * random.standard_normal((classes, SIZE)),
-            "places": np.stack([np.eye(SIZE)] * CONTEXT) + 0.05 * random.standard_normal((CONTEXT, SIZE, SIZE)),
-            "target": 0.1 * random.standard_normal((classes, SIZE)),
-            "bias": np.zeros(classes),
+        classes, places = shares.shape
+        self.classes, self.places = classes, places
+        self.class_noise = (NOISE * shares.sum(axis=1)).astype(np.float32)
+        within = shares / shares.sum(axis=1, keepdims=True)
+        self.noise = (NOISE * within).astype(np.float32)
+        weights = {
+            "context": 0.3 * random.standard_normal((classes * places, SIZE)),
+            "positions": np.stack([np.eye(SIZE)] * CONTEXT) / CONTEXT,
+            "class": 0.1 * random.standard_normal((classes, SIZE)),
+            "class_bias": np.log(shares.sum(axis=1)),
+            "place": 0.1 * random.standard_normal((classes, places, SIZE)),
+            "place_bias": np.where(within > 0, np.log(np.maximum(within, 1e-30)), NEVER),
         }
+        self.weights = {k: v.astype(np.float32) for k, v in weights.items()}
 
-    def scores(self, before: np.ndarray) -> np.ndarray:
-        """The unnormalised log scores of all classes after each context, in one matrix product."""
-        w = self.weights
-        sides = np.divmod(before, self.classes)
-        predicted = sum(w["context"][c] @ place for c, place in zip(sides, w["places"], strict=True))
-        return predicted @ w["target"].T + w["bias"]
-
-    def log_probabilities(self) -> np.ndarray:
-        """The natural log probability of every class after every context, normalised."""
-        scores = self.scores(np.arange(self.classes**2))
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-    def fit(self, counts: np.ndarray) -> None:
-        """Train on the counts of (context, class), with the classes' own shares as noise.
-
-        An observed class is told from noise by comparing its score with its log
-        share. Each step takes a batch of contexts with all their counts and the
-        expected noise, so nothing is sampled and the result is repeatable.
-        """
-        w, random = self.weights, np.random.default_rng(0)
-        share = (counts.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * self.classes)
-        w["bias"] = np.log(share)
-        seen = np.flatnonzero(counts.sum(axis=1))
-        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
-        steps, total = 0, PASSES * max(1, -(-len(seen) // BATCH))
-        for _ in range(PASSES):
-            order = random.permutation(seen)
-            for at in range(0, len(order), BATCH):
-                before = order[at : at + BATCH]
-                observed = counts[before]
-                weight = np.sqrt(observed.sum(axis=1, keepdims=True))  # tempers the most frequent contexts
-                observed = observed / observed.sum(axis=1, keepdims=True)
-                true = 1 / (1 + np.exp(-(self.scores(before) - np.log(NOISE * share))))
-                error = (NOISE * share * true - observed * (1 - true)) * weight / weight.sum()
-                steps += 1
-                self._step(before, error, moments, steps, RATE * (1 - 0.95 * steps / (total + 1)))
-
-    def _step(self, before: np.ndarray, error: np.ndarray, moments: dict, steps: int, rate: float) -> None:
+    def flat(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def load(self, flat: np.ndarray) -> None:
+        at = 0
+        for k, w in self.weights.items():
+            self.weights[k] = flat[at : at + w.size].reshape(w.shape).astype(np.float32)
+            at += w.size
+
+    def _predicted(self, before: np.ndarray) -> np.ndarray:
         w = self.weights
-        sides = np.divmod(before, self.classes)
-        predicted = sum(w["context"][c] @ place for c, place in zip(sides, w["places"], strict=True))
-        back = error @ w["target"]
-        context = np.zeros_like(w["context"])
-        for c, place in zip(sides, w["places"], strict=True):
-            np.add.at(context, c, back @ place.T)
-        grads = {
-            "context": context,
-            "places": np.stack([w["context"][c].T @ back for c in sides]),
-            "target": error.T @ predicted,
-            "bias": error.sum(axis=0),
-        }
-        for k, g in grads.items():
-            first, second = moments[k]
-            first += 0.1 * (g - first)
-            second += 0.001 * (g * g - second)
-            w[k] -= rate * first / (1 - 0.9**steps) / (np.sqrt(second / (1 - 0.999**steps)) + 1e-8)
+        return sum(w["context"][column] @ matrix for column, matrix in zip(before.T, w["positions"], strict=True))
+
+    def _by_class(self, own: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """An order that sorts rows by class, and each class's stretch of it."""
+        order = np.argsort(own.astype(np.int16), kind="stable")
+        ends = np.searchsorted(own[order], np.arange(self.classes + 1))
+        return order, [(k, slice(a, b)) for k, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if a < b]
+
+    def log_probabilities(self, before: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+        """The normalised natural log probability of each outcome after its context, a batch at a time."""
+        w, found = self.weights, np.empty(len(outcomes))
+        for at in range(0, len(outcomes), 4 * BATCH):
+            own, place = np.divmod(outcomes[at : at + 4 * BATCH], self.places)
+            predicted = self._predicted(before[at : at + 4 * BATCH])
+            values = log_share(predicted @ w["class"].T + w["class_bias"], own)
+            order, stretches = self._by_class(own)
+            predicted, place = predicted[order], place[order]
+            for k, rows in stretches:
+                values[order[rows]] += log_share(predicted[rows] @ w["place"][k].T + w["place_bias"][k], place[rows])
+            found[at : at + len(own)] = values
+        return found
+
+
+class Trainer:
+    """Trains a model in place by steps over batches of (context, outcome)."""
+
+    def __init__(self, model: LogBilinear, rate: float):
+        self.model, self.rate, self.steps = model, rate, 0
+        self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.weights.items()}
+        self.random = np.random.default_rng(0)
+
+    def learn(self, before: np.ndarray, outcomes: np.ndarray) -> None:
+        """One pass in mixed order, in batches of nearly equal size."""
+        order = self.random.permutation(len(outcomes))
+        for rows in np.array_split(order, -(-len(order) // BATCH)):
+            self.step(self.slopes(before[rows], outcomes[rows]))
+
+    def slopes(self, before: np.ndarray, outcomes: np.ndarray) -> dict[str, np.ndarray]:
+        """The mean slope of the loss in every weight."""
+        model, w = self.model, self.model.weights
+        own, place = np.divmod(outcomes, model.places)
+        predicted = model._predicted(before)
+        error = noise_error(predicted @ w["class"].T + w["class_bias"], model.class_noise, own)
+        found = {"class": error.T @ predicted, "class_bias": error.sum(axis=0)}
+        back = error @ w["class"]
+        found["place"], found["place_bias"] = np.zeros_like(w["place"]), np.zeros_like(w["place_bias"])
+        order, stretches = model._by_class(own)
+        predicted, place = predicted[order], place[order]
+        for k, rows in stretches:
+            error = noise_error(predicted[rows] @ w["place"][k].T + w["place_bias"][k], model.noise[k], place[rows])
+            found["place"][k], found["place_bias"][k] = error.T @ predicted[rows], error.sum(axis=0)
+            back[order[rows]] += error @ w["place"][k]
+        found["positions"] = np.stack([w["context"][column].T @ back for column in before.T])
+        found["context"] = sum(
+            group_sums(back @ matrix.T, column, len(w["context"])) for column, matrix in zip(before.T, w["positions"], strict=True)
+        )
+        return {k: v / np.float32(len(outcomes)) for k, v in found.items()}
+
+    def step(self, slopes: dict[str, np.ndarray]) -> None:
+        self.steps += 1
+        for k, slope in slopes.items():
+            first, second = self.moments[k]
+            first += 0.1 * (slope - first)
+            second += 0.01 * (slope * slope - second)
+            size = np.sqrt(second / (1 - 0.99**self.steps)) + 1e-8
+            self.model.weights[k] -= self.rate * first / (1 - 0.9**self.steps) / size

@@ -1,24 +1,30 @@
-"""Log probabilities of whole texts under a neural model of word classes and exact word counts."""
+"""Log probabilities of whole texts under a neural word model and exact word counts."""
 
 from __future__ import annotations
 
+import copy
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.bilinear import LogBilinear
+from fleetscope.llm.bilinear import CONTEXT, RATE, LogBilinear, Trainer
 from fleetscope.llm.chunks import Totals, partial_rows, slices, text_chunks, utf8
 from fleetscope.llm.store import stored
 
-#: The most frequent words, each a class of its own; all others share classes by their first two bytes.
-OWN_CLASSES, SHARED_CLASSES = 47, 48
-END = OWN_CLASSES + SHARED_CLASSES
-CLASSES = END + 1
+#: Words with vectors of their own: the most frequent ones, of at least so many occurrences.
+OWN_WORDS, OWN_COUNT = 4_000, 50
+#: All other words share outcomes by their first two bytes.
+SHARED = 64
+#: Most classes of outcomes; a class holds more outcomes once there are more than its square.
+CLASSES = 64
+#: Parts of the learned texts. After each part, the models that the tasks trained are averaged.
+ROUNDS = 4
 #: Words whose counts travel with the scoring code. All other counts are joined.
 CARRIED_WORDS = 100_000
 #: Distinct words that a task counts before it passes the counts on.
@@ -50,21 +56,16 @@ class WordCounts:
         return {"word": pa.array(list(self.counts), pa.binary()), "n": pa.array(list(self.counts.values()), pa.int64())}
 
 
-def shared_class(word: str) -> Column:
-    return OWN_CLASSES + F.crc32(F.expr(f"substring({word}, 1, 2)")) % SHARED_CLASSES
+def shared_number(word: str) -> Column:
+    return F.crc32(F.expr(f"substring({word}, 1, 2)")) % SHARED
 
 
-class Classes:
-    """The class of every word, remembered for the words of one chunk of texts."""
+class SharedNumbers(dict):
+    """The number of the shared outcome of each two-byte beginning, remembered once asked for."""
 
-    def __init__(self, own: list[bytes]):
-        self.own = {word: i for i, word in enumerate(own)}
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        found = {w: OWN_CLASSES + zlib.crc32(w[:2]) % SHARED_CLASSES for w in set(words)}
-        found.update((w, i) for w, i in self.own.items() if w in found)
-        found[b""] = END
-        return np.fromiter(map(found.__getitem__, words), np.int64, len(words))
+    def __missing__(self, start: bytes) -> int:
+        self[start] = number = zlib.crc32(start) % SHARED
+        return number
 
 
 def chunk_tokens(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
@@ -78,27 +79,88 @@ def chunk_tokens(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
     return words, np.array(ends)
 
 
-def contexts(classes: np.ndarray) -> np.ndarray:
-    """The number of the two classes before each token; a text starts behind the end of another."""
-    one = np.concatenate([[END], classes[:-1]])
-    two = np.concatenate([[END, END], classes[:-2]])[: len(classes)]
-    return np.where(one == END, END, two) * CLASSES + one
-
+class Vocabulary:
+    """The carried words with their counts, and the outcome that stands for each word in the model.
 
-class ClassCounts(Totals):
-    """Counts of (two classes before, class) over a partition."""
+    ``masses`` holds, for every shared outcome, the smoothed counts of its words and one for an unseen word.
+    """
 
-    def __init__(self, own: list[bytes]):
-        self.classes, self.counts = Classes(own), np.zeros(CLASSES**3, np.int64)
+    def __init__(self, carried: dict[bytes, int], masses: np.ndarray):
+        carried = {b"": 0} | carried
+        words = sorted(carried, key=lambda w: (w != b"", -carried[w], w))
+        self.numbers = {word: i for i, word in enumerate(words)}
+        self.counts = np.array([carried[w] for w in words])
+        self.own = 1 + int((self.counts[1 : 1 + OWN_WORDS] >= OWN_COUNT).sum())
+        self.masses = masses + np.bincount(
+            [zlib.crc32(w[:2]) % SHARED for w in words[self.own :]], self.counts[self.own :] + 1, minlength=SHARED
+        )
+        weights = np.concatenate([self.counts[: self.own] + 1, self.masses])
+        classes = min(CLASSES, int(np.ceil(np.sqrt(len(weights)))))
+        rank = np.empty(len(weights), np.int64)
+        rank[np.argsort(-weights, kind="stable")] = np.arange(len(weights))
+        places = -(-len(weights) // classes)
+        #: Own words first, then the shared outcomes. Neighbours by frequency lie in different classes.
+        self.outcomes = rank % classes * places + rank // classes
+        self.shares = np.zeros(classes * places)
+        self.shares[self.outcomes] = weights / weights.sum()
+        self.shares = self.shares.reshape(classes, places)
+        self.starts = SharedNumbers()
+
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's number among the carried ones, -1 for others, and the number of its own or shared outcome."""
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
+        found = numbers.copy()
+        shared = np.flatnonzero((numbers < 0) | (numbers >= self.own))
+        found[shared] = np.fromiter((self.starts[words[i][:2]] for i in shared.tolist()), np.int64, len(shared)) + self.own
+        return numbers, found
+
+    def contexts(self, outcomes: np.ndarray) -> np.ndarray:
+        """The outcomes before each one, nearest first. Before a text lie ends only."""
+        end, columns = self.outcomes[0], []
+        for back in range(1, CONTEXT + 1):
+            column = np.concatenate([np.full(back, end), outcomes])[: len(outcomes)]
+            columns.append(np.where(columns[-1] == end, end, column) if columns else column)
+        return np.stack(columns, axis=1)
+
+
+class Learner(Totals):
+    """A task's copy of the model, trained on its texts."""
+
+    def __init__(self, words: Vocabulary, model: LogBilinear, rate: float):
+        self.words, self.trainer, self.seen = words, Trainer(copy.deepcopy(model), rate), 0
 
     def add(self, batch: pa.RecordBatch) -> None:
         for texts in text_chunks(batch.column(0)):
-            classes = self.classes.of(chunk_tokens(texts)[0])
-            self.counts += np.bincount(contexts(classes) * CLASSES + classes, minlength=CLASSES**3)
+            outcomes = self.words.outcomes[self.words.find(chunk_tokens(texts)[0])[1]]
+            self.trainer.learn(self.words.contexts(outcomes), outcomes)
+            self.seen += len(outcomes)
 
     def rows(self) -> dict[str, pa.Array]:
-        used = np.flatnonzero(self.counts)
-        return {"cell": pa.array(used.astype(np.int32)), "n": pa.array(self.counts[used])}
+        weights = self.trainer.model.flat() if self.seen else np.zeros(0)
+        return {
+            "cell": pa.array(np.arange(len(weights), dtype=np.int32)),
+            "weight": pa.array(weights.astype(np.float64)),
+            "seen": pa.array(np.full(len(weights), self.seen)),
+        }
+
+
+def trained(texts: DataFrame, words: Vocabulary) -> LogBilinear:
+    """A model trained on all texts (text, part), each once.
+
+    In every round each task trains on its texts of one part, from the last round's
+    mean. Its weights count by the tokens that it saw. The model depends slightly on how
+    the texts are split into tasks.
+    """
+    model = LogBilinear(words.shares)
+    for part in range(ROUNDS):
+        rate = RATE * (1 - 0.9 * part / ROUNDS)
+        cells = partial_rows(
+            texts.where(F.col("part") == part).select("text"), lambda: Learner(words, model, rate), "cell int, weight double, seen long"
+        )
+        mean = cells.groupBy("cell").agg((F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("weight")).toArrow()
+        if mean.num_rows:
+            model.load(mean["weight"].to_numpy()[np.argsort(mean["cell"].to_numpy())])
+    return model
 
 
 def least_carried(counts: DataFrame) -> int:
@@ -120,45 +182,36 @@ def scored_texts(docs: DataFrame, learned: Column) -> DataFrame:
     Returns doc_id, learned, n_tokens, n_known, train_tokens, base_score and score.
     A text's tokens are its words and one end. ``base_score`` is the log10
     probability under word counts with one added to each, unseen words counting as
-    one word. ``score`` is the model's: the neural probability of each token's class
-    after the two classes before it, times the share of the word in its class by the
-    same smoothed counts. Both sum to 1 over all words.
+    one word. ``score`` is the neural model's. Frequent words have vectors of their own.
+    The others share outcomes, and the probability of a shared outcome is divided among
+    its words by the same smoothed counts. Both sum to 1 over all words.
 
-    Counts cover all learned texts. The counts of the most frequent words, at most 100,000, travel
-    with the code; rarer words are joined, so the vocabulary may grow without bound.
+    Counts and training cover all learned texts. The counts of the most frequent words, at most
+    100,000, travel with the code; rarer words are joined, so the vocabulary may grow without bound.
     A null text is empty and scores its end only. Repeated rows are scored each.
     Without learned texts every word is unknown.
     """
     marked = docs.select("doc_id", utf8("text").alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
-    training = marked.where("learned").select("text")
-    parts = partial_rows(training, WordCounts, "word binary, n long")
+    training = marked.where("learned").select("text", F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)).alias("part"))
+    parts = partial_rows(training.select("text"), WordCounts, "word binary, n long")
     counts = stored(parts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     first = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
     train_tokens, vocabulary = first[0] or 0, first[1]
-    frequent = counts.where(F.col("n") >= least_carried(counts)).collect()
-    carried = {bytes(r["word"]): r["n"] for r in sorted(frequent, key=lambda r: (-r["n"], r["word"]))}
-    own = [word for word in carried if word][:OWN_CLASSES]
-
-    cells = partial_rows(training, lambda: ClassCounts(own), "cell int, n long")
-    totals = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(CLASSES**3)
-    table[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    model = LogBilinear(CLASSES)
-    model.fit(table.reshape(CLASSES**2, CLASSES))
-
-    rest = counts.where(~F.col("word").isin([b"", *own])).groupBy(shared_class("word").alias("class"))
-    mass = {r["class"]: r["n"] for r in rest.agg(F.sum(F.col("n") + 1).alias("n")).collect()}
-    within = np.zeros(CLASSES)
-    for shared in range(OWN_CLASSES, END):
-        within[shared] = np.log(mass.get(shared, 0) + 1)
-    scorer = Scorer(carried, own, (model.log_probabilities() - within).astype(np.float32))
+    least = least_carried(counts)
+    carried = {bytes(r["word"]): r["n"] for r in counts.where((F.col("n") >= least) | (F.col("word") == b"")).collect()}
+    joined = counts.where((F.col("n") < least) & (F.col("word") != b"")).groupBy(shared_number("word").alias("number"))
+    masses = np.ones(SHARED)
+    for row in joined.agg(F.sum(F.col("n") + 1).alias("n")).collect():
+        masses[row["number"]] += row["n"]
+    words = Vocabulary(carried, masses)
+    scorer = Scorer(words, trained(training, words))
 
     rows = stored(marked.mapInArrow(scorer.run, Scorer.SCHEMA).withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = rows.select("row", F.explode("rare").alias("word"))
     found = rare.join(counts.withColumnRenamed("n", "c"), "word").groupBy("row").agg(
         F.count("c").alias("known"), F.sum(F.log(F.col("c") + 1)).alias("logs")
     )
-    logs = F.col("log_counts") + F.coalesce("logs", F.lit(0.0))
+    more = F.coalesce("logs", F.lit(0.0))
     spread = float(np.log(train_tokens + vocabulary + 1))
     return rows.drop("rare").join(found, "row", "left").select(
         "doc_id",
@@ -166,26 +219,32 @@ def scored_texts(docs: DataFrame, learned: Column) -> DataFrame:
         "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        ((logs - F.col("n_tokens") * spread) / LOG_10).alias("base_score"),
-        ((F.col("neural") + logs - F.col("own_logs")) / LOG_10).alias("score"),
+        ((F.col("log_counts") + more - F.col("n_tokens") * spread) / LOG_10).alias("base_score"),
+        ((F.col("neural") + more) / LOG_10).alias("score"),
     )
 
 
 class Scorer:
     """What a text's score takes from the carried counts and the neural model; other words are listed as rare."""
 
-    SCHEMA = (
-        "doc_id long, learned boolean, n_tokens long, n_known long, log_counts double, own_logs double, "
-        "neural double, rare array<binary>"
-    )
+    SCHEMA = "doc_id long, learned boolean, n_tokens long, n_known long, log_counts double, neural double, rare array<binary>"
 
-    def __init__(self, carried: dict[bytes, int], own: list[bytes], neural: np.ndarray):
-        self.carried, self.own, self.neural = carried, own, neural
+    def __init__(self, words: Vocabulary, model: LogBilinear):
+        self.words, self.model = words, model
+
+    def token_values(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's count, log smoothed count and log probability. Words not carried count as unseen."""
+        known = self.words
+        numbers, found = known.find(words)
+        counts = np.where(numbers < 0, 0, known.counts[numbers])
+        logs = np.log(counts + 1)
+        outcomes = known.outcomes[found]
+        neural = self.model.log_probabilities(known.contexts(outcomes), outcomes)
+        shared = found >= known.own
+        neural[shared] += logs[shared] - np.log(known.masses[found[shared] - known.own])
+        return counts, logs, neural
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = Classes(self.own)
-        alone = {*self.own, b""}
-        logs = {word: (float(np.log(n + 1)), 1) for word, n in self.carried.items()}
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -193,34 +252,19 @@ class Scorer:
             for start, stop in slices(sizes):
                 part = batch.slice(start, stop - start)
                 words, ends = chunk_tokens(part.column(1).to_pylist())
-                numbers = classes.of(words)
-                known = [logs.get(w, (0.0, 0)) for w in words]
-                values = np.array(known)
-                single = np.fromiter((w in alone for w in words), bool, len(words))
-                columns = np.stack(
-                    [
-                        np.ones(len(words)),
-                        values[:, 1],
-                        values[:, 0],
-                        values[:, 0] * single,
-                        self.neural[contexts(numbers), numbers],
-                    ]
-                )
+                counts, logs, neural = self.token_values(words)
                 begins = np.concatenate([[0], ends[:-1]])
-                sums = np.add.reduceat(columns, begins, axis=1)
-                missing = np.flatnonzero(values[:, 1] == 0)
+                missing = np.flatnonzero(counts == 0)
                 listed = pa.array([words[i] for i in missing], pa.binary())
                 cuts = np.searchsorted(missing, np.append(begins, len(words))).astype(np.int32)
-                rare = pa.ListArray.from_arrays(pa.array(cuts), listed)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": part.column(0),
                         "learned": part.column(2),
-                        "n_tokens": pa.array(sums[0].astype(np.int64)),
-                        "n_known": pa.array(sums[1].astype(np.int64)),
-                        "log_counts": pa.array(sums[2]),
-                        "own_logs": pa.array(sums[3]),
-                        "neural": pa.array(sums[4]),
-                        "rare": rare,
+                        "n_tokens": pa.array(ends - begins),
+                        "n_known": pa.array(np.add.reduceat((counts > 0).astype(np.int64), begins)),
+                        "log_counts": pa.array(np.add.reduceat(logs, begins)),
+                        "neural": pa.array(np.add.reduceat(neural, begins)),
+                        "rare": pa.ListArray.from_arrays(pa.array(cuts), listed),
                     }
                 )
