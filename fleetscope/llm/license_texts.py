@@ -73,6 +73,17 @@ for _kind, _name, _versions in (("GPL", "", "123"), ("LGPL", "Library ", "2"), (
         _id = f"{_kind}-{_version if '.' in _version else _version + '.0'}"
         _head = f"terms of the GNU {_name}General Public License as published by the Free Software Foundation"
         NOTICES[_id] += [f"{_head}; either version {_version} of the License", f"{_head}, version {_version}"]
+#: First sentences of licence texts, by which a text without its title is known.
+for _id, _sentence in (
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works"),
+    ("AGPL-3.0", "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works"),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License"),
+    ("GFDL-1.3", "The purpose of this License is to make a manual, textbook, or other functional and useful document free in the sense of freedom"),
+    ("CC0-1.0", "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights"),
+    ("Artistic-1.0", "The intent of this document is to state the conditions under which a Package may be copied"),
+    ("Apache-2.0", "License shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document"),
+):
+    NOTICES[_id].append(_sentence)
 
 #: Notices that name no version or licence. They count only where no other notice is found.
 VAGUE: dict[str, list[str]] = {

@@ -19,7 +19,13 @@ from fleetscope.llm.store import stored
 SIMILAR = 0.7
 #: Words at the start of a licence text that a text is searched for.
 OPENING_WORDS = 16
-LICENSE_FILES = r"(?i)(^|/)(licen[cs]e|copying)(\.[a-z]+)?$"
+#: LICENSE, COPYING.LESSER, LICENSE-APACHE-2.0.txt, MIT-LICENSE, UNLICENSE and the like, but no program files.
+LICENSE_FILES = (
+    r"(?i)(^|/)((mit|bsd|apache|l?gpl)[-_]|un)?(licen[cs]e|copying)([-_]([a-z0-9]+|\d[\d.]*\d))*"
+    r"(\.(txt|text|md|markdown|rst|html?|rtf|adoc|lesser|mit|bsd|apache|l?gpl))?$"
+)
+#: A folder of this name holds the texts of the licences of the folder above it.
+SHARED_TEXTS = r"(^|/)LICENSES$"
 
 
 class TermDocuments(Totals):
@@ -193,15 +199,18 @@ def license_scan(files: DataFrame, key: str = "doc_id") -> DataFrame:
     notice of its own has basis ``notice``. Any other takes the licence of the
     nearest folder at or above its own that holds a licence file with a notice:
     basis ``folder``, and ``licensed_by`` names that folder. Files without either
-    have null there. Of several licence files in a folder the clearest notice
+    have null there. Files in a folder named LICENSES are licence files of the folder above
+    it and yield to those that lie there. Of several licence files in a folder the clearest notice
     counts, then the first name. A null path lies at the top; null and empty texts
     have no notice. Repeated rows each get a row.
     """
     own = notice(notices(files))
     found = stored(files.select(F.col(key), "path", own.alias("own")).select(key, "path", "own.*", folder("path").alias("folder")), "notices")
-    clearest = F.max_by("license", F.struct("similarity", F.col("license")))
-    sources = found.where(F.col("path").rlike(LICENSE_FILES) & F.col("license").isNotNull()).groupBy(F.col("folder").alias("above"))
-    given = sources.agg(clearest.alias("given"))
+    shared = F.col("folder").rlike(SHARED_TEXTS)
+    sources = found.where((shared | F.col("path").rlike(LICENSE_FILES)) & F.col("license").isNotNull()).select(
+        F.regexp_replace("folder", SHARED_TEXTS, "").alias("above"), F.struct(~shared, "similarity", "license").alias("clearness"), "license"
+    )
+    given = sources.groupBy("above").agg(F.max_by("license", "clearness").alias("given"))
     above = found.select("folder").distinct().select("folder", F.inline(ancestors("folder")))
     nearest = above.join(given, "above").groupBy("folder").agg(F.max(F.struct("depth", "above", "given")).alias("from"))
     rows, alone = found.join(nearest, "folder", "left"), F.col("license").isNotNull()

@@ -154,3 +154,23 @@ def test_versions_and_names_decide_between_licences(spark, monkeypatch):
     }
     known = known_notices(monkeypatch, spark, list(cases))
     assert {t: licenses.best_notice(known, t.lower().encode())[0] for t in cases} == cases
+
+
+def test_licence_files_are_known_by_their_usual_names(spark):
+    mit = "Released under the MIT License."
+    names = ["LICENSE-MIT", "UNLICENSE", "license_apache-2.0.txt", "COPYING.LESSER", "MIT-LICENSE", "LICENSES/MIT.txt", "Licence.md"]
+    others = ["license.py", "license-checker.js", "relicense", "licenses/other.txt"]
+    rows = [(2 * i, f"{i}/{name}", mit) for i, name in enumerate(names + others)]
+    rows += [(2 * i + 1, f"{i}/src/x.c", "code") for i in range(len(rows))]
+    rows += [(100, "0/LICENSES/Apache-2.0.txt", "Licensed under the Apache License, Version 2.0")]  # yields to the file above
+    found = {r.doc_id: r for r in licenses.license_scan(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert [found[2 * i + 1].license for i in range(len(names + others))] == ["MIT"] * len(names) + [None] * len(others)
+    assert found[11].licensed_by == "5"
+
+
+def test_licence_texts_without_titles_are_told_apart(spark):
+    known = licenses.notices(spark.createDataFrame([(prose(1, 40),)], "text string"))
+    first = "The GNU {}General Public License is a free, copyleft license for\nsoftware and other kinds of works."
+    later = "\nLicensed under version 3 of the GNU Affero General Public License"
+    assert licenses.best_notice(known, (first.format("") + later).lower().encode())[0] == "GPL-3.0"
+    assert licenses.best_notice(known, (first.format("Affero ") + later).lower().encode())[0] == "AGPL-3.0"
