@@ -131,7 +131,9 @@ class StreamSettings:
     minute; their buckets are repaired the same way. ``bucket_parts`` is the
     number of parts in which a minute's state is kept, so that none holds the
     whole fleet; keep it for the life of a checkpoint. A vehicle is silent
-    when it was last seen more than ``silent_s`` ago.
+    when it was last seen more than ``silent_s`` ago. After a notification,
+    further alerts of the same kind and vehicle are held back for ``quiet_s``;
+    alerts that arrive more than ``old_news_s`` late are not sent at all.
     """
 
     watermark_s: int = 7200
@@ -139,6 +141,8 @@ class StreamSettings:
     max_files_per_trigger: int | None = None
     bucket_parts: int = 32
     silent_s: int = 300
+    quiet_s: int = 300
+    old_news_s: int = 300
 
 
 DEFAULT_LIMITS = Limits()

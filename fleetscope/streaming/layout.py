@@ -64,3 +64,12 @@ def newest_number(spark: SparkSession, table: str, name: str = "batch_id") -> in
     """The highest ``name=N`` folder of a table, also if it holds no rows; -1 without any."""
     newest = generation_folders(spark, table)[-1:]
     return max((n for folder in newest for n in _numbered_folders(spark, folder, name)), default=-1)
+
+
+def complete_generation(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+    """The newest generation whose first micro-batch is finished and comes before batch ``before``."""
+    for folder in reversed(generation_folders(spark, table)):
+        first = int(folder.rpartition("=")[2]) * GENERATION
+        if (before is None or first < before) and path_exists(spark, f"{batch_folder(table, first)}/_SUCCESS"):
+            return folder
+    return None

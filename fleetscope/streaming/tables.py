@@ -132,11 +132,10 @@ def vehicle_sightings(spark: SparkSession, root: str, before: int | None = None)
     A generation begins with every vehicle known so far, so older ones are not needed.
     """
     table = LiveLayout(root).table("vehicles")
-    for folder in reversed(generation_folders(spark, table)):
-        first = int(folder.rpartition("=")[2]) * folders.GENERATION
-        if (before is None or first < before) and path_exists(spark, f"{folders.batch_folder(table, first)}/_SUCCESS"):
-            return spark.read.parquet(folder).select(*LT.VEHICLE_COLUMNS)
-    raise FileNotFoundError(table)
+    newest = folders.complete_generation(spark, table, before)
+    if newest is None:
+        raise FileNotFoundError(table)
+    return spark.read.parquet(newest).select(*LT.VEHICLE_COLUMNS)
 
 
 def latest_vehicle_state(spark: SparkSession, root: str, as_of: int, silent_s: int = DEFAULT_STREAM.silent_s) -> DataFrame:
