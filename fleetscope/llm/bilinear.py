@@ -8,14 +8,14 @@ import numpy as np
 CONTEXT, SIZE = 3, 16
 #: Noise outcomes for each observed one.
 NOISE = 10
-BATCH, RATE = 4096, 0.02
-#: Log weight of a place in a class that no outcome holds.
-NEVER = -80.0
+BATCH, RATE = 8192, 0.03
+#: Greatest size of a score. The least score is that of a place in a class that no outcome holds.
+LIMIT = 60.0
 
 
 def group_sums(rows: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
-    """The sums of the rows of each group, for groups 0 to size - 1."""
-    order = np.argsort(groups, kind="stable")
+    """The sums of the rows of each group, for groups 0 to size - 1, at most 65,535."""
+    order = np.argsort(groups.astype(np.uint16), kind="stable")  # 16 bits sort in linear time
     sorted_groups = groups[order]
     first = np.flatnonzero(np.append(True, sorted_groups[1:] != sorted_groups[:-1]))
     sums = np.zeros((size, rows.shape[1]), rows.dtype)
@@ -24,28 +24,29 @@ def group_sums(rows: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
 
 
 def log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The log probability of one column in each row of scores, which are overwritten."""
-    scores -= scores.max(axis=1, keepdims=True)
+    """The log probability of one column in each row of scores, which are overwritten.
+
+    Training keeps scores near log probabilities, so limiting them replaces a search for each row's greatest.
+    """
+    np.clip(scores, -LIMIT, LIMIT, out=scores)
     value = scores[np.arange(len(chosen)), chosen]
-    return value - np.log(np.exp(scores, out=scores).sum(axis=1))
+    return value - np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], scores.dtype))
 
 
-def noise_error(scores: np.ndarray, noise: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The slope of the loss in each score, which it overwrites.
+def noise_error(against: np.ndarray, noise: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The slope of the loss in each score. Overwrites ``against``, the log noise less the score.
 
     ``noise`` is the expected number of noise draws of each column beside one observed
     column. Using the expectation in place of draws makes training repeatable.
     """
-    scores -= np.log(np.maximum(noise, 1e-30))
-    with np.errstate(over="ignore"):
-        np.exp(np.negative(scores, out=scores), out=scores)
-    scores += 1
-    np.reciprocal(scores, out=scores)
+    np.minimum(against, LIMIT, out=against)
+    np.exp(against, out=against)
+    against += 1
     rows = np.arange(len(chosen))
-    observed = scores[rows, chosen]
-    scores *= noise
-    scores[rows, chosen] -= 1 - observed
-    return scores
+    observed = 1 / against[rows, chosen]
+    np.divide(noise, against, out=against)
+    against[rows, chosen] -= 1 - observed
+    return against
 
 
 class LogBilinear:
@@ -65,13 +66,14 @@ class LogBilinear:
         self.class_noise = (NOISE * shares.sum(axis=1)).astype(np.float32)
         within = shares / shares.sum(axis=1, keepdims=True)
         self.noise = (NOISE * within).astype(np.float32)
+        self.log_class_noise, self.log_noise = (np.log(np.maximum(n, 1e-30)) for n in (self.class_noise, self.noise))
         weights = {
             "context": 0.3 * random.standard_normal((classes * places, SIZE)),
             "positions": np.stack([np.eye(SIZE)] * CONTEXT) / CONTEXT,
             "class": 0.1 * random.standard_normal((classes, SIZE)),
             "class_bias": np.log(shares.sum(axis=1)),
             "place": 0.1 * random.standard_normal((classes, places, SIZE)),
-            "place_bias": np.where(within > 0, np.log(np.maximum(within, 1e-30)), NEVER),
+            "place_bias": np.where(within > 0, np.log(np.maximum(within, 1e-30)), -LIMIT),
         }
         self.weights = {k: v.astype(np.float32) for k, v in weights.items()}
 
@@ -84,10 +86,6 @@ class LogBilinear:
             self.weights[k] = flat[at : at + w.size].reshape(w.shape).astype(np.float32)
             at += w.size
 
-    def _predicted(self, before: np.ndarray) -> np.ndarray:
-        w = self.weights
-        return sum(w["context"][column] @ matrix for column, matrix in zip(before.T, w["positions"], strict=True))
-
     def _by_class(self, own: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
         """An order that sorts rows by class, and each class's stretch of it."""
         order = np.argsort(own.astype(np.int16), kind="stable")
@@ -97,14 +95,18 @@ class LogBilinear:
     def log_probabilities(self, before: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         """The normalised natural log probability of each outcome after its context, a batch at a time."""
         w, found = self.weights, np.empty(len(outcomes))
-        for at in range(0, len(outcomes), 4 * BATCH):
-            own, place = np.divmod(outcomes[at : at + 4 * BATCH], self.places)
-            predicted = self._predicted(before[at : at + 4 * BATCH])
+        moved = [w["context"] @ matrix for matrix in w["positions"]]
+        for at in range(0, len(outcomes), BATCH):
+            own, place = np.divmod(outcomes[at : at + BATCH], self.places)
+            predicted = sum(table[column] for table, column in zip(moved, before[at : at + BATCH].T, strict=True))
             values = log_share(predicted @ w["class"].T + w["class_bias"], own)
             order, stretches = self._by_class(own)
-            predicted, place = predicted[order], place[order]
+            predicted, place, inner = predicted[order], place[order], np.empty_like(values)
             for k, rows in stretches:
-                values[order[rows]] += log_share(predicted[rows] @ w["place"][k].T + w["place_bias"][k], place[rows])
+                scores = predicted[rows] @ w["place"][k].T
+                scores += w["place_bias"][k]
+                inner[rows] = log_share(scores, place[rows])
+            values[order] += inner
             found[at : at + len(own)] = values
         return found
 
@@ -127,20 +129,30 @@ class Trainer:
         """The mean slope of the loss in every weight."""
         model, w = self.model, self.model.weights
         own, place = np.divmod(outcomes, model.places)
-        predicted = model._predicted(before)
-        error = noise_error(predicted @ w["class"].T + w["class_bias"], model.class_noise, own)
-        found = {"class": error.T @ predicted, "class_bias": error.sum(axis=0)}
+        vectors = [w["context"][column] for column in before.T]
+        predicted = sum(v @ matrix for v, matrix in zip(vectors, w["positions"], strict=True))
+        ones = np.ones(len(outcomes), np.float32)
+        against = predicted @ -w["class"].T
+        against += model.log_class_noise - w["class_bias"]
+        error = noise_error(against, model.class_noise, own)
+        found = {"class": error.T @ predicted, "class_bias": ones @ error}
         back = error @ w["class"]
         found["place"], found["place_bias"] = np.zeros_like(w["place"]), np.zeros_like(w["place_bias"])
         order, stretches = model._by_class(own)
         predicted, place = predicted[order], place[order]
+        inner, turned, offsets = np.empty_like(back), -w["place"].transpose(0, 2, 1), model.log_noise - w["place_bias"]
         for k, rows in stretches:
-            error = noise_error(predicted[rows] @ w["place"][k].T + w["place_bias"][k], model.noise[k], place[rows])
-            found["place"][k], found["place_bias"][k] = error.T @ predicted[rows], error.sum(axis=0)
-            back[order[rows]] += error @ w["place"][k]
-        found["positions"] = np.stack([w["context"][column].T @ back for column in before.T])
+            own_predicted = predicted[rows]
+            against = own_predicted @ turned[k]
+            against += offsets[k]
+            error = noise_error(against, model.noise[k], place[rows])
+            np.matmul(error.T, own_predicted, out=found["place"][k])
+            np.matmul(ones[rows], error, out=found["place_bias"][k])
+            np.matmul(error, w["place"][k], out=inner[rows])
+        back[order] += inner
+        found["positions"] = np.stack([v.T @ back for v in vectors])
         found["context"] = sum(
-            group_sums(back @ matrix.T, column, len(w["context"])) for column, matrix in zip(before.T, w["positions"], strict=True)
+            group_sums(back, column, len(w["context"])) @ matrix.T for column, matrix in zip(before.T, w["positions"], strict=True)
         )
         return {k: v / np.float32(len(outcomes)) for k, v in found.items()}
 

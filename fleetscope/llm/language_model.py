@@ -24,7 +24,7 @@ SHARED = 64
 #: Most classes of outcomes; a class holds more outcomes once there are more than its square.
 CLASSES = 64
 #: Parts of the learned texts. After each part, the models that the tasks trained are averaged.
-ROUNDS = 4
+ROUNDS = 2
 #: Words whose counts travel with the scoring code. All other counts are joined.
 CARRIED_WORDS = 100_000
 #: Distinct words that a task counts before it passes the counts on.
@@ -105,13 +105,16 @@ class Vocabulary:
         self.shares[self.outcomes] = weights / weights.sum()
         self.shares = self.shares.reshape(classes, places)
         self.starts = SharedNumbers()
+        rest = [self.own + self.starts[w[:2]] for w in words[self.own :]]
+        #: By a carried word's number, the number of its own or shared outcome. The last place is for other words.
+        self.found = np.array([*range(self.own), *rest, -1])
 
     def find(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number among the carried ones, -1 for others, and the number of its own or shared outcome."""
         numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
-        found = numbers.copy()
-        shared = np.flatnonzero((numbers < 0) | (numbers >= self.own))
-        found[shared] = np.fromiter((self.starts[words[i][:2]] for i in shared.tolist()), np.int64, len(shared)) + self.own
+        found = self.found[numbers]
+        others = np.flatnonzero(numbers < 0)
+        found[others] = np.fromiter((self.starts[words[i][:2]] for i in others.tolist()), np.int64, len(others)) + self.own
         return numbers, found
 
     def contexts(self, outcomes: np.ndarray) -> np.ndarray:
@@ -231,17 +234,18 @@ class Scorer:
 
     def __init__(self, words: Vocabulary, model: LogBilinear):
         self.words, self.model = words, model
+        self.counts = np.append(words.counts, 0)  # the last place is for other words
+        self.logs, self.log_masses = np.log(self.counts + 1), np.log(words.masses)
 
     def token_values(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's count, log smoothed count and log probability. Words not carried count as unseen."""
         known = self.words
         numbers, found = known.find(words)
-        counts = np.where(numbers < 0, 0, known.counts[numbers])
-        logs = np.log(counts + 1)
+        counts, logs = self.counts[numbers], self.logs[numbers]
         outcomes = known.outcomes[found]
         neural = self.model.log_probabilities(known.contexts(outcomes), outcomes)
-        shared = found >= known.own
-        neural[shared] += logs[shared] - np.log(known.masses[found[shared] - known.own])
+        shared = np.flatnonzero(found >= known.own)
+        neural[shared] += logs[shared] - self.log_masses[found[shared] - known.own]
         return counts, logs, neural
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
