@@ -13,7 +13,7 @@ from fleetscope.settings import DEFAULT_RETENTION, DEFAULT_STREAM, DEFAULT_WINDO
 from fleetscope.sources.envelopes import ENVELOPE_COLUMNS
 from fleetscope.sources.snapshots import latest_snapshot
 from fleetscope.streaming import layout as folders
-from fleetscope.streaming.layout import LiveLayout, generation_folders, path_exists
+from fleetscope.streaming.layout import LiveLayout, generation_folders
 
 # A bucket's state is stored in parts, each with the readings of some of the vehicles.
 PART_COLUMNS = (
