@@ -71,7 +71,7 @@ def rows_batch_writer(layout: LiveLayout, limits: Limits, windows: Windows, rete
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = I.classify_envelopes(batch).persist()
+        classified = I.without_read_payloads(I.classify_envelopes(batch)).persist()
         try:
             _write_batch(I.rejects_of(classified), layout.table("rejects"), batch_id)
             readings = I.readings_of(classified)

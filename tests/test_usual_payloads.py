@@ -3,6 +3,8 @@
 import base64
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from fleetscope.functions.payload import plain_members
 from fleetscope.operators import ingest as I
 from fleetscope.sources.envelopes import ENVELOPE_SCHEMA
@@ -50,3 +52,11 @@ def test_usual_payloads_are_judged_as_any_other(spark):
     usual, other = (I.classify_envelopes(envelopes(spark, t)).select(columns).orderBy("seq").collect() for t in (USUAL, spaced))
     assert usual == other
     assert [r.reject_reason for r in usual] == [None, None, "bad_number", "bad_number"]
+
+
+def test_only_rejects_keep_their_payload(spark):
+    classified = I.classify_envelopes(envelopes(spark, USUAL + OTHERS))
+    slim = I.without_read_payloads(classified)
+    assert not slim.where(F.col("reject_reason").isNull() & F.coalesce("data", "partition_key").isNotNull()).count()
+    assert sorted(I.rejects_of(slim).collect()) == sorted(I.rejects_of(classified).collect())
+    assert sorted(I.readings_of(slim).collect()) == sorted(I.readings_of(classified).collect())
