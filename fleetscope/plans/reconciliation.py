@@ -37,7 +37,7 @@ def reconcile_buckets(spark: SparkSession, live_root: str, corrected_root: str,
     LT.bucket_table(once, limits, windows, retention).write.parquet(f"{snapshot}/buckets")
     mark_ready(spark, snapshot)
     true = spark.read.parquet(f"{snapshot}/buckets").select("bucket_id", *_means("true"))
-    live = T.latest_bucket_state(spark, live_root).select("bucket_id", *_means("live"))
+    live = T.latest_bucket_totals(spark, live_root).select("bucket_id", *_means("live"))
     return live.join(true, "bucket_id", "left").select(
         "bucket_id",
         *[f"{side}_{figure}" for figure in ("count", "avg_speed", "health") for side in ("live", "true")],

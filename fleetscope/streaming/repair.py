@@ -33,7 +33,7 @@ def buckets_to_repair(spark: SparkSession, root: str) -> DataFrame:
     removed = T.alive_after(spark, root, "buckets")
     if removed is not None:
         delivered = delivered.where(F.col("last_ingest_s") > F.lit(removed))
-    stored = T.latest_bucket_state(spark, root).select("bucket_id", F.col("reading_count").alias("stored_count"))
+    stored = T.latest_bucket_totals(spark, root).select("bucket_id", F.col("reading_count").alias("stored_count"))
     joined = delivered.join(stored, "bucket_id", "left")
     return joined.where(
         F.col("stored_count").isNull() | (F.col("stored_count") != F.col("delivered_count"))

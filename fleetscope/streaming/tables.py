@@ -100,30 +100,43 @@ def bucket_versions(spark: SparkSession, root: str, since: int = 0) -> DataFrame
     return _read(spark, LiveLayout(root).table("buckets"), PART_SCHEMA + ", version bigint", since)
 
 
-def latest_bucket_parts(spark: SparkSession, root: str, upto_version: int | None = None) -> DataFrame:
+def latest_bucket_parts(spark: SparkSession, root: str, upto_version: int | None = None,
+                        columns: tuple[str, ...] = PART_COLUMNS) -> DataFrame:
     """The fullest state of every part of a bucket, the newest of equally full ones.
 
     A stream update, a repair or the compacted base may hold it. A stream update
     counts no readings behind its watermark, so it never hides a fuller repair. A repair
     may have been added to the last version that the base covers, so that one is read again.
+    Only ``columns`` are read.
     """
     base, through = compacted_base(spark, root, "buckets")
     versions = bucket_versions(spark, root, max(through, 0)).where(F.col("version") >= F.lit(through))
     if upto_version is not None:
         versions = versions.where(F.col("version") <= F.lit(upto_version))
-    rows = versions.select(*PART_COLUMNS, "version")
+    rows = versions.select(*columns, "version")
     if base is not None:
-        rows = base.select(*PART_COLUMNS, F.lit(through).cast("bigint").alias("version")).unionByName(rows)
-    rest = [c for c in PART_COLUMNS if c not in ("bucket_id", "part")]
+        rows = base.select(*columns, F.lit(through).cast("bigint").alias("version")).unionByName(rows)
+    rest = [c for c in columns if c not in ("bucket_id", "part")]
     latest = rows.groupBy("bucket_id", "part").agg(F.max_by(F.struct(*rest), F.struct("reading_count", "version")).alias("s"))
     return latest.select("bucket_id", "part", *[F.col(f"s.{c}").alias(c) for c in rest])
 
 
+def _without_removed(spark: SparkSession, root: str, buckets: DataFrame) -> DataFrame:
+    removed = alive_after(spark, root, "buckets")
+    return buckets if removed is None else buckets.where(F.col("last_ingest_s") > F.lit(removed))
+
+
 def latest_bucket_state(spark: SparkSession, root: str) -> DataFrame:
     """Each bucket's state, merged from its parts, without the buckets that retention removed."""
     state = B.merge_bucket_states(latest_bucket_parts(spark, root), [F.max("last_ingest_s").alias("last_ingest_s")])
-    removed = alive_after(spark, root, "buckets")
-    return state if removed is None else state.where(F.col("last_ingest_s") > F.lit(removed))
+    return _without_removed(spark, root, state)
+
+
+def latest_bucket_totals(spark: SparkSession, root: str) -> DataFrame:
+    """As :func:`latest_bucket_state`, without the lists of moving vehicles, which are by far its largest part and are not read."""
+    parts = latest_bucket_parts(spark, root, columns=tuple(c for c in PART_COLUMNS if c != "active_vehicle_ids"))
+    totals = parts.groupBy("bucket_id").agg(*B.merged_totals(), F.max("last_ingest_s").alias("last_ingest_s"))
+    return _without_removed(spark, root, totals)
 
 
 def vehicle_sightings(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:

@@ -79,6 +79,9 @@ def test_reconciliation_counts_each_envelope_once(spark, scratch):
     expected = LT.bucket_table(once).select(*LT.BUCKET_TABLE_COLUMNS)
     assert sorted(map(repr, R.corrected_buckets(spark, f"{scratch}/fixed").collect())) == sorted(map(repr, expected.collect()))
     assert sum(r.live_count for r in found.values()) == T.archive(spark, f"{scratch}/live").count()
+    totals, state = T.latest_bucket_totals(spark, f"{scratch}/live"), T.latest_bucket_state(spark, f"{scratch}/live")
+    assert sorted(totals.collect()) == sorted(state.select(totals.columns).collect())
+    assert "active_vehicle_ids" not in totals._jdf.queryExecution().executedPlan().toString()
 
 
 def plain_canonical(text):
